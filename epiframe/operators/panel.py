@@ -253,3 +253,61 @@ def with_day_index(cases: DataFrame) -> DataFrame:
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's r over the rows of a group; null for a constant column or one row."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
+PROFILE_INDICATORS = [
+    "population_density",
+    "median_age",
+    "aged_65_older",
+    "extreme_poverty",
+    "gdp_per_capita",
+    "hospital_beds_per_thousand",
+    "life_expectancy",
+    "human_development_index",
+]
+
+
+def region_profile(
+    stats: DataFrame,
+    daily: DataFrame,
+    economics: DataFrame,
+    current_snapshots: DataFrame,
+    region_dict: DataFrame,
+    year: int = 2020,
+) -> DataFrame:
+    """Roll countries up into one profile per region.
+
+    Sums population, GDP (US dollars, billions, of ``year``), the largest
+    cumulative cases and deaths of each country and the recoveries of its
+    newest snapshot; averages the indicators; lists the members in order.
+    ``real_gdp_per_capita`` is the summed GDP over the summed population.
+    Every input is first reduced to one row per country, so the final
+    grouping sees a few hundred rows however large the feeds are.
+    """
+    totals = daily.groupBy("country").agg(
+        F.max("total_cases").alias("total_cases"), F.max("total_deaths").alias("deaths")
+    )
+    gdp = (
+        economics.where(F.col("year") == year)
+        .groupBy(F.col("name").alias("country"))
+        .agg(F.avg("gdp_current_prices_usd").alias("gdp"))
+    )
+    recovered = current_snapshots.groupBy("country").agg(F.sum("recovered").alias("recoveries"))
+    countries = with_region(stats, region_dict)
+    rows = (
+        countries.join(totals, "country", "left")
+        .join(gdp, "country", "left")
+        .join(recovered, "country", "left")
+    )
+    profile = rows.groupBy("region").agg(
+        F.sort_array(F.collect_list("country")).alias("countries"),
+        F.sum("population").alias("population"),
+        F.sum("gdp").alias("gdp"),
+        F.sum("total_cases").alias("total_cases"),
+        F.sum("deaths").alias("deaths"),
+        F.sum("recoveries").alias("recoveries"),
+        *[F.avg(c).alias(f"avg_{c}") for c in PROFILE_INDICATORS],
+    )
+    return profile.withColumn(
+        "real_gdp_per_capita", F.try_divide(F.col("gdp") * F.lit(1e9), F.col("population"))
+    )

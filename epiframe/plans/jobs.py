@@ -8,12 +8,18 @@ checkpoint folder unless given ``out_dir``.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.operators import geo, hashtags, panel, peaks, regions, snapshots, volume
-from epiframe.sources import feed
-from epiframe.sources.tables import read_table
+from epiframe.plans import reports
+from epiframe.session import new_output_dir
+from epiframe.sources import feed, typed, writers
+from epiframe.sources.tables import read_table, read_table_stream
+from epiframe.streaming import broker, live, upsert
 
 
 # ---------------------------------------------------------------- inputs
@@ -368,3 +374,187 @@ def top_cooccurring(spark: SparkSession, folder: str, k: int = 100) -> DataFrame
     order = [F.col("n").desc(), F.col("hashtag").asc()]
     top = cooccurring_hashtags(spark, folder).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "hashtag", "n")
+
+
+# ---------------------------------------------------------------- profiles and typed records
+
+
+def region_profile(spark: SparkSession, folder: str) -> DataFrame:
+    current = snapshots.newest_per(read_table(spark, folder, "snapshots"), ["feed", "country"])
+    return panel.region_profile(
+        country_stats(spark, folder),
+        daily_stats(spark, folder),
+        read_table(spark, folder, "economics"),
+        current,
+        read_table(spark, folder, "region_dict"),
+    )
+
+
+def read_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return typed.country_records(country_stats(spark, folder), daily_stats(spark, folder))
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def write_by_country(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return writers.write_by_country(daily_stats(spark, folder), out_dir or new_output_dir(spark, "by_country"))
+
+
+def write_top_csv(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
+    out = out_dir or new_output_dir(spark, "top_csv")
+    return writers.write_top_csv(cooccurring_hashtags(spark, folder), out, k, prefix="cooccurring_hashtags")
+
+
+def write_bucketed(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    rows = reports.first_peak_table(country_panel(spark, folder))
+    return writers.write_bucketed(rows, table or f"panel_2020_{uuid.uuid4().hex[:12]}")
+
+
+def write_by_date(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_output_dir(spark, "tweet_log_by_date")
+    return writers.write_by_date(read_table(spark, folder, "tweet_log"), out)
+
+
+def write_single_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_output_dir(spark, "tweets_per_month")
+    return writers.write_single_csv(
+        tweets_per_month(spark, folder), out, order=[F.col("tweets").desc(), F.col("months").asc()]
+    )
+
+
+def top_hashtags_per_region(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
+    """Write each region's top-k list partitioned by region and the overall list as timestamped CSV."""
+    out = out_dir or new_output_dir(spark, "top_hashtags")
+    by_region = hashtags_by_region(spark, folder)
+    ranked = hashtags.top_hashtags_per_region(by_region, read_table(spark, folder, "region_dict"), k)
+    regional_dir = posixpath.join(out, "regions")
+    ranked.where(F.col("scope") != "all").write.partitionBy("scope").parquet(regional_dir)
+    overall = writers.write_top_csv(
+        by_region.groupBy("hashtag").agg(F.sum("n").alias("n")), out, k, prefix="top_hashtags_all"
+    )
+    regional = spark.read.parquet(regional_dir).select("scope", "rank", "hashtag", "n")
+    return overall.select(F.lit("all").alias("scope"), "rank", "hashtag", "n").unionByName(regional)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def region_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.region_ranking_report(country_panel(spark, folder))
+
+
+def border_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.border_report(rates(spark, folder), edges(spark, folder), read_table(spark, folder, "country_lists"))
+
+
+def discussion_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.discussion_trend_report(per_day(spark, folder), read_table(spark, folder, "case_records"))
+
+
+def peak_discussion_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.peak_discussion_report(read_table(spark, folder, "tweet_log"))
+
+
+def rising_rates_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rising_rates_report(rate_changes(spark, folder), read_table(spark, folder, "region_dict"))
+
+
+def hashtag_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hashtags per region and beside topic tags; every list is also written as files."""
+    out = out_dir or new_output_dir(spark, "hashtag_report")
+    by_region = top_hashtags_per_region(spark, folder, posixpath.join(out, "by_region"))
+    with_topic = writers.write_top_csv(cooccurring_hashtags(spark, folder), out, 100, prefix="with_topic")
+    return by_region.select(F.lit("by_region").alias("section"), "scope", "rank", "hashtag", "n").unionByName(
+        with_topic.select(F.lit("with_topic").alias("section"), F.lit("all").alias("scope"), "rank", "hashtag", "n")
+    )
+
+
+def first_peak_report(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Correlation and days to peak per region, reading the 2020 panel from a bucketed table.
+
+    The table is dropped afterwards; the small result is checkpointed first.
+    """
+    the_panel = country_panel(spark, folder)
+    name = table or f"panel_2020_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    try:
+        (
+            reports.first_peak_table(the_panel)
+            .write.partitionBy("region")
+            .bucketBy(40, "country")
+            .format("parquet")
+            .saveAsTable(name)
+        )
+        return reports.first_peak_report(spark.table(name), the_panel).checkpoint(eager=True)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dirs(spark: SparkSession, label: str, out_dir: str | None) -> tuple[str, str]:
+    out = out_dir or new_output_dir(spark, label)
+    return posixpath.join(out, "output"), posixpath.join(out, "checkpoint")
+
+
+def live_region_totals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Process every snapshot file present, then return the live table (runs with ``availableNow``)."""
+    output, checkpoint = _stream_dirs(spark, "live_totals", out_dir)
+    q = live.live_region_totals(
+        read_table_stream(spark, folder, "snapshots"), output, checkpoint, {"availableNow": True}
+    )
+    q.awaitTermination()
+    return live.read_live_totals(spark, output)
+
+
+def live_hashtag_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "live_hashtags", out_dir)
+    q = live.live_hashtag_counts(
+        read_table_stream(spark, folder, "tweets"),
+        read_table(spark, folder, "region_dict"),
+        output,
+        checkpoint,
+        {"availableNow": True},
+    )
+    q.awaitTermination()
+    return live.read_live_hashtag_counts(spark, output)
+
+
+def relay_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "relay", out_dir)
+    q = broker.relay_stream(
+        read_table_stream(spark, folder, "broker_records"),
+        checkpoint,
+        sink_format="parquet",
+        sink_options={"path": output},
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    return spark.read.parquet(output).select("partition", "offset", "topic", "key", "value")
+
+
+def tail_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    output, checkpoint = _stream_dirs(spark, "tail", out_dir)
+    q = broker.tail_stream(
+        read_table_stream(spark, folder, "broker_records"),
+        checkpoint,
+        sink_format="parquet",
+        sink_options={"path": output},
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    return spark.read.parquet(output).select("topic", "partition", "offset", "key", "value")
+
+
+def publish_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    target = out_dir or new_output_dir(spark, "lines")
+    broker.publish_lines(read_table(spark, folder, "broker_records"), sink_format="parquet", path=target)
+    return spark.read.parquet(target).select("topic", "key", "value")
+
+
+def upsert_latest_snapshots(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    target = table_dir or new_output_dir(spark, "current_snapshots")
+    upsert.upsert_latest_snapshots(spark, target, read_table(spark, folder, "snapshots"))
+    return upsert.read_current(spark, target)

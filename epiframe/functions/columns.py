@@ -43,10 +43,8 @@ def hashtags_in_text(text: str | Column) -> Column:
 def lower_hashtags(entities: str | Column = "entities") -> Column:
     """The lower-cased text of each hashtag entity; an empty list when there are none."""
     tags = col_of(entities)["hashtags"]
-    return F.transform(
-        F.coalesce(tags, F.array().cast("array<struct<text:string,indices:array<int>>>")),
-        lambda h: F.lower(h["text"]),
-    )
+    lowered = F.transform(tags, lambda h: F.lower(h["text"]))
+    return F.when(tags.isNull(), F.array().cast("array<string>")).otherwise(lowered)
 
 
 def utc_date_of_millis(millis: str | Column) -> Column:

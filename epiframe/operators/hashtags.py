@@ -3,9 +3,10 @@
 Tags are exploded and counted with grouped aggregates, which Spark combines
 map-side, so a country holding a tenth of the tweets is no hot spot. Topic
 matching needs "does this tag contain any term": the term table is turned
-into one escaped regular-expression alternation by a scalar subquery (a
-single small value, computed once per query), and every tag is tested
-against it in the JVM, without a join or a Python function.
+into one escaped regular-expression alternation, and every tag is tested
+against it in the JVM, without a join or a Python function. A term list of
+checked, bounded size becomes a literal compiled once per task; a longer
+one is computed by a scalar subquery instead.
 """
 
 from __future__ import annotations
@@ -32,32 +33,45 @@ def tweet_hashtags(tweets: DataFrame) -> DataFrame:
     )
 
 
-def topic_pattern(terms: DataFrame) -> Column:
-    """A scalar-subquery column holding one alternation of the escaped, lower-cased terms.
+# Term lists up to this size are compiled once into a literal pattern.
+MAX_LITERAL_TERMS = 5000
 
-    Terms are not trimmed; null terms are skipped and an empty list matches nothing.
+
+def topic_pattern(terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS) -> Column:
+    """One alternation of the escaped, lower-cased terms, as a column.
+
+    Terms are not trimmed; null terms are skipped and an empty list matches
+    nothing. A term list of at most ``max_literal_terms`` entries (checked by
+    counting first) becomes a literal, which Spark compiles once per task; a
+    longer list stays a scalar subquery evaluated on the executors.
     """
     lowered = terms.where(F.col("term").isNotNull()).select(F.lower("term").alias("t")).distinct()
-    pattern = lowered.agg(
-        F.when(F.count("*") == 0, F.lit(NO_MATCH)).otherwise(
-            F.concat_ws("|", F.array_sort(F.collect_list(regex_escape("t"))))
-        )
+    alternation = F.when(F.count("*") == 0, F.lit(NO_MATCH)).otherwise(
+        F.concat_ws("|", F.array_sort(F.collect_list(regex_escape("t"))))
     )
-    return pattern.scalar()
+    size, pattern = lowered.agg(
+        F.count("*"), F.when(F.count("*") <= max_literal_terms, alternation)
+    ).first()
+    if size <= max_literal_terms:
+        return F.lit(pattern)
+    return lowered.agg(alternation).scalar()
 
 
-def filter_topic_tweets(tweets: DataFrame, terms: DataFrame) -> DataFrame:
+def filter_topic_tweets(
+    tweets: DataFrame, terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS
+) -> DataFrame:
     """Tweets with two or more hashtags of which at least one contains a topic term."""
     tagged = tweets.select("id", lower_hashtags("entities").alias("tags")).withColumn(
-        "pattern", topic_pattern(terms)
+        "pattern", topic_pattern(terms, max_literal_terms)
     )
     keep = (F.size("tags") >= 2) & F.exists("tags", lambda t: F.regexp(t, F.col("pattern")))
     return tagged.where(keep).select("id", "tags")
 
 
-def exclude_topic_tags(kept: DataFrame, terms: DataFrame) -> DataFrame:
+def exclude_topic_tags(kept: DataFrame, terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS) -> DataFrame:
     """The individual tags of kept topic tweets that contain no topic term."""
-    tags = kept.select("id", F.explode("tags").alias("hashtag")).withColumn("pattern", topic_pattern(terms))
+    pattern = topic_pattern(terms, max_literal_terms)
+    tags = kept.select("id", F.explode("tags").alias("hashtag")).withColumn("pattern", pattern)
     return tags.where(~F.regexp(F.col("hashtag"), F.col("pattern"))).select("id", "hashtag")
 
 

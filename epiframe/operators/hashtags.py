@@ -75,13 +75,14 @@ def exclude_topic_tags(kept: DataFrame, terms: DataFrame, max_literal_terms: int
     return tags.where(~F.regexp(F.col("hashtag"), F.col("pattern"))).select("id", "hashtag")
 
 
+def cooccurring_counts(excluded: DataFrame) -> DataFrame:
+    """Occurrences of each non-topic hashtag in topic tweets, unordered."""
+    return excluded.groupBy("hashtag").agg(F.count("*").alias("n"))
+
+
 def cooccurring_hashtags(excluded: DataFrame) -> DataFrame:
     """Occurrences of each non-topic hashtag in topic tweets, largest first."""
-    return (
-        excluded.groupBy("hashtag")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.col("n").desc(), F.col("hashtag").asc())
-    )
+    return cooccurring_counts(excluded).orderBy(F.col("n").desc(), F.col("hashtag").asc())
 
 
 def regional_tags(tweets: DataFrame, region_dict: DataFrame, default: str = NOT_FOUND) -> DataFrame:
@@ -93,16 +94,17 @@ def regional_tags(tweets: DataFrame, region_dict: DataFrame, default: str = NOT_
     )
 
 
-def hashtags_by_region(tweets: DataFrame, region_dict: DataFrame, region: str | None = None) -> DataFrame:
-    """Occurrences of each lower-cased hashtag per region of the tweet's place, largest first."""
+def region_hashtag_counts(tweets: DataFrame, region_dict: DataFrame, region: str | None = None) -> DataFrame:
+    """Occurrences of each lower-cased hashtag per region, unordered (input of the top-k jobs)."""
     tags = regional_tags(tweets, region_dict)
     if region is not None:
         tags = tags.where(F.col("region") == F.lit(region))
-    return (
-        tags.groupBy("region", "hashtag")
-        .agg(F.count("*").alias("n"))
-        .orderBy(F.col("n").desc(), "region", "hashtag")
-    )
+    return tags.groupBy("region", "hashtag").agg(F.count("*").alias("n"))
+
+
+def hashtags_by_region(tweets: DataFrame, region_dict: DataFrame, region: str | None = None) -> DataFrame:
+    """Occurrences of each lower-cased hashtag per region of the tweet's place, largest first."""
+    return region_hashtag_counts(tweets, region_dict, region).orderBy(F.col("n").desc(), "region", "hashtag")
 
 
 def top_hashtags_per_region(by_region: DataFrame, region_dict: DataFrame, k: int = 100) -> DataFrame:

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 YOUNG_BANDS = ["0 - 9 Years", "10 - 19 Years", "20 - 29 Years"]
 
 
+def daily_counts(log: DataFrame) -> DataFrame:
+    """Logged tweets per date, unordered; rows without a date are ignored.
+
+    The input of every other volume job, which need no particular order.
+    """
+    return log.where(F.col("date").isNotNull()).groupBy("date").agg(F.count("*").alias("tweets"))
+
+
 def tweets_per_day(log: DataFrame) -> DataFrame:
     """Logged tweets per date, in date order; rows without a date are ignored."""
-    return (
-        log.where(F.col("date").isNotNull())
-        .groupBy("date")
-        .agg(F.count("*").alias("tweets"))
-        .orderBy("date")
-    )
+    return daily_counts(log).orderBy("date")
 
 
 def busiest_days(per_day: DataFrame) -> DataFrame:

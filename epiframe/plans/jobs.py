@@ -60,7 +60,7 @@ def edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return volume.tweets_per_day(read_table(spark, folder, "tweet_log"))
+    return volume.daily_counts(read_table(spark, folder, "tweet_log"))
 
 
 def rate_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +283,7 @@ def rate_change_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tweets_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return per_day(spark, folder)
+    return volume.tweets_per_day(read_table(spark, folder, "tweet_log"))
 
 
 def busiest_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +296,7 @@ def peak_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_day_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     log = read_table(spark, folder, "tweet_log")
-    return volume.peak_day_by_hour(log, volume.peak_day(volume.tweets_per_day(log)))
+    return volume.peak_day_by_hour(log, volume.peak_day(volume.daily_counts(log)))
 
 
 def tweets_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,13 +356,21 @@ def cooccurring_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.cooccurring_hashtags(exclude_topic_tags(spark, folder))
 
 
+def cooccurring_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.cooccurring_counts(exclude_topic_tags(spark, folder))
+
+
+def region_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.region_hashtag_counts(read_table(spark, folder, "tweets"), read_table(spark, folder, "region_dict"))
+
+
 def hashtags_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.hashtags_by_region(read_table(spark, folder, "tweets"), read_table(spark, folder, "region_dict"))
 
 
 def top_hashtags_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """The nine ranked hashtag lists, computed but not written."""
-    return hashtags.top_hashtags_per_region(hashtags_by_region(spark, folder), read_table(spark, folder, "region_dict"))
+    return hashtags.top_hashtags_per_region(region_hashtag_counts(spark, folder), read_table(spark, folder, "region_dict"))
 
 
 def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +380,7 @@ def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
 def top_cooccurring(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` co-occurring hashtags with the largest counts, ranked from 1."""
     order = [F.col("n").desc(), F.col("hashtag").asc()]
-    top = cooccurring_hashtags(spark, folder).orderBy(*order).limit(k)
+    top = cooccurring_counts(spark, folder).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "hashtag", "n")
 
 
@@ -403,7 +411,7 @@ def write_by_country(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def write_top_csv(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     out = out_dir or new_output_dir(spark, "top_csv")
-    return writers.write_top_csv(cooccurring_hashtags(spark, folder), out, k, prefix="cooccurring_hashtags")
+    return writers.write_top_csv(cooccurring_counts(spark, folder), out, k, prefix="cooccurring_hashtags")
 
 
 def write_bucketed(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -426,7 +434,7 @@ def write_single_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
 def top_hashtags_per_region(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 100) -> DataFrame:
     """Write each region's top-k list partitioned by region and the overall list as timestamped CSV."""
     out = out_dir or new_output_dir(spark, "top_hashtags")
-    by_region = hashtags_by_region(spark, folder)
+    by_region = region_hashtag_counts(spark, folder)
     ranked = hashtags.top_hashtags_per_region(by_region, read_table(spark, folder, "region_dict"), k)
     regional_dir = posixpath.join(out, "regions")
     ranked.where(F.col("scope") != "all").write.partitionBy("scope").parquet(regional_dir)
@@ -464,7 +472,7 @@ def hashtag_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Hashtags per region and beside topic tags; every list is also written as files."""
     out = out_dir or new_output_dir(spark, "hashtag_report")
     by_region = top_hashtags_per_region(spark, folder, posixpath.join(out, "by_region"))
-    with_topic = writers.write_top_csv(cooccurring_hashtags(spark, folder), out, 100, prefix="with_topic")
+    with_topic = writers.write_top_csv(cooccurring_counts(spark, folder), out, 100, prefix="with_topic")
     return by_region.select(F.lit("by_region").alias("section"), "scope", "rank", "hashtag", "n").unionByName(
         with_topic.select(F.lit("with_topic").alias("section"), F.lit("all").alias("scope"), "rank", "hashtag", "n")
     )

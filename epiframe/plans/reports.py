@@ -82,7 +82,7 @@ def discussion_trend_report(per_day: DataFrame, case_records: DataFrame) -> Data
 
 def peak_discussion_report(log: DataFrame) -> DataFrame:
     """Busiest months, busiest days and the hours of the busiest day, ranked within each section."""
-    per_day = volume.tweets_per_day(log)
+    per_day = volume.daily_counts(log)
     months = volume.tweets_per_month(log).select(F.lit("month").alias("section"), F.col("months").alias("label"), "tweets")
     days = per_day.select(F.lit("day").alias("section"), F.date_format("date", "yyyy-MM-dd").alias("label"), "tweets")
     hours = volume.peak_day_by_hour(log, volume.peak_day(per_day)).select(

@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 TIER_LISTS = ["development_first", "development_second", "development_third"]
 
 
-def border_edges(borders: DataFrame, codes: DataFrame) -> DataFrame:
-    """Distinct directed land-border edges whose both ends have a two-letter code."""
-    edges = (
-        borders.select("country", F.explode("borders").alias("border_country"))
-        .where(F.col("border_country").isNotNull())
-        .distinct()
+def border_edges(borders: DataFrame, codes: DataFrame, symmetric: bool = False) -> DataFrame:
+    """Distinct directed land-border edges whose both ends have a two-letter code.
+
+    A missing reverse edge is not added unless ``symmetric`` is set, in which
+    case every edge also stands for its reverse.
+    """
+    edges = borders.select("country", F.explode("borders").alias("border_country")).where(
+        F.col("border_country").isNotNull()
     )
+    if symmetric:
+        edges = edges.unionByName(
+            edges.select(F.col("border_country").alias("country"), F.col("country").alias("border_country"))
+        )
+    edges = edges.distinct()
     own = codes.select("country", F.col("alpha2").alias("country_code"))
     other = codes.select(
         F.col("country").alias("border_country"), F.col("alpha2").alias("border_code")

@@ -53,11 +53,14 @@ def peak_day_by_hour(log: DataFrame, peak: DataFrame) -> DataFrame:
     )
 
 
-def tweets_per_month(log: DataFrame) -> DataFrame:
-    """Tweets per two-digit month, merging the same month of different years."""
+def tweets_per_month(log: DataFrame, fmt: str = "MM") -> DataFrame:
+    """Tweets per two-digit month, merging the same month of different years.
+
+    ``fmt`` is the date pattern of the label; ``'yyyy-MM'`` keeps years apart.
+    """
     return (
         log.where(F.col("date").isNotNull())
-        .groupBy(F.date_format("date", "MM").alias("months"))
+        .groupBy(F.date_format("date", fmt).alias("months"))
         .agg(F.count("*").alias("tweets"))
         .orderBy(F.col("tweets").desc(), F.col("months").asc())
     )

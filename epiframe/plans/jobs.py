@@ -435,12 +435,11 @@ def top_hashtags_per_region(spark: SparkSession, folder: str, out_dir: str | Non
     """Write each region's top-k list partitioned by region and the overall list as timestamped CSV."""
     out = out_dir or new_output_dir(spark, "top_hashtags")
     by_region = region_hashtag_counts(spark, folder)
-    ranked = hashtags.top_hashtags_per_region(by_region, read_table(spark, folder, "region_dict"), k)
+    # At most nine lists of k rows: checkpointed once, so the tweets are scanned once for both outputs.
+    ranked = hashtags.top_hashtags_per_region(by_region, read_table(spark, folder, "region_dict"), k).checkpoint()
     regional_dir = posixpath.join(out, "regions")
     ranked.where(F.col("scope") != "all").write.partitionBy("scope").parquet(regional_dir)
-    overall = writers.write_top_csv(
-        by_region.groupBy("hashtag").agg(F.sum("n").alias("n")), out, k, prefix="top_hashtags_all"
-    )
+    overall = writers.write_top_csv(ranked.where(F.col("scope") == "all"), out, k, prefix="top_hashtags_all")
     regional = spark.read.parquet(regional_dir).select("scope", "rank", "hashtag", "n")
     return overall.select(F.lit("all").alias("scope"), "rank", "hashtag", "n").unionByName(regional)
 

@@ -106,3 +106,14 @@ def test_long_term_lists_take_the_subquery_path(spark):
         assert sorted(r["id"] for r in kept.collect()) == [0, 2]
         excluded = hashtags.exclude_topic_tags(kept, t, max_literal_terms=limit)
         assert sorted(r["hashtag"] for r in excluded.collect()) == ["art", "art", "art"]
+
+
+def test_symmetric_edges_add_missing_reverses(spark):
+    borders = spark.createDataFrame([("A", ["B"]), ("C", ["A"])], "country string, borders array<string>")
+    codes = spark.createDataFrame(
+        [("A", 1, "AA", None), ("B", 2, "BB", None), ("C", 3, "CC", None)],
+        "country string, numeric int, alpha2 string, alpha3 string",
+    )
+    assert geo.border_edges(borders, codes).count() == 2
+    pairs = sorted((r["country"], r["border_country"]) for r in geo.border_edges(borders, codes, symmetric=True).collect())
+    assert pairs == [("A", "B"), ("A", "C"), ("B", "A"), ("C", "A")]

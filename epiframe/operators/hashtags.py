@@ -33,26 +33,27 @@ def tweet_hashtags(tweets: DataFrame) -> DataFrame:
     )
 
 
-# Term lists up to this size are compiled once into a literal pattern.
+# Term lists up to this many terms and characters are compiled once into a literal pattern.
 MAX_LITERAL_TERMS = 5000
+MAX_LITERAL_CHARS = 200_000
 
 
 def topic_pattern(terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS) -> Column:
     """One alternation of the escaped, lower-cased terms, as a column.
 
     Terms are not trimmed; null terms are skipped and an empty list matches
-    nothing. A term list of at most ``max_literal_terms`` entries (checked by
-    counting first) becomes a literal, which Spark compiles once per task; a
-    longer list stays a scalar subquery evaluated on the executors.
+    nothing. A term list of at most ``max_literal_terms`` entries and
+    ``MAX_LITERAL_CHARS`` characters (checked by one aggregate before anything
+    is fetched) becomes a literal, which Spark compiles once per task; a
+    larger list stays a scalar subquery evaluated on the executors.
     """
     lowered = terms.where(F.col("term").isNotNull()).select(F.lower("term").alias("t")).distinct()
     alternation = F.when(F.count("*") == 0, F.lit(NO_MATCH)).otherwise(
         F.concat_ws("|", F.array_sort(F.collect_list(regex_escape("t"))))
     )
-    size, pattern = lowered.agg(
-        F.count("*"), F.when(F.count("*") <= max_literal_terms, alternation)
-    ).first()
-    if size <= max_literal_terms:
+    small = (F.count("*") <= max_literal_terms) & (F.coalesce(F.sum(F.length("t")), F.lit(0)) <= MAX_LITERAL_CHARS)
+    fits, pattern = lowered.agg(small, F.when(small, alternation)).first()
+    if fits:
         return F.lit(pattern)
     return lowered.agg(alternation).scalar()
 

@@ -486,13 +486,7 @@ def first_peak_report(spark: SparkSession, folder: str, table: str | None = None
     name = table or f"panel_2020_{uuid.uuid4().hex[:12]}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     try:
-        (
-            reports.first_peak_table(the_panel)
-            .write.partitionBy("region")
-            .bucketBy(40, "country")
-            .format("parquet")
-            .saveAsTable(name)
-        )
+        writers.save_bucketed(reports.first_peak_table(the_panel), name)
         return reports.first_peak_report(spark.table(name), the_panel).checkpoint(eager=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -139,3 +139,17 @@ WRITE_BY_COUNTRY_SQL = f"""WITH {DAILY_CTE},
 per AS (SELECT country, replace(country, ' ', '_') AS folder, count(*) AS rows FROM daily GROUP BY country)
 SELECT country, folder, f.format, rows FROM per, (VALUES ('tsv'), ('json')) AS f(format)"""
 
+
+REGION_SERIES_PER_MILLION_SQL = f"""WITH {PANEL_CTES}, {_POPULATION}
+SELECT s.region, s.date, (s.date - DATE '2020-01-01')::INTEGER AS day_index,
+       CASE WHEN p.population <> 0 THEN s.value / p.population END AS value
+FROM (SELECT region, date, sum(new_cases) AS value FROM cr WHERE date < DATE '2020-11-20' GROUP BY region, date) s
+LEFT JOIN pop p ON p.region = s.region"""
+
+GDP_CHANGE_UNWEIGHTED_SQL = f"""WITH {PANEL_CTES},
+sums AS (SELECT region, sum(CASE WHEN year = 2019 THEN current_prices_gdp END) AS s0,
+                sum(CASE WHEN year = 2020 THEN current_prices_gdp END) AS s1
+         FROM er WHERE current_prices_gdp IS NOT NULL AND year IN (2019, 2020) GROUP BY region),
+delta AS (SELECT region, CASE WHEN s1 <> 0 THEN (s1 - s0) / s1 * 100.0 END AS delta_gdp
+          FROM sums WHERE s0 IS NOT NULL AND s1 IS NOT NULL)
+SELECT region, delta_gdp, row_number() OVER (ORDER BY delta_gdp DESC NULLS LAST, region) AS rank FROM delta"""

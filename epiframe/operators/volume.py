@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 YOUNG_BANDS = ["0 - 9 Years", "10 - 19 Years", "20 - 29 Years"]
+# The single bands counted one by one in the age report.
+SINGLE_BANDS = ["0 - 9 Years", "10 - 19 Years", "20 - 29 Years", "30 - 39 Years"]
 
 
 def daily_counts(log: DataFrame) -> DataFrame:
@@ -202,3 +204,19 @@ def cases_per_day(kept: DataFrame, order: str = "date") -> DataFrame:
     if order == "cases":
         return counts.orderBy(F.col("cases").desc(), F.col("date").desc())
     raise ValueError("order must be 'date' or 'cases'")
+
+
+def cases_by_band(records: DataFrame, bands: list[str] | None = None) -> DataFrame:
+    """Case records per age band and report date, ranked within each band by count.
+
+    One grouped pass counts every band at once; ``rank`` runs from 1 per band,
+    largest count first, ties by the later date.
+    """
+    bands = SINGLE_BANDS if bands is None else bands
+    counts = (
+        records.where(F.col("age_group").isin(*bands) & F.col("cdc_report_dt").isNotNull())
+        .groupBy(F.col("age_group").alias("band"), F.col("cdc_report_dt").alias("date"))
+        .agg(F.count("*").alias("cases"))
+    )
+    w = Window.partitionBy("band").orderBy(F.col("cases").desc(), F.col("date").desc())
+    return counts.select("band", F.row_number().over(w).alias("rank"), "date", "cases")

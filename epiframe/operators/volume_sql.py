@@ -99,3 +99,8 @@ NORMALIZE_NULLS_SQL = (
 )
 
 WRITE_BY_DATE_SQL = "SELECT tweet_id, date, time FROM tweet_log"
+
+CASES_BY_BAND_SQL = """SELECT band, row_number() OVER (PARTITION BY band ORDER BY cases DESC, date DESC) AS rank, date, cases
+FROM (SELECT age_group AS band, cdc_report_dt AS date, count(*) AS cases FROM case_records
+      WHERE age_group IN ('0 - 9 Years', '10 - 19 Years', '20 - 29 Years', '30 - 39 Years') AND cdc_report_dt IS NOT NULL
+      GROUP BY age_group, cdc_report_dt)"""

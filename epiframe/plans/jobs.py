@@ -172,6 +172,16 @@ def region_series(spark: SparkSession, folder: str) -> DataFrame:
     return panel.region_series(cases_regions(spark, folder))
 
 
+def region_series_per_million(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart data: daily regional new cases per million inferred inhabitants."""
+    return panel.region_series(cases_regions(spark, folder), country_panel(spark, folder), per_population=True)
+
+
+def gdp_change_unweighted(spark: SparkSession, folder: str) -> DataFrame:
+    """GDP change per region over the yearly economic rows, each country counted once per row."""
+    return panel.gdp_change(econ_regions(spark, folder))
+
+
 def metric_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return panel.metric_histogram(cases(spark, folder))
 
@@ -323,6 +333,11 @@ def discussion_trend(spark: SparkSession, folder: str) -> DataFrame:
     return volume.discussion_trend(per_day(spark, folder))
 
 
+def cases_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily case counts of each single age band, ranked within the band."""
+    return volume.cases_by_band(read_table(spark, folder, "case_records"))
+
+
 def filter_age_groups(spark: SparkSession, folder: str) -> DataFrame:
     return volume.filter_age_groups(read_table(spark, folder, "case_records"))
 

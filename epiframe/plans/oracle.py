@@ -28,6 +28,8 @@ ORACLE_SQL = {
     "gdp_change": panel_sql.GDP_CHANGE_SQL,
     "normalized_daily_metric": panel_sql.NORMALIZED_DAILY_METRIC_SQL,
     "region_series": panel_sql.REGION_SERIES_SQL,
+    "region_series_per_million": panel_sql.REGION_SERIES_PER_MILLION_SQL,
+    "gdp_change_unweighted": panel_sql.GDP_CHANGE_UNWEIGHTED_SQL,
     "metric_histogram": panel_sql.METRIC_HISTOGRAM_SQL,
     "region_members": panel_sql.REGION_MEMBERS_SQL,
     "assign_region": panel_sql.ASSIGN_REGION_SQL,
@@ -81,6 +83,7 @@ ORACLE_SQL = {
     "peak_discussion_report": volume_sql.PEAK_DISCUSSION_REPORT_SQL,
     "filter_age_groups": volume_sql.FILTER_AGE_GROUPS_SQL,
     "cases_per_day": volume_sql.CASES_PER_DAY_SQL,
+    "cases_by_band": volume_sql.CASES_BY_BAND_SQL,
     "normalize_nulls": volume_sql.NORMALIZE_NULLS_SQL,
     "write_by_date": volume_sql.WRITE_BY_DATE_SQL,
     "extract_hashtags": hashtags_sql.EXTRACT_HASHTAGS_SQL,

@@ -1,4 +1,4 @@
-"""Readers for the earlier file layouts: per-country daily TSV files and in-memory dictionaries.
+"""Reader for the earlier per-country daily TSV layout.
 
 Per-country daily files carry no country column (the name is in the file
 name), quote their dates, spell missing values as ``NULL`` or leave them
@@ -86,22 +86,3 @@ def read_daily_tsv(spark: SparkSession, path: str) -> DataFrame:
         null_if_missing("tests_units").alias("tests_units"),
         *metrics,
     )
-
-
-def dimension_table(spark: SparkSession, data, key: str = "key", value: str = "value") -> DataFrame:
-    """Turn a caller's small collection into a relation.
-
-    A list gives one ``key`` column; a mapping gives ``key`` and ``value``; a
-    mapping of lists gives one row per (key, element). Only for dictionaries
-    that fit on the driver — region lists, border lists, term lists.
-    """
-    if isinstance(data, dict):
-        values = list(data.values())
-        if values and all(isinstance(v, (list, tuple, set)) for v in values):
-            rows = [(k, list(v)) for k, v in data.items()]
-            nested = spark.createDataFrame(rows, f"`{key}` string, `{value}` array<string>")
-            return nested.select(key, F.explode(value).alias(value))
-        return spark.createDataFrame(
-            [(k, None if v is None else str(v)) for k, v in data.items()], f"`{key}` string, `{value}` string"
-        )
-    return spark.createDataFrame([(None if v is None else str(v),) for v in data], f"`{key}` string")

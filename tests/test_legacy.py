@@ -1,7 +1,8 @@
 import datetime as dt
 import os
 
-from epiframe.sources.legacy import DAILY_FILE_COLUMNS, dimension_table, read_daily_tsv
+from epiframe.sources.legacy import DAILY_FILE_COLUMNS, read_daily_tsv
+from epiframe.sources.readers import dimension_table
 from epiframe.sources.schemas import DAILY_METRICS
 
 

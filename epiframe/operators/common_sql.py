@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that states what the jobs return.
+"""Shared pieces of the oracle SQL (DuckDB dialect) that states what the jobs return.
 
 The SQL runs over the input tables registered as views under their own
 names. It is a second, independent statement of each result, used by the

@@ -1,4 +1,4 @@
-"""Reference SQL for the hashtag jobs (see ``common_sql``)."""
+"""Oracle SQL for the hashtag jobs (see ``common_sql``)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the tweet-volume and case-record jobs (see ``common_sql``)."""
+"""Oracle SQL for the tweet-volume and case-record jobs (see ``common_sql``)."""
 
 from __future__ import annotations
 

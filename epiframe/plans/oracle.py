@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
+"""Oracle SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
 
 Keys are query names, values SQL over the input tables registered as views
 under their own names. Queries that are approximate, decode invalid text, or

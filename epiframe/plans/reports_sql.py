@@ -1,4 +1,4 @@
-"""Reference SQL for the stacked reports, built from the per-ranking SQL."""
+"""Oracle SQL for the stacked reports, built from the per-ranking SQL."""
 
 from __future__ import annotations
 

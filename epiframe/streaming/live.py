@@ -5,13 +5,15 @@ checkpoint folder, so a stopped query restarts where it left off without
 counting anything twice. Each micro-batch is published with ``foreachBatch``
 into its own ``batch_id=<n>`` folder, written in overwrite mode: a batch that
 is re-run after a failure replaces its own output instead of adding to it.
-Readers take the newest batch (totals) or the newest value per key (counts).
+Readers take the newest batch (totals) or the newest value per key (counts),
+the latter starting from a periodically compacted copy.
 """
 
 from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,17 +73,26 @@ def live_hashtag_counts(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep per-region hashtag counts current from a stream of tweets.
 
     Tweets are joined to the fixed region table as they arrive and counted
     per (region, hashtag) in update mode; each batch publishes only the keys
-    whose counts changed.
+    whose counts changed, under ``changes/``. Every ``compact_every`` batches
+    the full current table is also written under ``compacted/``, so a reader
+    needs the newest compacted table and at most that many batches of changes.
     """
     counts = regional_tags(stream, region_dict).groupBy("region", "hashtag").agg(F.count("*").alias("n"))
+    changes_dir = posixpath.join(out_dir, "changes")
+    compacted_dir = posixpath.join(out_dir, "compacted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_dir(changes_dir, batch_id))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            spark = batch.sparkSession
+            current = _fold_counts(spark, out_dir, upto=batch_id)
+            current.write.mode("overwrite").parquet(_batch_dir(compacted_dir, batch_id))
 
     return (
         counts.writeStream.outputMode("update")
@@ -92,7 +103,29 @@ def live_hashtag_counts(
     )
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _fold_counts(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """The newest count per key: the newest compacted table plus the changes published after it."""
+    changes = spark.read.parquet(posixpath.join(out_dir, "changes"))
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    compacted = _read_or_none(spark, posixpath.join(out_dir, "compacted"))
+    if compacted is not None:
+        if upto is not None:
+            compacted = compacted.where(F.col("batch_id") <= upto)
+        base = compacted.agg(F.max("batch_id")).first()[0]
+        if base is not None:
+            newest = compacted.where(F.col("batch_id") == base)
+            changes = changes.where(F.col("batch_id") > base).unionByName(newest)
+    return changes.groupBy("region", "hashtag").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
 def read_live_hashtag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current count of every (region, hashtag): its value in the newest batch that changed it."""
-    published = spark.read.parquet(out_dir)
-    return published.groupBy("region", "hashtag").agg(F.max_by("n", "batch_id").alias("n"))
+    """The current count of every (region, hashtag)."""
+    return _fold_counts(spark, out_dir).select("region", "hashtag", "n")

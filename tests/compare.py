@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run in DuckDB."""
+"""Helpers to compare a Spark result with oracle SQL run in DuckDB."""
 
 import datetime as dt
 import decimal

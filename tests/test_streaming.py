@@ -61,6 +61,25 @@ def test_live_hashtag_counts_restart_matches_batch(spark, scratch):
     assert ("North", "a", 4) in got
 
 
+def test_compacted_counts_equal_uncompacted(spark, scratch):
+    region_dict = spark.createDataFrame([("North", ["X"])], "name string, countries array<string>")
+    source = os.path.join(scratch, "in")
+    once = {"availableNow": True}
+    results = []
+    for every in (1, 0):
+        out, ckpt = os.path.join(scratch, f"out{every}"), os.path.join(scratch, f"ckpt{every}")
+        for i in range(3):
+            name = f"tweets_{i}.parquet"
+            if not os.path.exists(os.path.join(source, name)):
+                drop_file(spark, [tweet(i, ["a", f"t{i}"], "X"), tweet(10 + i, ["a"], "Y")], TWEETS, source, name)
+            stream = read_table_stream(spark, source, "tweets", max_files_per_trigger=1)
+            live.live_hashtag_counts(stream, region_dict, out, ckpt, once, compact_every=every).awaitTermination()
+        results.append(sorted(map(tuple, live.read_live_hashtag_counts(spark, out).collect())))
+    assert os.path.isdir(os.path.join(scratch, "out1", "compacted"))
+    assert results[0] == results[1]
+    assert ("North", "a", 3) in results[0] and ("Country Not Found", "a", 3) in results[0]
+
+
 def record(topic, partition, offset, key, value):
     return {"topic": topic, "partition": partition, "offset": offset, "key": key, "value": value}
 

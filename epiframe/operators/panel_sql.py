@@ -153,3 +153,47 @@ sums AS (SELECT region, sum(CASE WHEN year = 2019 THEN current_prices_gdp END) A
 delta AS (SELECT region, CASE WHEN s1 <> 0 THEN (s1 - s0) / s1 * 100.0 END AS delta_gdp
           FROM sums WHERE s0 IS NOT NULL AND s1 IS NOT NULL)
 SELECT region, delta_gdp, row_number() OVER (ORDER BY delta_gdp DESC NULLS LAST, region) AS rank FROM delta"""
+
+_PROFILE_INDICATORS = [
+    "population_density",
+    "median_age",
+    "aged_65_older",
+    "extreme_poverty",
+    "gdp_per_capita",
+    "hospital_beds_per_thousand",
+    "life_expectancy",
+    "human_development_index",
+]
+
+REGION_PROFILE_SQL = f"""WITH {REGIONS_CTE},
+totals AS (SELECT location AS country, max(d.total_cases) AS total_cases, max(d.total_deaths) AS deaths
+           FROM country_feed, UNNEST(data) AS u(d) GROUP BY location),
+gdp AS (SELECT name AS country, avg(gdp_current_prices_usd) AS gdp FROM economics WHERE year = 2020 GROUP BY name),
+current AS (
+  SELECT country, recovered FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY feed, country
+      ORDER BY updated DESC NULLS LAST, cases DESC NULLS LAST, todayCases DESC NULLS LAST, deaths DESC NULLS LAST,
+               todayDeaths DESC NULLS LAST, recovered DESC NULLS LAST, todayRecovered DESC NULLS LAST) AS rn
+    FROM snapshots) WHERE rn = 1),
+recovered AS (SELECT country, sum(recovered) AS recoveries FROM current GROUP BY country),
+profile AS (
+  SELECT r.region, list_sort(list(f.location)) AS countries, sum(f.population) AS population, sum(g.gdp) AS gdp,
+         sum(t.total_cases) AS total_cases, sum(t.deaths) AS deaths, sum(rc.recoveries)::BIGINT AS recoveries,
+         {", ".join(f"avg(f.{c}) AS avg_{c}" for c in _PROFILE_INDICATORS)}
+  FROM country_feed f JOIN regions r ON r.country = f.location
+  LEFT JOIN totals t ON t.country = f.location
+  LEFT JOIN gdp g ON g.country = f.location
+  LEFT JOIN recovered rc ON rc.country = f.location
+  GROUP BY r.region)
+SELECT *, CASE WHEN population <> 0 THEN gdp * 1e9 / population END AS real_gdp_per_capita FROM profile"""
+
+_TYPED_DOUBLES = [a for a in STATIC_ATTRIBUTES if a != "population"]
+
+READ_TYPED_SQL = f"""WITH totals AS (
+  SELECT location AS country, max(d.total_cases) AS total_cases, max(d.total_deaths) AS deaths
+  FROM country_feed, UNNEST(data) AS u(d) GROUP BY location)
+SELECT f.location AS name, f.continent, TRY_CAST(trunc(f.population) AS BIGINT) AS population,
+       TRY_CAST(trunc(t.total_cases) AS BIGINT) AS total_cases, TRY_CAST(trunc(t.deaths) AS BIGINT) AS deaths,
+       {", ".join(f"f.{a}" for a in _TYPED_DOUBLES)}
+FROM country_feed f LEFT JOIN totals t ON t.country = f.location"""

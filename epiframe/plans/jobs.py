@@ -403,7 +403,7 @@ def top_cooccurring(spark: SparkSession, folder: str, k: int = 100) -> DataFrame
 
 
 def region_profile(spark: SparkSession, folder: str) -> DataFrame:
-    current = snapshots.newest_per(read_table(spark, folder, "snapshots"), ["feed", "country"])
+    current = snapshots.union_region_feeds(read_table(spark, folder, "snapshots"))
     return panel.region_profile(
         country_stats(spark, folder),
         daily_stats(spark, folder),

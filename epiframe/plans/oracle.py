@@ -1,8 +1,8 @@
 """Oracle SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
 
 Keys are query names, values SQL over the input tables registered as views
-under their own names. Queries that are approximate, decode invalid text, or
-exist to exercise a sink's side effects have no entry.
+under their own names. Queries that are approximate or repair invalid UTF-8 have
+no entry; they are checked against exact counts and a plain Python decoding.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ ORACLE_SQL = {
     "assign_region": panel_sql.ASSIGN_REGION_SQL,
     "filter_region": panel_sql.FILTER_REGION_SQL,
     "write_by_country": panel_sql.WRITE_BY_COUNTRY_SQL,
+    "region_profile": panel_sql.REGION_PROFILE_SQL,
+    "read_typed": panel_sql.READ_TYPED_SQL,
     "region_ranking_report": reports_sql.REGION_RANKING_REPORT_SQL,
     "border_edges": geo_sql.BORDER_EDGES_SQL,
     "infection_rate": geo_sql.INFECTION_RATE_SQL,

@@ -7,6 +7,7 @@ from epiframe.sources.schemas import TWEETS
 
 
 def tweets_with_tags(spark, tag_lists):
+    """Made-up tweets carrying the given hashtag lists."""
     rows = []
     for i, tags in enumerate(tag_lists):
         entities = None if tags is None else {"hashtags": [{"text": t, "indices": [0, 1]} for t in tags]}

@@ -7,7 +7,7 @@ tests; the jobs themselves never run it.
 
 from __future__ import annotations
 
-from epiframe.sources.schemas import DAILY_METRICS
+from epiframe.sources.schemas import FLAT_DAILY_METRICS
 
 
 def half_up(expr: str, places: int) -> str:
@@ -21,7 +21,7 @@ def half_even(expr: str, places: int) -> str:
 
 
 DAILY_CTE = "daily AS (SELECT location AS country, d.date AS date, d.tests_units AS tests_units, " + ", ".join(
-    f"d.{m} AS {m}" for m in DAILY_METRICS
+    f"d.{m} AS {m}" for m in FLAT_DAILY_METRICS
 ) + " FROM country_feed, UNNEST(data) AS u(d))"
 
 CASES_CTE = """cases AS (

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.sources.schemas import DAILY_METRICS, STATIC_ATTRIBUTES
+from epiframe.sources.schemas import FLAT_DAILY_METRICS, STATIC_ATTRIBUTES
 
 
 def flatten_country_stats(feed: DataFrame) -> DataFrame:
@@ -40,5 +40,5 @@ def flatten_daily_stats(feed: DataFrame) -> DataFrame:
         "country",
         element["date"].alias("date"),
         element["tests_units"].alias("tests_units"),
-        *[element[m].alias(m) for m in DAILY_METRICS],
+        *[element[m].alias(m) for m in FLAT_DAILY_METRICS],
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.functions.columns import null_if_missing
-from epiframe.sources.schemas import DAILY_METRICS
+from epiframe.sources.schemas import FLAT_DAILY_METRICS
 
 # Columns of a per-country daily file, in file order, under the daily schema's names.
 # The thirteenth header repeats NEW_DEATHS_PER_MILLION; its values are a copy of the twelfth.
@@ -78,7 +78,7 @@ def read_daily_tsv(spark: SparkSession, path: str) -> DataFrame:
     present = set(DAILY_FILE_COLUMNS)
     metrics = [
         (null_if_missing(m).try_cast("double") if m in present else F.lit(None).cast("double")).alias(m)
-        for m in DAILY_METRICS
+        for m in FLAT_DAILY_METRICS
     ]
     return raw.select(
         F.regexp_replace(name, "_", " ").alias("country"),

@@ -60,6 +60,21 @@ DAILY_METRICS = [
     "stringency_index",
 ]
 
+# The daily metrics most jobs use, first in flattened output; the others follow in feed order.
+LEADING_DAILY_METRICS = [
+    "total_cases",
+    "new_cases",
+    "total_cases_per_million",
+    "new_cases_per_million",
+    "total_deaths",
+    "new_deaths",
+    "new_deaths_smoothed",
+    "new_tests",
+    "positive_rate",
+    "stringency_index",
+]
+FLAT_DAILY_METRICS = LEADING_DAILY_METRICS + [m for m in DAILY_METRICS if m not in LEADING_DAILY_METRICS]
+
 
 def _doubles(names):
     return [T.StructField(n, T.DoubleType()) for n in names]

@@ -3,7 +3,7 @@ import os
 
 from epiframe.sources.legacy import DAILY_FILE_COLUMNS, read_daily_tsv
 from epiframe.sources.readers import dimension_table
-from epiframe.sources.schemas import DAILY_METRICS
+from epiframe.sources.schemas import FLAT_DAILY_METRICS
 
 
 def header():
@@ -24,7 +24,7 @@ def test_daily_tsv_by_position_with_country_from_file_name(spark, scratch):
     assert r["total_cases"] == 1.0 and r["new_cases_smoothed"] is None and r["total_deaths"] is None
     assert r["new_deaths"] == 0.0 and r["stringency_index"] == 22.5 and r["tests_units"] == "tests performed"
     assert r["new_tests_per_thousand"] is None
-    assert read_daily_tsv(spark, scratch).columns == ["country", "date", "tests_units", *DAILY_METRICS]
+    assert read_daily_tsv(spark, scratch).columns == ["country", "date", "tests_units", *FLAT_DAILY_METRICS]
 
 
 def test_dimension_tables(spark):

@@ -18,10 +18,10 @@ PLAIN = sorted((set(ORACLE_SQL) - SIDE_EFFECTS) | {"approx_top_hashtags", "regio
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 
 
-def formatted_plan(df):
+def formatted_plan(df, mode="formatted"):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -40,3 +40,19 @@ def test_feed_scan_prunes_columns(spark, data_root):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_root):
     plan = formatted_plan(jobs.top_hashtags_ranked(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+GROUPED_OVER_LARGE_TABLES = [
+    "tweets_per_day", "tweets_per_month", "cases_per_day", "hashtags_by_region", "cooccurring_hashtags",
+    "union_region_feeds", "snapshot_rate_change", "approx_top_hashtags", "peak_day_by_hour",
+]
+
+
+@pytest.mark.parametrize("name", GROUPED_OVER_LARGE_TABLES)
+def test_grouping_is_partial_before_the_shuffle(spark, data_root, name):
+    """A key holding a large share of the rows is reduced on each partition before it is shuffled."""
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = formatted_plan(df, mode="simple")
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    assert first_exchange >= 0, name
+    assert "partial_" in plan[first_exchange:], name

@@ -541,7 +541,7 @@ def live_hashtag_counts(spark: SparkSession, folder: str, out_dir: str | None =
 def relay_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     output, checkpoint = _stream_dirs(spark, "relay", out_dir)
     q = broker.relay_stream(
-        read_table_stream(spark, folder, "broker_records"),
+        broker.broker_stream(spark, "parquet", folder=folder),
         checkpoint,
         sink_format="parquet",
         sink_options={"path": output},
@@ -554,7 +554,7 @@ def relay_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -
 def tail_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     output, checkpoint = _stream_dirs(spark, "tail", out_dir)
     q = broker.tail_stream(
-        read_table_stream(spark, folder, "broker_records"),
+        broker.broker_stream(spark, "parquet", folder=folder),
         checkpoint,
         sink_format="parquet",
         sink_options={"path": output},

@@ -9,11 +9,34 @@ log makes each record land exactly once across restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.functions.columns import decode_utf8
+from epiframe.sources.tables import read_table_stream
+
+BROKER_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
+
+
+def broker_stream(
+    spark: SparkSession, source_format: str = "kafka", options: dict | None = None, folder: str | None = None
+) -> DataFrame:
+    """Open a stream of broker records in the given source format.
+
+    ``kafka`` reads from the brokers named in ``options`` (``kafka.bootstrap.servers``,
+    ``subscribe`` ...); ``parquet`` watches ``folder`` for ``broker_records*.parquet``
+    files carrying the same columns. Either way the stream has the broker's columns.
+    """
+    if source_format == "parquet":
+        if folder is None:
+            raise ValueError("a parquet broker stream needs a folder")
+        return read_table_stream(spark, folder, "broker_records").select(*BROKER_COLUMNS)
+    reader = spark.readStream.format(source_format)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().select(*BROKER_COLUMNS)
+
 
 DEFAULT_RELAY_TRIGGER = {"processingTime": "1 second"}
 

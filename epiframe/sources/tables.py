@@ -19,18 +19,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_table_stream(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    table_folder: bool = False,
 ) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files arriving in ``folder``.
 
-    The folder is watched for files named like the table (``name.parquet`` and
-    any later ``name*.parquet`` drops), so new deliveries are picked up as they
-    land while unrelated tables in the same folder are ignored.
+    By default the folder is watched for files named like the table
+    (``name.parquet`` and any later ``name*.parquet`` drops), so new deliveries
+    are picked up as they land while unrelated tables in the same folder are
+    ignored. With ``table_folder`` the table is itself a folder
+    (``folder/name.parquet/``) and every file landing in it is a delivery, as
+    when each delivery is written by Spark as part files.
     """
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if table_folder:
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)

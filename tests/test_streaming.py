@@ -138,3 +138,16 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch):
     assert a == b and [r[3] for r in a] == [31, 5]
     upsert.upsert_latest_snapshots(spark, one, spark.createDataFrame(rows, schema))
     assert sorted(map(tuple, upsert.read_current(spark, one).collect())) == a
+
+
+def test_table_folder_deliveries_are_picked_up(spark, scratch):
+    table = os.path.join(scratch, "in", "snapshots.parquet")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    once = {"availableNow": True}
+    spark.createDataFrame([snap("F", "A", 1, 10)], SNAPSHOTS).write.mode("append").parquet(table)
+    stream = read_table_stream(spark, os.path.join(scratch, "in"), "snapshots", table_folder=True)
+    live.live_region_totals(stream, out, ckpt, once).awaitTermination()
+    spark.createDataFrame([snap("F", "A", 2, 12), snap("F", "B", 2, 5)], SNAPSHOTS).write.mode("append").parquet(table)
+    stream = read_table_stream(spark, os.path.join(scratch, "in"), "snapshots", table_folder=True)
+    live.live_region_totals(stream, out, ckpt, once).awaitTermination()
+    assert {r["region"]: r["total_cases"] for r in live.read_live_totals(spark, out).collect()} == {"F": 17, "Total": 17}

@@ -70,7 +70,12 @@ def relay_stream(
     sink_options: dict | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Copy every record of ``source_topic`` to ``target_topic`` with key and value as text."""
+    """Copy every record of ``source_topic`` to ``target_topic`` with key and value as text.
+
+    The relay is a filter and a projection, so with Kafka on both ends it can
+    also run with ``trigger={"continuous": "1 second"}``; the default is a
+    micro-batch every second, which works with any source and sink.
+    """
     relayed = (
         as_text(records.where(F.col("topic") == F.lit(source_topic)))
         .withColumn("topic", F.lit(target_topic))

@@ -118,3 +118,13 @@ def test_symmetric_edges_add_missing_reverses(spark):
     assert geo.border_edges(borders, codes).count() == 2
     pairs = sorted((r["country"], r["border_country"]) for r in geo.border_edges(borders, codes, symmetric=True).collect())
     assert pairs == [("A", "B"), ("A", "C"), ("B", "A"), ("C", "A")]
+
+
+def test_top_lists_take_k_and_skip_the_not_found_scope(spark):
+    counts = spark.createDataFrame(
+        [("North", "a", 5), ("North", "b", 5), ("North", "c", 1), ("Country Not Found", "z", 9)],
+        "region string, hashtag string, n bigint",
+    )
+    region_dict = spark.createDataFrame([("North", ["X"]), ("South", ["Y"])], "name string, countries array<string>")
+    got = sorted(tuple(r) for r in hashtags.top_hashtags_per_region(counts, region_dict, k=2).collect())
+    assert got == [("North", 1, "a", 5), ("North", 2, "b", 5), ("all", 1, "z", 9), ("all", 2, "a", 5)]

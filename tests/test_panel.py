@@ -91,3 +91,11 @@ def test_histogram_bins(spark):
     assert [(r["bin"], r["count"]) for r in panel.metric_histogram(flat, "v").collect()] == [(1, 2)]
     empty = spark.createDataFrame([(None,)], "v double")
     assert panel.metric_histogram(empty, "v").collect() == []
+
+
+def test_sum_option_is_a_real_sum(spark):
+    rows = [row("R", "X", 0, new=2.0), row("R", "X", 1, new=3.0), row("R", "Y", 0, new=4.0)]
+    p = panel_rows(spark, rows)
+    assert panel.rank_by_metric(p, op="sum").collect()[0]["value"] == 9.0
+    assert panel.rank_by_metric(p, op="max").collect()[0]["value"] == 4.0
+    assert panel.rank_by_metric(p, op="avg").collect()[0]["value"] == 3.0

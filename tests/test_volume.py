@@ -71,3 +71,14 @@ def test_age_bands_are_exact(spark):
         "cdc_report_dt date, age_group string",
     )
     assert volume.filter_age_groups(df).count() == 1
+
+
+def test_month_label_format_is_an_argument(spark):
+    log = spark.createDataFrame(
+        [(1, dt.date(2020, 3, 1), None), (2, dt.date(2021, 3, 5), None), (3, dt.date(2020, 4, 1), None)],
+        "tweet_id bigint, date date, time string",
+    )
+    assert [tuple(r) for r in volume.tweets_per_month(log).collect()] == [("03", 2), ("04", 1)]
+    assert [tuple(r) for r in volume.tweets_per_month(log, "yyyy-MM").collect()] == [
+        ("2020-03", 1), ("2020-04", 1), ("2021-03", 1)
+    ]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.functions.columns import null_if_missing
+
 YOUNG_BANDS = ["0 - 9 Years", "10 - 19 Years", "20 - 29 Years"]
 # The single bands counted one by one in the age report.
 SINGLE_BANDS = ["0 - 9 Years", "10 - 19 Years", "20 - 29 Years", "30 - 39 Years"]
@@ -178,10 +180,7 @@ def normalize_nulls(records: DataFrame, required: list[str] | None = None) -> Da
     required = ["age_group"] if required is None else required
     string_cols = {f.name for f in records.schema.fields if f.dataType.simpleString() == "string"}
     out = records.select(
-        *[
-            (F.when(~F.col(c).isin("", "NULL", "null"), F.col(c)) if c in string_cols else F.col(c)).alias(c)
-            for c in records.columns
-        ]
+        *[(null_if_missing(c) if c in string_cols else F.col(c)).alias(c) for c in records.columns]
     )
     return out.dropna(subset=required) if required else out
 

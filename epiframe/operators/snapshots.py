@@ -127,8 +127,13 @@ def snapshot_rate_change(snapshots: DataFrame, today: str | None = None) -> Data
     else:
         today_col = F.lit(today).cast("date")
     needed = ["country", "updated", "cases", "population"] + [c for pair in MEASURES.values() for c in pair]
-    rows = snapshots.select(*needed, day.alias("day")).where(
-        (F.col("day") == today_col) | (F.col("day") == F.date_sub(today_col, 1))
+    # The two days as a range of ``updated``: with a given ``today`` it folds to
+    # constants that the Parquet scan uses to skip older snapshots.
+    start_ms = F.unix_date(F.date_sub(today_col, 1)).cast("long") * F.lit(86_400_000)
+    end_ms = (F.unix_date(today_col).cast("long") + F.lit(1)) * F.lit(86_400_000)
+    rows = (
+        snapshots.where((F.col("updated") >= start_ms) & (F.col("updated") < end_ms))
+        .select(*needed, day.alias("day"))
     )
     fields = F.struct("updated", "cases", *[c for c in needed if c not in ("country", "updated", "cases")])
     pairs = rows.groupBy("country").agg(

@@ -9,28 +9,118 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.operators import geo, panel, peaks, snapshots, volume
-
-
-def region_ranking_report(country_panel: DataFrame) -> DataFrame:
-    """The eight regional rankings of infections and GDP change."""
-    rankings = {
-        "avg_new_cases": panel.rank_sum_of_avg(country_panel, "new_cases"),
-        "avg_new_cases_per_million": panel.rank_sum_of_avg(country_panel, "new_cases_per_million"),
-        "new_cases_per_million": panel.rank_avg_per_million(country_panel, "new_cases"),
-        "total_cases": panel.rank_sum_of_max(country_panel, "total_cases"),
-        "total_cases_per_million": panel.rank_sum_of_max(country_panel, "total_cases_per_million"),
-        "total_cases_per_million_by_population": panel.rank_max_per_million(country_panel, "total_cases"),
-        "gdp_change": panel.gdp_change(country_panel, "current_prices_gdp").withColumnRenamed("delta_gdp", "value"),
-        "gdp_per_capita_change": panel.gdp_change(country_panel, "gdp_per_capita").withColumnRenamed(
-            "delta_gdp", "value"
+from epiframe.operators import geo, peaks, snapshots, volume
+
+
+def region_ranking_report(country_panel: DataFrame, earlier_year: int = 2019, later_year: int = 2020) -> DataFrame:
+    """The eight regional rankings of infections and GDP change.
+
+    Each ranking is the one its operator in ``epiframe.operators.panel``
+    computes, but the work is shared: one grouped pass per country gives all
+    maxima, the inferred population and both years' GDP sums, and one
+    distinct pass per averaged metric gives the country means. Every ranking
+    is then a few rows per region, so the panel is read three times instead
+    of once per ranking. The per-region results are joined into one wide row
+    per region and unpivoted, so each is consumed once and column pruning
+    cannot split a shared aggregate into one copy per ranking.
+    """
+    year = F.col("year")
+
+    def nonzero(c):
+        return F.when(c != 0, c)
+
+    def year_sum(metric: str, y: int):
+        return F.sum(F.when((year == y) & F.col(metric).isNotNull(), F.col(metric)))
+
+    per_country = country_panel.groupBy("region", "country").agg(
+        F.max("total_cases").alias("max_total"),
+        F.max("total_cases_per_million").alias("max_total_pm"),
+        F.max(F.try_divide("total_cases", "total_cases_per_million")).alias("population"),
+        F.max(nonzero(F.round("total_cases", 0))).alias("max_rounded_total"),
+        *[
+            year_sum(m, y).alias(f"{m}_{y}")
+            for m in ("current_prices_gdp", "gdp_per_capita")
+            for y in (earlier_year, later_year)
+        ],
+    )
+    per_region = per_country.groupBy("region").agg(
+        F.sum("max_total").cast("double").alias("max_total"),
+        F.sum("max_total_pm").cast("double").alias("max_total_pm"),
+        F.sum("population").alias("population"),
+        F.sum("max_rounded_total").alias("max_rounded_total"),
+        *[
+            F.sum(f"{m}_{y}").alias(f"{m}_{y}")
+            for m in ("current_prices_gdp", "gdp_per_capita")
+            for y in (earlier_year, later_year)
+        ],
+    )
+
+    def sum_of_means(metric: str) -> DataFrame:
+        rounded = (
+            country_panel.select("region", "date", "country", F.round(F.col(metric), 0).alias("v"))
+            .distinct()
+            .where(F.col("v").isNotNull() & (F.col("v") != 0))
+        )
+        means = rounded.groupBy("region", "country").agg(F.avg("v").alias("v"))
+        return means.groupBy("region").agg(F.sum("v").alias("value"))
+
+    def per_million(values: DataFrame) -> DataFrame:
+        return values.join(per_region.select("region", "population"), "region", "left").select(
+            "region", F.try_divide(F.col("value"), F.col("population")).alias("value")
+        )
+
+    def change(metric: str) -> DataFrame:
+        s0, s1 = F.col(f"{metric}_{earlier_year}"), F.col(f"{metric}_{later_year}")
+        return per_region.where(s0.isNotNull() & s1.isNotNull()).select(
+            "region", (F.try_divide(s1 - s0, s1) * F.lit(100.0)).alias("value")
+        )
+
+    wide = per_region.join(sum_of_means("new_cases").withColumnRenamed("value", "avg_new"), "region", "left").join(
+        sum_of_means("new_cases_per_million").withColumnRenamed("value", "avg_new_pm"), "region", "left"
+    )
+    population = F.col("population")
+
+    def change(metric: str):
+        s0, s1 = F.col(f"{metric}_{earlier_year}"), F.col(f"{metric}_{later_year}")
+        return s0.isNotNull() & s1.isNotNull(), F.try_divide(s1 - s0, s1) * F.lit(100.0)
+
+    has_avg = F.col("avg_new").isNotNull()
+    rankings = [
+        ("avg_new_cases", has_avg, F.col("avg_new"), True),
+        ("avg_new_cases_per_million", F.col("avg_new_pm").isNotNull(), F.col("avg_new_pm"), True),
+        ("new_cases_per_million", has_avg, F.try_divide(F.col("avg_new"), population), True),
+        ("total_cases", F.lit(True), F.col("max_total"), True),
+        ("total_cases_per_million", F.lit(True), F.col("max_total_pm"), True),
+        (
+            "total_cases_per_million_by_population",
+            F.col("max_rounded_total").isNotNull(),
+            F.try_divide(F.col("max_rounded_total"), population),
+            True,
         ),
-    }
-    parts = [
-        df.select(F.lit(name).alias("output"), "region", F.col("value").cast("double").alias("value"), "rank")
-        for name, df in rankings.items()
+        ("gdp_change", *change("current_prices_gdp"), False),
+        ("gdp_per_capita_change", *change("gdp_per_capita"), False),
     ]
-    return _stack(parts)
+    entries = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("output"),
+                    keep.alias("keep"),
+                    value.cast("double").alias("value"),
+                    F.lit(ascending).alias("ascending"),
+                )
+                for name, keep, value, ascending in rankings
+            ]
+        )
+    )
+    long = wide.select("region", entries.alias("e")).select("e.output", "region", "e.keep", "e.value", "e.ascending")
+    kept = long.where(F.col("keep"))
+    ascending_value = F.when(F.col("ascending"), F.col("value"))
+    descending_value = F.when(~F.col("ascending"), F.col("value"))
+    order = Window.partitionBy("output").orderBy(
+        ascending_value.asc_nulls_last(), descending_value.desc_nulls_last(), F.col("region").asc()
+    )
+    return kept.select("output", "region", "value", F.row_number().over(order).alias("rank"))
 
 
 def border_report(rates: DataFrame, edges: DataFrame, lists: DataFrame, k: int = 5) -> DataFrame:

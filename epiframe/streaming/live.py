@@ -3,15 +3,17 @@
 Both are Structured Streaming queries with their state and progress in a
 checkpoint folder, so a stopped query restarts where it left off without
 counting anything twice. Each micro-batch is published with ``foreachBatch``
-into its own ``batch_id=<n>`` folder, written in overwrite mode: a batch that
-is re-run after a failure replaces its own output instead of adding to it.
-Readers take the newest batch (totals) or the newest value per key (counts),
-the latter starting from a periodically compacted copy.
+into a new ``batch_id=<n>/attempt=<id>`` folder; a batch re-run after a
+failure writes the same rows again under another attempt, and readers take
+one attempt per batch, so nothing is counted twice and nothing written
+earlier is removed. Readers take the newest batch (totals) or the newest
+value per key (counts), the latter starting from a periodically compacted copy.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,14 @@ DEFAULT_REFRESH = {"processingTime": "10 minutes"}
 
 
 def _batch_dir(out_dir: str, batch_id: int) -> str:
-    return posixpath.join(out_dir, f"batch_id={batch_id}")
+    """A new folder for one attempt at publishing a batch."""
+    return posixpath.join(out_dir, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}")
+
+
+def _one_attempt(published: DataFrame) -> DataFrame:
+    """The rows of one attempt per batch (the greatest attempt name); replays publish identical rows."""
+    chosen = published.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return published.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
 def totals_from_current(current: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def live_region_totals(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         report = totals_from_current(batch)
-        report.write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        report.write.parquet(_batch_dir(out_dir, batch_id))
 
     return (
         current.writeStream.outputMode("complete")
@@ -62,9 +71,9 @@ def live_region_totals(
 
 def read_live_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published regional table."""
-    published = spark.read.parquet(out_dir)
+    published = _one_attempt(spark.read.parquet(out_dir))
     latest = published.agg(F.max("batch_id")).scalar()
-    return published.where(F.col("batch_id") == latest).drop("batch_id")
+    return published.where(F.col("batch_id") == latest).drop("batch_id", "attempt")
 
 
 def live_hashtag_counts(
@@ -88,11 +97,11 @@ def live_hashtag_counts(
     compacted_dir = posixpath.join(out_dir, "compacted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(changes_dir, batch_id))
+        batch.write.parquet(_batch_dir(changes_dir, batch_id))
         if compact_every and batch_id % compact_every == compact_every - 1:
             spark = batch.sparkSession
-            current = _fold_counts(spark, out_dir, upto=batch_id)
-            current.write.mode("overwrite").parquet(_batch_dir(compacted_dir, batch_id))
+            current = _fold_counts(spark, out_dir, upto=batch_id).drop("batch_id")
+            current.write.parquet(_batch_dir(compacted_dir, batch_id))
 
     return (
         counts.writeStream.outputMode("update")
@@ -112,11 +121,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _fold_counts(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     """The newest count per key: the newest compacted table plus the changes published after it."""
-    changes = spark.read.parquet(posixpath.join(out_dir, "changes"))
+    changes = _one_attempt(spark.read.parquet(posixpath.join(out_dir, "changes"))).drop("attempt")
     if upto is not None:
         changes = changes.where(F.col("batch_id") <= upto)
     compacted = _read_or_none(spark, posixpath.join(out_dir, "compacted"))
     if compacted is not None:
+        compacted = _one_attempt(compacted).drop("attempt")
         if upto is not None:
             compacted = compacted.where(F.col("batch_id") <= upto)
         base = compacted.agg(F.max("batch_id")).first()[0]

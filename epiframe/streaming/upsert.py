@@ -1,9 +1,10 @@
 """A current-state table of snapshots, merged batch by batch.
 
-The table is a folder of Parquet partitioned by ``version``. A merge reads
-the newest version, combines it with the batch, keeps the newest row per
-country and appends the result as the next version; earlier versions stay
-as history. Because "newest" is a deterministic maximum, the result does
+The table is a folder holding one folder of Parquet per merge and a
+``_commits`` log naming, for each version, the folder that holds it. A merge reads the newest committed version,
+combines it with the batch, keeps the newest row per country, writes the
+result as the next version and then commits it; earlier versions stay as
+history. Because "newest" is a deterministic maximum, the result does
 not depend on how rows are split into batches or on their order, and
 merging the same batch twice changes nothing. State is one row per
 country, so each merge costs the batch plus a bounded table.
@@ -11,6 +12,9 @@ country, so each merge costs the batch plus a bounded table.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -32,34 +36,50 @@ CURRENT_COLUMNS = [
 ]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _commits_dir(table_dir: str) -> str:
+    return posixpath.join(table_dir, "_commits")
+
+
+def _committed(spark: SparkSession, table_dir: str):
+    """The newest (version, folder) of the commit log, or None before the first merge."""
     try:
-        return spark.read.parquet(table_dir)
+        log = spark.read.schema("version int, folder string").json(_commits_dir(table_dir))
     except AnalysisException:
         return None
+    row = log.orderBy(F.col("version").desc()).limit(1).collect()
+    return (row[0]["version"], row[0]["folder"]) if row else None
+
+
+def committed_version(spark: SparkSession, table_dir: str) -> int | None:
+    """The newest version whose write finished; None before the first merge."""
+    head = _committed(spark, table_dir)
+    return None if head is None else head[0]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest version of the table, or None before the first merge."""
-    versions = _versions(spark, table_dir)
-    if versions is None:
+    """The newest committed version of the table, or None before the first merge."""
+    head = _committed(spark, table_dir)
+    if head is None:
         return None
-    latest = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == latest).select(*CURRENT_COLUMNS)
+    return spark.read.parquet(posixpath.join(table_dir, head[1])).select(*CURRENT_COLUMNS)
 
 
 def upsert_latest_snapshots(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
     """Merge ``batch`` into the table; a stale row never replaces a newer one.
 
-    Returns the version written.
+    The merged table is written to a new folder of its own and only then
+    recorded in the commit log, so a merge that dies half-way leaves the
+    previous version current; its unfinished folder is never read and never
+    removed. Returns the version written.
     """
-    versions = _versions(spark, table_dir)
+    head = _committed(spark, table_dir)
     rows = batch.select(*CURRENT_COLUMNS)
-    version = 1
-    if versions is not None:
-        version = versions.agg(F.max("version")).first()[0] + 1
-        current = versions.where(F.col("version") == version - 1).select(*CURRENT_COLUMNS)
-        rows = rows.unionByName(current)
+    if head is not None:
+        rows = rows.unionByName(spark.read.parquet(posixpath.join(table_dir, head[1])).select(*CURRENT_COLUMNS))
+    version = 1 if head is None else head[0] + 1
+    folder = f"v{version:08d}-{uuid.uuid4().hex}"
     merged = newest_per(rows, ["country"]).select(*CURRENT_COLUMNS)
-    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table_dir)
+    merged.write.parquet(posixpath.join(table_dir, folder))
+    commit = spark.createDataFrame([(version, folder)], "version int, folder string")
+    commit.coalesce(1).write.mode("append").json(_commits_dir(table_dir))
     return version

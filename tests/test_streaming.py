@@ -151,3 +151,30 @@ def test_table_folder_deliveries_are_picked_up(spark, scratch):
     stream = read_table_stream(spark, os.path.join(scratch, "in"), "snapshots", table_folder=True)
     live.live_region_totals(stream, out, ckpt, once).awaitTermination()
     assert {r["region"]: r["total_cases"] for r in live.read_live_totals(spark, out).collect()} == {"F": 17, "Total": 17}
+
+
+def test_an_unfinished_merge_is_ignored(spark, scratch):
+    schema = ("country string, feed string, updated bigint, cases bigint, todayCases bigint, deaths bigint, "
+              "todayDeaths bigint, recovered bigint, todayRecovered bigint, population bigint, casesPerOneMillion double")
+    table = os.path.join(scratch, "current")
+    upsert.upsert_latest_snapshots(spark, table, spark.createDataFrame([current_row("A", 1, 10)], schema))
+    # A made-up leftover of a merge that died before committing: a folder for version 2 with stale rows.
+    leftover = os.path.join(table, "v00000002-unfinished")
+    spark.createDataFrame([current_row("A", 0, 99)], schema).write.parquet(leftover)
+    assert [r["cases"] for r in upsert.read_current(spark, table).collect()] == [10]
+    assert upsert.upsert_latest_snapshots(spark, table, spark.createDataFrame([current_row("B", 1, 5)], schema)) == 2
+    assert sorted((r["country"], r["cases"]) for r in upsert.read_current(spark, table).collect()) == [("A", 10), ("B", 5)]
+    assert os.path.isdir(leftover)
+
+
+def test_a_replayed_batch_is_read_once(spark, scratch):
+    source = os.path.join(scratch, "in")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    drop_file(spark, [snap("F", "A", 1, 10), snap("F", "B", 1, 5)], SNAPSHOTS, source, "snapshots_1.parquet")
+    live.live_region_totals(read_table_stream(spark, source, "snapshots"), out, ckpt, {"availableNow": True}).awaitTermination()
+    before = sorted(map(tuple, live.read_live_totals(spark, out).collect()))
+    (batch,) = [d for d in os.listdir(out) if d.startswith("batch_id=")]
+    (attempt,) = os.listdir(os.path.join(out, batch))
+    shutil.copytree(os.path.join(out, batch, attempt), os.path.join(out, batch, "attempt=a0replay"))
+    assert sorted(map(tuple, live.read_live_totals(spark, out).collect())) == before
+    assert len(os.listdir(os.path.join(out, batch))) == 2

@@ -245,6 +245,34 @@ def metric_histogram(cases: DataFrame, column: str = "new_cases_per_million", bi
     )
 
 
+def region_histogram(
+    cases_regions: DataFrame, column: str = "new_cases_per_million", bins: int = 10
+) -> DataFrame:
+    """Chart data per region: counts of a column's values in equal-width bins from the region's minimum to maximum.
+
+    The same binning as :func:`metric_histogram`, with bounds per region. The
+    bounds are one row per region, joined to the values; counts are a partial
+    aggregate on (region, bin), so a region holding most rows is no hot spot.
+    """
+    if bins < 1:
+        raise ValueError("bins must be at least 1")
+    values = cases_regions.select("region", F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    bounds = values.groupBy("region").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    lo, hi = F.col("lo"), F.col("hi")
+    n = F.when(lo == hi, F.lit(1)).otherwise(F.lit(bins))
+    width = (hi - lo) / n
+    bin_of = F.when(lo == hi, F.lit(1)).otherwise(F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins)))
+    counts = values.join(bounds, "region").groupBy("region", bin_of.alias("bin")).agg(F.count("*").alias("count"))
+    edges = bounds.select("region", F.explode(F.sequence(F.lit(1), n)).alias("bin"), "lo", width.alias("w"))
+    return edges.join(counts, ["region", "bin"], "left").select(
+        "region",
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+    )
+
+
 def with_day_index(cases: DataFrame) -> DataFrame:
     """Each cleaned daily row with the number of days since 1 January 2020."""
     return cases.select("country", "date", day_index("date").alias("day_index"))

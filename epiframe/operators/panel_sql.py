@@ -197,3 +197,18 @@ SELECT f.location AS name, f.continent, TRY_CAST(trunc(f.population) AS BIGINT)
        TRY_CAST(trunc(t.total_cases) AS BIGINT) AS total_cases, TRY_CAST(trunc(t.deaths) AS BIGINT) AS deaths,
        {", ".join(f"f.{a}" for a in _TYPED_DOUBLES)}
 FROM country_feed f LEFT JOIN totals t ON t.country = f.location"""
+
+REGION_HISTOGRAM_SQL = f"""WITH {PANEL_CTES},
+vals AS (SELECT region, new_cases_per_million AS v FROM cr WHERE new_cases_per_million IS NOT NULL),
+b AS (SELECT region, min(v) AS lo, max(v) AS hi, CASE WHEN min(v) = max(v) THEN 1 ELSE 10 END AS n
+      FROM vals GROUP BY region),
+binned AS (
+  SELECT vals.region,
+         CASE WHEN b.lo = b.hi THEN 1
+              ELSE least(CAST(floor((v - b.lo) / ((b.hi - b.lo) / b.n)) AS INTEGER) + 1, 10) END AS bin
+  FROM vals JOIN b ON b.region = vals.region),
+counts AS (SELECT region, bin, count(*) AS c FROM binned GROUP BY region, bin),
+bins AS (SELECT region, UNNEST(range(1, n + 1)) AS bin, lo, (hi - lo) / n AS w FROM b)
+SELECT bins.region, bins.bin::INTEGER AS bin, lo + (bins.bin - 1) * w AS lower, lo + bins.bin * w AS upper,
+       coalesce(c, 0)::BIGINT AS count
+FROM bins LEFT JOIN counts ON bins.region = counts.region AND bins.bin = counts.bin"""

@@ -221,6 +221,11 @@ def metric_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return panel.metric_histogram(cases(spark, folder))
 
 
+def region_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Chart data: each region's daily new cases per million in ten equal-width bins of its own range."""
+    return panel.region_histogram(cases_regions(spark, folder))
+
+
 def with_day_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each cleaned daily row with its day index from 1 January 2020."""
     return panel.with_day_index(cases(spark, folder))

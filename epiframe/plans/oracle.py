@@ -31,6 +31,7 @@ ORACLE_SQL = {
     "region_series_per_million": panel_sql.REGION_SERIES_PER_MILLION_SQL,
     "gdp_change_unweighted": panel_sql.GDP_CHANGE_UNWEIGHTED_SQL,
     "metric_histogram": panel_sql.METRIC_HISTOGRAM_SQL,
+    "region_histogram": panel_sql.REGION_HISTOGRAM_SQL,
     "region_members": panel_sql.REGION_MEMBERS_SQL,
     "assign_region": panel_sql.ASSIGN_REGION_SQL,
     "filter_region": panel_sql.FILTER_REGION_SQL,

@@ -99,3 +99,10 @@ def test_sum_option_is_a_real_sum(spark):
     assert panel.rank_by_metric(p, op="sum").collect()[0]["value"] == 9.0
     assert panel.rank_by_metric(p, op="max").collect()[0]["value"] == 4.0
     assert panel.rank_by_metric(p, op="avg").collect()[0]["value"] == 3.0
+
+
+def test_region_histogram_bins_each_region_in_its_own_range(spark):
+    rows = [("R", float(v)) for v in [0, 1, 2, 10]] + [("S", 5.0), ("S", 5.0), ("S", None)]
+    df = spark.createDataFrame(rows, "region string, v double")
+    got = {(r["region"], r["bin"]): r["count"] for r in panel.region_histogram(df, "v", bins=5).collect()}
+    assert got == {("R", 1): 2, ("R", 2): 1, ("R", 3): 0, ("R", 4): 0, ("R", 5): 1, ("S", 1): 2}

@@ -615,6 +615,14 @@ def live_region_totals(spark: SparkSession, folder: str, out_dir: str | None = N
     return live.read_live_totals(spark, output)
 
 
+def live_rate_change(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Day-over-day rate changes kept by a streaming query over all snapshot files present."""
+    output, checkpoint = _stream_dirs(spark, "live_rate_change", out_dir)
+    q = live.live_rate_change(read_table_stream(spark, folder, "snapshots"), output, checkpoint, {"availableNow": True})
+    q.awaitTermination()
+    return live.read_live_rate_change(spark, output)
+
+
 def live_hashtag_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-region hashtag counts kept by a streaming query over all tweet files present."""
     output, checkpoint = _stream_dirs(spark, "live_hashtags", out_dir)

@@ -66,6 +66,7 @@ ORACLE_SQL = {
     "live_totals_report": snapshots_sql.LIVE_TOTALS_REPORT_SQL,
     "live_region_totals": snapshots_sql.LIVE_TOTALS_REPORT_SQL,
     "snapshot_rate_change": snapshots_sql.SNAPSHOT_RATE_CHANGE_SQL,
+    "live_rate_change": snapshots_sql.SNAPSHOT_RATE_CHANGE_SQL,
     "region_rate_change": snapshots_sql.REGION_RATE_CHANGE_SQL,
     "rising_share": snapshots_sql.RISING_SHARE_SQL,
     "rate_change_extremes": snapshots_sql.RATE_CHANGE_EXTREMES_SQL,

@@ -139,3 +139,64 @@ def _fold_counts(spark: SparkSession, out_dir: str, upto: int | None = None) ->
 def read_live_hashtag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current count of every (region, hashtag)."""
     return _fold_counts(spark, out_dir).select("region", "hashtag", "n")
+
+
+RATE_COLUMNS = [
+    "country", "updated", "cases", "population", "todayCases", "casesPerOneMillion",
+    "todayDeaths", "deathsPerOneMillion", "todayRecovered", "recoveredPerOneMillion",
+]
+
+
+def live_rate_change(
+    stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, lateness: str = "2 days"
+) -> StreamingQuery:
+    """Keep the day-over-day rate changes current from a stream of snapshot rows.
+
+    The streaming state is the newest snapshot per country and UTC day, grouped
+    on a one-day event-time window so the watermark (``lateness``) evicts old
+    days: state stays at a few days of countries. Each batch merges its
+    changed rows into a two-day current table (a new folder per attempt) and
+    republishes the rate changes computed from it.
+    """
+    rows = stream.select(*RATE_COLUMNS).withColumn("event_time", F.timestamp_millis("updated"))
+    fields = F.struct(*[c for c in RATE_COLUMNS if c != "country"])
+    daily = (
+        rows.withWatermark("event_time", lateness)
+        .groupBy("country", F.window("event_time", "1 day").alias("day"))
+        .agg(F.max(fields).alias("s"))
+        .select("country", *[F.col(f"s.{c}").alias(c) for c in RATE_COLUMNS if c != "country"])
+    )
+    state_dir = posixpath.join(out_dir, "current")
+    changes_dir = posixpath.join(out_dir, "changes")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Every batch writes its state, so the previous state is batch_id - 1's.
+        previous = _read_or_none(spark, posixpath.join(state_dir, f"batch_id={batch_id - 1}")) if batch_id else None
+        merged = batch
+        if previous is not None:
+            chosen = previous.agg(F.max("attempt")).first()[0]
+            merged = merged.unionByName(previous.where(F.col("attempt") == chosen).select(*RATE_COLUMNS))
+        day = F.floor(F.col("updated") / F.lit(86_400_000))
+        current = snap.newest_per(merged.withColumn("day", day), ["country", "day"])
+        last_day = current.agg(F.max("day")).first()[0]
+        current = current.where(F.col("day") >= F.lit(last_day) - 1).select(*RATE_COLUMNS)
+        target = _batch_dir(state_dir, batch_id)
+        current.write.parquet(target)
+        written = spark.read.parquet(target).select(*RATE_COLUMNS)
+        snap.snapshot_rate_change(written).write.parquet(_batch_dir(changes_dir, batch_id))
+
+    return (
+        daily.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_REFRESH))
+        .start()
+    )
+
+
+def read_live_rate_change(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest published rate changes."""
+    published = _one_attempt(spark.read.parquet(posixpath.join(out_dir, "changes")))
+    latest = published.agg(F.max("batch_id")).scalar()
+    return published.where(F.col("batch_id") == latest).drop("batch_id", "attempt")

@@ -12,7 +12,7 @@ from epiframe.plans.oracle import ORACLE_SQL
 SIDE_EFFECTS = {
     "write_by_country", "write_top_csv", "write_bucketed", "write_by_date", "write_single_csv",
     "top_hashtags_per_region", "hashtag_report", "first_peak_report", "live_region_totals",
-    "live_hashtag_counts", "upsert_latest_snapshots",
+    "live_hashtag_counts", "live_rate_change", "upsert_latest_snapshots",
 }
 PLAIN = sorted((set(ORACLE_SQL) - SIDE_EFFECTS) | {"approx_top_hashtags", "region_profile", "read_typed"})
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]

@@ -178,3 +178,30 @@ def test_a_replayed_batch_is_read_once(spark, scratch):
     shutil.copytree(os.path.join(out, batch, attempt), os.path.join(out, batch, "attempt=a0replay"))
     assert sorted(map(tuple, live.read_live_totals(spark, out).collect())) == before
     assert len(os.listdir(os.path.join(out, batch))) == 2
+
+
+def rate_snap(country, updated, today_cases, per_million=2000.0):
+    return {"feed": "F", "country": country, "updated": updated, "cases": 1000, "todayCases": today_cases,
+            "deaths": 0, "todayDeaths": 0, "recovered": 0, "todayRecovered": 0, "population": 1_000_000,
+            "casesPerOneMillion": per_million, "deathsPerOneMillion": 1.0, "recoveredPerOneMillion": 1.0}
+
+
+def test_live_rate_change_matches_batch_across_restarts_and_late_rows(spark, scratch):
+    day = 86_400_000
+    t0 = 18_000 * day
+    source = os.path.join(scratch, "in")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    once = {"availableNow": True}
+    deliveries = [
+        [rate_snap("A", t0 + 10, 100), rate_snap("B", t0 + 10, 50)],
+        [rate_snap("A", t0 + day + 10, 150), rate_snap("B", t0 + day + 20, 60)],
+        # A stale row for the first day arriving late, and a newer row for the second day.
+        [rate_snap("A", t0 + 5, 999), rate_snap("B", t0 + day + 30, 80)],
+    ]
+    for i, rows in enumerate(deliveries):
+        drop_file(spark, rows, SNAPSHOTS, source, f"snapshots_{i}.parquet")
+        live.live_rate_change(read_table_stream(spark, source, "snapshots"), out, ckpt, once).awaitTermination()
+    got = sorted(map(tuple, live.read_live_rate_change(spark, out).collect()))
+    batch = snapshots.snapshot_rate_change(spark.read.schema(SNAPSHOTS).parquet(os.path.join(source, "*.parquet")))
+    assert got == sorted(map(tuple, batch.collect()))
+    assert {r[0]: r[1] for r in got} == {"A": 2.5, "B": 1.5}

@@ -131,12 +131,14 @@ def with_country_codes(stats: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def with_country_name(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
+def with_country_name(snapshots: DataFrame, codes: DataFrame, digits_first: bool = False) -> DataFrame:
     """Resolve the distinct codes carried by snapshots to country names.
 
     Two characters are matched to ``alpha2``, three letters to ``alpha3`` and
     digits only to ``numeric`` (leading zeros ignored), exactly and
-    case-sensitively; any other form, or no match, gives a null name.
+    case-sensitively; any other form, or no match, gives a null name. With
+    ``digits_first`` a code of digits only is always read as a numeric code,
+    so two-digit numeric codes resolve too.
     """
     info = F.col("countryInfo")
     code_texts = (
@@ -146,11 +148,14 @@ def with_country_name(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
         .where(F.col("code").isNotNull())
         .distinct()
     )
+    digits = F.col("code").rlike("^[0-9]+$")
     kind = (
         F.when(F.length("code") == 2, F.lit("alpha2"))
         .when(F.col("code").rlike("^[A-Za-z]{3}$"), F.lit("alpha3"))
-        .when(F.col("code").rlike("^[0-9]+$"), F.lit("numeric"))
+        .when(digits, F.lit("numeric"))
     )
+    if digits_first:
+        kind = F.when(digits, F.lit("numeric")).otherwise(kind)
     typed = code_texts.withColumn("kind", kind).withColumn(
         "lookup",
         F.when(F.col("kind") == "numeric", F.col("code").try_cast("decimal(38,0)").cast("string"))

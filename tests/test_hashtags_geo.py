@@ -128,3 +128,15 @@ def test_top_lists_take_k_and_skip_the_not_found_scope(spark):
     region_dict = spark.createDataFrame([("North", ["X"]), ("South", ["Y"])], "name string, countries array<string>")
     got = sorted(tuple(r) for r in hashtags.top_hashtags_per_region(counts, region_dict, k=2).collect())
     assert got == [("North", 1, "a", 5), ("North", 2, "b", 5), ("all", 1, "z", 9), ("all", 2, "a", 5)]
+
+
+def test_two_digit_numeric_codes_resolve_when_digits_come_first(spark):
+    snaps = spark.createDataFrame(
+        [({"_id": 12, "iso2": "AA", "iso3": None},)],
+        "countryInfo struct<_id:int, iso2:string, iso3:string, lat:double, long:double>",
+    )
+    codes = spark.createDataFrame([("Aland", 12, "AA", "AAA")], "country string, numeric int, alpha2 string, alpha3 string")
+    literal = {r["code"]: r["name"] for r in geo.with_country_name(snaps, codes).collect()}
+    assert literal == {"12": None, "AA": "Aland"}
+    first = {r["code"]: r["name"] for r in geo.with_country_name(snaps, codes, digits_first=True).collect()}
+    assert first == {"12": "Aland", "AA": "Aland"}

@@ -1,5 +1,8 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from epiframe.operators import volume
 
 NEWEST = dt.date(2021, 1, 31)
@@ -82,3 +85,34 @@ def test_month_label_format_is_an_argument(spark):
     assert [tuple(r) for r in volume.tweets_per_month(log, "yyyy-MM").collect()] == [
         ("2020-03", 1), ("2020-04", 1), ("2021-03", 1)
     ]
+
+
+def trend_by_hand(counts_newest_first):
+    """The trend rules written out in plain Python."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    n = len(counts_newest_first)
+    rank = {i + 1: c for i, c in enumerate(counts_newest_first)}
+    current = rank.get(2)
+    base = {
+        "peak": max(counts_newest_first) if counts_newest_first else None,
+        "yesterday": rank.get(3),
+        "week": sum(rank.get(r, 0) for r in range(3, 10)) // 7 if n >= 2 else None,
+        "month": sum(rank.get(r, 0) for r in range(3, 33)) // 30 if n >= 2 else None,
+    }
+    out = {}
+    for name, b in base.items():
+        if b is None or b == 0 or current is None:
+            out[name] = (current, b, None, None)
+            continue
+        pct = int(Decimal(repr(abs(b - current) / b * 100)).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+        out[name] = (current, b, pct, f"{'down' if b > current else 'up'} {pct}%")
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=500), min_size=1, max_size=40))
+def test_trend_equals_rules_by_hand(spark, counts):
+    got = {r["baseline"]: (r["current"], r["baseline_value"], r["percent"], r["trend"])
+           for r in volume.discussion_trend(per_day(spark, counts)).collect()}
+    assert got == trend_by_hand(counts)

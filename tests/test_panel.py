@@ -1,6 +1,9 @@
 import datetime as dt
+import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from epiframe.functions.columns import day_index
 from epiframe.operators import panel
@@ -106,3 +109,30 @@ def test_region_histogram_bins_each_region_in_its_own_range(spark):
     df = spark.createDataFrame(rows, "region string, v double")
     got = {(r["region"], r["bin"]): r["count"] for r in panel.region_histogram(df, "v", bins=5).collect()}
     assert got == {("R", 1): 2, ("R", 2): 1, ("R", 3): 0, ("R", 4): 0, ("R", 5): 1, ("S", 1): 2}
+
+
+def bins_by_hand(values, bins):
+    """Equal-width binning written out in plain Python."""
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return {}
+    lo, hi = min(vals), max(vals)
+    n = 1 if lo == hi else bins
+    w = (hi - lo) / n
+    counts = {b: 0 for b in range(1, n + 1)}
+    for v in vals:
+        counts[1 if lo == hi else min(math.floor((v - lo) / w) + 1, bins)] += 1
+    return counts
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)), min_size=1, max_size=60),
+    st.integers(min_value=1, max_value=12),
+)
+def test_histograms_equal_binning_by_hand(spark, values, bins):
+    df = spark.createDataFrame([("R", v) for v in values], "region string, v double")
+    expected = bins_by_hand(values, bins)
+    overall = {r["bin"]: r["count"] for r in panel.metric_histogram(df, "v", bins).collect()}
+    per_region = {r["bin"]: r["count"] for r in panel.region_histogram(df, "v", bins).collect()}
+    assert overall == expected and per_region == expected

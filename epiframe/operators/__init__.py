@@ -1,0 +1 @@
+"""The analyses as DataFrame-to-DataFrame functions, with oracle SQL beside each module."""

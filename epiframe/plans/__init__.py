@@ -1,0 +1 @@
+"""Ready-to-run jobs and stacked reports."""

@@ -1,0 +1 @@
+"""Table schemas, readers, feed flattening, typed records and sinks."""

@@ -171,9 +171,17 @@ def discussion_trend_report(per_day: DataFrame, case_records: DataFrame) -> Data
 
 
 def peak_discussion_report(log: DataFrame) -> DataFrame:
-    """Busiest months, busiest days and the hours of the busiest day, ranked within each section."""
+    """Busiest months, busiest days and the hours of the busiest day, ranked within each section.
+
+    Months are summed from the per-day counts the day section uses, so the
+    log's grouped count is computed once for both.
+    """
     per_day = volume.daily_counts(log)
-    months = volume.tweets_per_month(log).select(F.lit("month").alias("section"), F.col("months").alias("label"), "tweets")
+    months = (
+        per_day.groupBy(F.date_format("date", "MM").alias("label"))
+        .agg(F.sum("tweets").alias("tweets"))
+        .select(F.lit("month").alias("section"), "label", "tweets")
+    )
     days = per_day.select(F.lit("day").alias("section"), F.date_format("date", "yyyy-MM-dd").alias("label"), "tweets")
     hours = volume.peak_day_by_hour(log, volume.peak_day(per_day)).select(
         F.lit("hour").alias("section"), F.col("hour").alias("label"), "tweets"

@@ -195,7 +195,8 @@ def rate_change_extremes(changes: DataFrame, region_dict: DataFrame) -> DataFram
         ).alias("m"),
     ).select("m.measure", "country", "region", "m.value")
     picks = []
-    for extreme, order in (("largest", F.col("value").desc_nulls_last()), ("smallest", F.col("value").asc_nulls_last())):
+    orders = (("largest", F.col("value").desc_nulls_last()), ("smallest", F.col("value").asc_nulls_last()))
+    for extreme, order in orders:
         w = Window.partitionBy("measure").orderBy(order, F.col("country").asc())
         picks.append(
             long.withColumn("r", F.row_number().over(w))

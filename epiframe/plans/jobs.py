@@ -468,7 +468,9 @@ def hashtags_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_hashtags_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """The nine ranked hashtag lists, computed but not written."""
-    return hashtags.top_hashtags_per_region(region_hashtag_counts(spark, folder), read_table(spark, folder, "region_dict"))
+    return hashtags.top_hashtags_per_region(
+        region_hashtag_counts(spark, folder), read_table(spark, folder, "region_dict")
+    )
 
 
 def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:

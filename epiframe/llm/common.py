@@ -66,3 +66,11 @@ def in_chunks(
 
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def unused(name: str, *frames: DataFrame) -> str:
+    """``name``, with underscores put before it until no column of ``frames`` has it."""
+    taken = {c.lower() for f in frames for c in f.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import archives, quality, sharding
+from epiframe.llm import archives, decontamination, lines, quality, sharding, similar
 from epiframe.llm.common import cut, id_bucket, read_table
 from epiframe.session import new_output_dir
 
@@ -74,3 +74,21 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 40) -> DataF
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts of every document and the digest of its text without the lines that many documents share."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, each with the passage and its number of edits."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of every document; links join texts whose five-word runs agree by 0.8 or more."""
+    return similar.similar_documents(read_table(spark, folder, "documents"))

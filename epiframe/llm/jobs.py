@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import archives, decontamination, lines, quality, sharding, similar
+from epiframe.llm import archives, decontamination, katz, lines, quality, sharding, similar, wordbpe
 from epiframe.llm.common import cut, id_bucket, read_table
 from epiframe.session import new_output_dir
 
@@ -92,3 +92,20 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of every document; links join texts whose five-word runs agree by 0.8 or more."""
     return similar.similar_documents(read_table(spark, folder, "documents"))
+
+
+def round_trip_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode it again, and report the number of tokens and the digests of both."""
+    vocabulary = wordbpe.read_vocabulary()
+    encoded = wordbpe.encode(read_table(spark, folder, "documents"), vocabulary)
+    return wordbpe.decode(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(wordbpe.id_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a backoff model learnt from six sevenths of them."""
+    held_out = id_bucket(F.col("doc_id"), 7) == 2
+    scored = katz.score_texts(read_table(spark, folder, "documents"), taught=~held_out)
+    return scored.select("doc_id", (~F.col("taught")).alias("held_out"), *scored.columns[2:])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import archives, decontamination, katz, lines, quality, sharding, similar, wordbpe
+from epiframe.llm import archives, decontamination, katz, lines, neighbours, quality, sharding, similar, wordbpe
 from epiframe.llm.common import cut, id_bucket, read_table
 from epiframe.session import new_output_dir
 
@@ -109,3 +109,8 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_bucket(F.col("doc_id"), 7) == 2
     scored = katz.score_texts(read_table(spark, folder, "documents"), taught=~held_out)
     return scored.select("doc_id", (~F.col("taught")).alias("held_out"), *scored.columns[2:])
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), every=20)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import archives, decontamination, katz, lines, neighbours, quality, sharding, similar, wordbpe
+from epiframe.llm import archives, decontamination, katz, language, lines, neighbours, quality, sharding, similar, wordbpe
 from epiframe.llm.common import cut, id_bucket, read_table
 from epiframe.session import new_output_dir
 
@@ -114,3 +114,27 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), every=20)
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document and every page, each row with either ``doc_id`` or ``page_id``.
+
+    Documents have their text and source; pages also have a declared language and an
+    address suffix. The documents' own language labels teach the text model only.
+    """
+    docs = read_table(spark, folder, "documents")
+    pages = read_table(spark, folder, "pages")
+    host = F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#:]+)", 1)
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\blang\s*=\s*["']?([a-zA-Z]+)""", 1))
+    rows = docs.select(
+        "doc_id", F.lit(None).cast("bigint").alias("page_id"), "text", F.lit(False).alias("is_html"),
+        F.col("source").alias("host"), F.lit(None).cast("string").alias("suffix"), F.lit(None).cast("string").alias("declared"),
+    ).unionByName(
+        pages.select(
+            F.lit(None).cast("bigint").alias("doc_id"), "page_id", F.col("html").alias("text"), F.lit(True).alias("is_html"),
+            F.nullif(host, F.lit("")).alias("host"), F.nullif(F.regexp_extract(host, r"([^.]+)$", 1), F.lit("")).alias("suffix"),
+            F.nullif(declared, F.lit("")).alias("declared"),
+        )
+    )
+    found = language.identify(rows, docs, markup="is_html")
+    return found.select("doc_id", "page_id", "lang", "probability")

@@ -153,6 +153,17 @@ def score(features: DataFrame, model: Discriminant) -> DataFrame:
     return features.select(*kept, "features").mapInArrow(run, ", ".join([*fields, "score double"]))
 
 
+def keep_good(docs: DataFrame, model: Discriminant, threshold: float = 0.7, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+
+    def run(batches):
+        for b in batches:
+            x = np.array([_features(t) for t in texts(b, text)]).reshape(b.num_rows, _WIDTH)
+            yield b.filter(pa.array(model.score(x) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def classify(
     docs: DataFrame, labels: DataFrame, train_on, threshold: float = 0.7, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

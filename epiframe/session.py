@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,16 +15,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Every job that materialises intermediate results, keeps streaming state or
     writes files of its own puts them below this folder, because it is the one
-    location all executors and the driver can reach.
+    location all executors and the driver can reach. A local session without the
+    setting gets a temporary folder; a cluster has to name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", spark.sparkContext.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="epiframe-")
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:

@@ -27,7 +27,7 @@ from epiframe.llm.components import components
 BINS = 128
 SMALL_BUCKET = 64
 TILE_ROWS = 512
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _DOUBT = 0.2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -60,8 +60,3 @@ def decode_utf8(binary: str | Column) -> Column:
 def percent(part: str | Column, whole: str | Column, scale: int = 2) -> Column:
     """``part / whole * 100`` rounded half to even; null for a zero or null whole."""
     return F.bround(F.try_divide(col_of(part), col_of(whole)) * F.lit(100), scale)
-
-
-def regex_escape(text: str | Column) -> Column:
-    """Escape regular-expression metacharacters so the text matches literally."""
-    return F.regexp_replace(col_of(text), r"([\\\[\](){}.*+?^$|\-])", r"\\$1")

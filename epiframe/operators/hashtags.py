@@ -2,24 +2,18 @@
 
 Tags are exploded and counted with grouped aggregates, which Spark combines
 map-side, so a country holding a tenth of the tweets is no hot spot. Topic
-matching needs "does this tag contain any term": the term table is turned
-into one escaped regular-expression alternation, and every tag is tested
-against it in the JVM, without a join or a Python function. A term list of
-checked, bounded size becomes a literal compiled once per task; a longer
-one is computed by a scalar subquery instead.
+matching needs "does this tag contain any term": distinct tags are cut into
+pieces as long as the terms, and these are joined to the term table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.columns import hashtags_in_text, lower_hashtags, regex_escape
+from epiframe.functions.columns import hashtags_in_text, lower_hashtags
 from epiframe.operators.regions import NOT_FOUND, with_region
 
-# A pattern that matches nothing, used when the term list is empty.
-NO_MATCH = "(?!)"
-
 
 def extract_hashtags(tweets: DataFrame) -> DataFrame:
     """Every hashtag typed in each tweet's text, in order, as written."""
@@ -33,47 +27,36 @@ def tweet_hashtags(tweets: DataFrame) -> DataFrame:
     )
 
 
-# Term lists up to this many terms and characters are compiled once into a literal pattern.
-MAX_LITERAL_TERMS = 5000
-MAX_LITERAL_CHARS = 200_000
-
-
-def topic_pattern(terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS) -> Column:
-    """One alternation of the escaped, lower-cased terms, as a column.
+def topic_tags(tags: DataFrame, terms: DataFrame) -> DataFrame:
+    """The distinct ``hashtag`` values that contain any of the terms, both lower-cased.
 
-    Terms are not trimmed; null terms are skipped and an empty list matches
-    nothing. A term list of at most ``max_literal_terms`` entries and
-    ``MAX_LITERAL_CHARS`` characters (checked by one aggregate before anything
-    is fetched) becomes a literal, which Spark compiles once per task; a
-    larger list stays a scalar subquery evaluated on the executors.
+    Each distinct tag is cut into its pieces of the lengths that terms have, and the
+    pieces are joined to the terms, so any number of terms takes the same path. Terms
+    are not trimmed; null terms are skipped and an empty list matches nothing.
     """
-    lowered = terms.where(F.col("term").isNotNull()).select(F.lower("term").alias("t")).distinct()
-    alternation = F.when(F.count("*") == 0, F.lit(NO_MATCH)).otherwise(
-        F.concat_ws("|", F.array_sort(F.collect_list(regex_escape("t"))))
+    lowered = terms.where(F.col("term").isNotNull()).select(F.lower("term").alias("piece")).distinct()
+    sizes = lowered.agg(F.collect_set(F.length("piece"))).scalar()
+    spots = tags.select("hashtag").where(F.col("hashtag").isNotNull()).distinct().withColumn("sizes", sizes)
+    spots = spots.select("hashtag", F.explode("sizes").alias("size")).where(F.col("size") <= F.length("hashtag"))
+    starts = F.sequence(F.lit(1), F.length("hashtag") - F.col("size") + 1)
+    pieces = spots.select("hashtag", "size", F.explode(starts).alias("start")).select(
+        "hashtag", F.substring("hashtag", F.col("start"), F.col("size")).alias("piece")
     )
-    small = (F.count("*") <= max_literal_terms) & (F.coalesce(F.sum(F.length("t")), F.lit(0)) <= MAX_LITERAL_CHARS)
-    fits, pattern = lowered.agg(small, F.when(small, alternation)).first()
-    if fits:
-        return F.lit(pattern)
-    return lowered.agg(alternation).scalar()
+    return pieces.join(lowered, "piece", "left_semi").select("hashtag").distinct()
 
 
-def filter_topic_tweets(
-    tweets: DataFrame, terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS
-) -> DataFrame:
+def filter_topic_tweets(tweets: DataFrame, terms: DataFrame) -> DataFrame:
     """Tweets with two or more hashtags of which at least one contains a topic term."""
-    tagged = tweets.select("id", lower_hashtags("entities").alias("tags")).withColumn(
-        "pattern", topic_pattern(terms, max_literal_terms)
-    )
-    keep = (F.size("tags") >= 2) & F.exists("tags", lambda t: F.regexp(t, F.col("pattern")))
-    return tagged.where(keep).select("id", "tags")
+    tagged = tweets.select("id", lower_hashtags("entities").alias("tags")).where(F.size("tags") >= 2)
+    lists = tagged.select("tags").distinct().select("tags", F.explode("tags").alias("hashtag"))
+    on_topic = lists.join(topic_tags(lists, terms), "hashtag", "left_semi").select("tags").distinct()
+    return tagged.join(on_topic, "tags", "left_semi").select("id", "tags")
 
 
-def exclude_topic_tags(kept: DataFrame, terms: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS) -> DataFrame:
+def exclude_topic_tags(kept: DataFrame, terms: DataFrame) -> DataFrame:
     """The individual tags of kept topic tweets that contain no topic term."""
-    pattern = topic_pattern(terms, max_literal_terms)
-    tags = kept.select("id", F.explode("tags").alias("hashtag")).withColumn("pattern", pattern)
-    return tags.where(~F.regexp(F.col("hashtag"), F.col("pattern"))).select("id", "hashtag")
+    tags = kept.select("id", F.explode("tags").alias("hashtag")).where(F.col("hashtag").isNotNull())
+    return tags.join(topic_tags(tags, terms), "hashtag", "left_anti").select("id", "hashtag")
 
 
 def cooccurring_counts(excluded: DataFrame) -> DataFrame:
@@ -131,7 +114,7 @@ def top_hashtags_per_region(by_region: DataFrame, region_dict: DataFrame, k: int
 
 
 def approx_top_hashtags(
-    tweets: DataFrame, region_dict: DataFrame, max_items: int = 1000, tracked: int = 10000
+    tweets: DataFrame, region_dict: DataFrame, least_share: float = 0.001, tracked: int = 10000
 ) -> DataFrame:
     """Approximate per-region hashtag counts of the heavy hitters, in one pass and bounded memory.
 
@@ -140,11 +123,11 @@ def approx_top_hashtags(
     are upper estimates: with 10,000 tracked entries the overcount stays
     under about 0.03% of the region's total occurrences, so every hashtag
     above 1% of its region is found. ``share`` is a count over that total.
-    At most ``max_items`` hashtags per region are returned.
+    Hashtags up to ``least_share`` of their region's total are left out.
     """
     tags = regional_tags(tweets, region_dict).where(F.col("hashtag").isNotNull())
     sketched = tags.groupBy("region").agg(
-        F.expr(f"approx_top_k(hashtag, {int(max_items)}, {int(tracked)})").alias("top"),
+        F.expr(f"approx_top_k(hashtag, {int(tracked)}, {int(tracked)})").alias("top"),
         F.count("*").alias("total"),
     )
     return sketched.select("region", "total", F.explode("top").alias("t")).select(
@@ -152,4 +135,4 @@ def approx_top_hashtags(
         F.col("t.item").alias("hashtag"),
         F.col("t.count").cast("long").alias("n"),
         (F.col("t.count") / F.col("total")).alias("share"),
-    )
+    ).where(F.col("share") > least_share)

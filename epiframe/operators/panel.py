@@ -322,7 +322,8 @@ def region_profile(
         .groupBy(F.col("name").alias("country"))
         .agg(F.avg("gdp_current_prices_usd").alias("gdp"))
     )
-    recovered = current_snapshots.groupBy("country").agg(F.sum("recovered").alias("recoveries"))
+    # A country that two feeds deliver counts once, with its newest snapshot.
+    recovered = current_snapshots.groupBy("country").agg(F.max(F.struct("updated", "recovered"))["recovered"].alias("recoveries"))
     countries = with_region(stats, region_dict)
     rows = (
         countries.join(totals, "country", "left")

@@ -170,13 +170,16 @@ totals AS (SELECT location AS country, max(d.total_cases) AS total_cases, max(d.
            FROM country_feed, UNNEST(data) AS u(d) GROUP BY location),
 gdp AS (SELECT name AS country, avg(gdp_current_prices_usd) AS gdp FROM economics WHERE year = 2020 GROUP BY name),
 current AS (
-  SELECT country, recovered FROM (
+  SELECT country, updated, recovered FROM (
     SELECT *, row_number() OVER (
       PARTITION BY feed, country
       ORDER BY updated DESC NULLS LAST, cases DESC NULLS LAST, todayCases DESC NULLS LAST, deaths DESC NULLS LAST,
                todayDeaths DESC NULLS LAST, recovered DESC NULLS LAST, todayRecovered DESC NULLS LAST) AS rn
     FROM snapshots) WHERE rn = 1),
-recovered AS (SELECT country, sum(recovered) AS recoveries FROM current GROUP BY country),
+recovered AS (
+  SELECT country, recovered AS recoveries FROM current
+  QUALIFY row_number() OVER (PARTITION BY country ORDER BY updated DESC NULLS LAST, recovered DESC NULLS LAST) = 1
+),
 profile AS (
   SELECT r.region, list_sort(list(f.location)) AS countries, sum(f.population) AS population, sum(g.gdp) AS gdp,
          sum(t.total_cases) AS total_cases, sum(t.deaths) AS deaths, sum(rc.recoveries)::BIGINT AS recoveries,

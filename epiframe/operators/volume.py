@@ -159,7 +159,8 @@ def discussion_trend(per_day: DataFrame) -> DataFrame:
     valid = (F.col("baseline_value") != 0) & F.col("current").isNotNull()
     pct = F.when(
         valid,
-        F.round(F.abs(F.col("baseline_value") - F.col("current")) / F.col("baseline_value") * 100).cast("long"),
+        # Whole numbers throughout: as doubles, exact halves can fall just short and round down.
+        F.expr("(200 * abs(baseline_value - current) + baseline_value) div (2 * baseline_value)"),
     )
     trend = F.when(
         valid,

@@ -541,7 +541,7 @@ def top_hashtags_per_region(spark: SparkSession, folder: str, out_dir: str | Non
     regional_dir = posixpath.join(out, "regions")
     ranked.where(F.col("scope") != "all").write.partitionBy("scope").parquet(regional_dir)
     overall = writers.write_top_csv(ranked.where(F.col("scope") == "all"), out, k, prefix="top_hashtags_all")
-    regional = spark.read.parquet(regional_dir).select("scope", "rank", "hashtag", "n")
+    regional = spark.read.schema(ranked.schema).parquet(regional_dir).select("scope", "rank", "hashtag", "n")
     return overall.select(F.lit("all").alias("scope"), "rank", "hashtag", "n").unionByName(regional)
 
 

@@ -25,18 +25,16 @@ def read_table_stream(
     max_files_per_trigger: int | None = None,
     table_folder: bool = False,
 ) -> DataFrame:
-    """Read table ``name`` as a stream of Parquet files arriving in ``folder``.
-
-    By default the folder is watched for files named like the table
-    (``name.parquet`` and any later ``name*.parquet`` drops), so new deliveries
-    are picked up as they land while unrelated tables in the same folder are
-    ignored. With ``table_folder`` the table is itself a folder
-    (``folder/name.parquet/``) and every file landing in it is a delivery, as
-    when each delivery is written by Spark as part files.
+    """Read table ``name`` as a stream of the Parquet files that arrive for it in ``folder``.
+
+    A delivery is a file or a folder of part files named like the table
+    (``name.parquet``, later ``name*.parquet``); other tables are left alone. With
+    ``table_folder`` every file landing in ``name.parquet/`` is a delivery, even if the
+    folder is still empty when the stream starts.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if table_folder:
         return reader.parquet(table_path(folder, name))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{name}*.parquet"))

@@ -81,6 +81,9 @@ def relay_stream(
         .withColumn("topic", F.lit(target_topic))
         .select("partition", "offset", "topic", "key", "value")
     )
+    if sink_format == "kafka":
+        # A Kafka sink would take the source's partition number as the target's.
+        relayed = relayed.drop("partition", "offset")
     return _start(relayed, sink_format, checkpoint, trigger, sink_options)
 
 

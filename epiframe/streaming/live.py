@@ -3,38 +3,31 @@
 Both are Structured Streaming queries with their state and progress in a
 checkpoint folder, so a stopped query restarts where it left off without
 counting anything twice. Each micro-batch is published with ``foreachBatch``
-into a new ``batch_id=<n>/attempt=<id>`` folder; a batch re-run after a
-failure writes the same rows again under another attempt, and readers take
-one attempt per batch, so nothing is counted twice and nothing written
-earlier is removed. Readers take the newest batch (totals) or the newest
-value per key (counts), the latter starting from a periodically compacted copy.
+into a new folder and then entered in a commit log under the batch's number; a
+batch re-run after a failure leaves a finished entry as it is, and readers see
+only finished ones. Readers take the newest batch (totals) or the newest value
+per key (counts), the latter starting from a periodically compacted copy.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe.operators import snapshots as snap
 from epiframe.operators.hashtags import regional_tags
+from epiframe.streaming.commits import committed
+from epiframe.streaming.commits import publish as publish_rows
 
 DEFAULT_REFRESH = {"processingTime": "10 minutes"}
 
 
-def _batch_dir(out_dir: str, batch_id: int) -> str:
-    """A new folder for one attempt at publishing a batch."""
-    return posixpath.join(out_dir, f"batch_id={batch_id}", f"attempt=a{uuid.uuid4().hex}")
-
-
-def _one_attempt(published: DataFrame) -> DataFrame:
-    """The rows of one attempt per batch (the greatest attempt name); replays publish identical rows."""
-    chosen = published.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return published.join(chosen, ["batch_id", "attempt"], "left_semi")
+def _newest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of the newest finished batch."""
+    return spark.read.parquet(committed(spark, table_dir)[-1][1])
 
 
 def totals_from_current(current: DataFrame) -> DataFrame:
@@ -57,8 +50,7 @@ def live_region_totals(
     current = snap.newest_per(stream.select(*cols), ["feed", "country"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        report = totals_from_current(batch)
-        report.write.parquet(_batch_dir(out_dir, batch_id))
+        publish_rows(totals_from_current(batch), out_dir, batch_id, replay=True)
 
     return (
         current.writeStream.outputMode("complete")
@@ -71,9 +63,7 @@ def live_region_totals(
 
 def read_live_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published regional table."""
-    published = _one_attempt(spark.read.parquet(out_dir))
-    latest = published.agg(F.max("batch_id")).scalar()
-    return published.where(F.col("batch_id") == latest).drop("batch_id", "attempt")
+    return _newest(spark, out_dir)
 
 
 def live_hashtag_counts(
@@ -97,11 +87,11 @@ def live_hashtag_counts(
     compacted_dir = posixpath.join(out_dir, "compacted")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_batch_dir(changes_dir, batch_id))
+        publish_rows(batch, changes_dir, batch_id, replay=True)
         if compact_every and batch_id % compact_every == compact_every - 1:
             spark = batch.sparkSession
             current = _fold_counts(spark, out_dir, upto=batch_id).drop("batch_id")
-            current.write.parquet(_batch_dir(compacted_dir, batch_id))
+            publish_rows(current, compacted_dir, batch_id, replay=True)
 
     return (
         counts.writeStream.outputMode("update")
@@ -112,28 +102,20 @@ def live_hashtag_counts(
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _fold_counts(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     """The newest count per key: the newest compacted table plus the changes published after it."""
-    changes = _one_attempt(spark.read.parquet(posixpath.join(out_dir, "changes"))).drop("attempt")
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= upto)
-    compacted = _read_or_none(spark, posixpath.join(out_dir, "compacted"))
-    if compacted is not None:
-        compacted = _one_attempt(compacted).drop("attempt")
-        if upto is not None:
-            compacted = compacted.where(F.col("batch_id") <= upto)
-        base = compacted.agg(F.max("batch_id")).first()[0]
-        if base is not None:
-            newest = compacted.where(F.col("batch_id") == base)
-            changes = changes.where(F.col("batch_id") > base).unionByName(newest)
-    return changes.groupBy("region", "hashtag").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+    def finished(name: str) -> list[tuple[int, str]]:
+        found = committed(spark, posixpath.join(out_dir, name))
+        return [(batch, path) for batch, path in found if upto is None or batch <= upto]
+
+    base = finished("compacted")[-1:]
+    since = base[0][0] if base else -1
+    parts = [*base, *((batch, path) for batch, path in finished("changes") if batch > since)]
+    rows = None
+    for batch, path in parts:
+        part = spark.read.parquet(path).select("region", "hashtag", "n", F.lit(batch).alias("batch_id"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.groupBy("region", "hashtag").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
 
 
 def read_live_hashtag_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -172,19 +154,16 @@ def live_rate_change(
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Every batch writes its state, so the previous state is batch_id - 1's.
-        previous = _read_or_none(spark, posixpath.join(state_dir, f"batch_id={batch_id - 1}")) if batch_id else None
-        merged = batch
+        previous = dict(committed(spark, state_dir)).get(batch_id - 1)
+        merged = batch.select(*RATE_COLUMNS)
         if previous is not None:
-            chosen = previous.agg(F.max("attempt")).first()[0]
-            merged = merged.unionByName(previous.where(F.col("attempt") == chosen).select(*RATE_COLUMNS))
+            merged = merged.unionByName(spark.read.parquet(previous).select(*RATE_COLUMNS))
         day = F.floor(F.col("updated") / F.lit(86_400_000))
         current = snap.newest_per(merged.withColumn("day", day), ["country", "day"])
         last_day = current.agg(F.max("day")).first()[0]
         current = current.where(F.col("day") >= F.lit(last_day) - 1).select(*RATE_COLUMNS)
-        target = _batch_dir(state_dir, batch_id)
-        current.write.parquet(target)
-        written = spark.read.parquet(target).select(*RATE_COLUMNS)
-        snap.snapshot_rate_change(written).write.parquet(_batch_dir(changes_dir, batch_id))
+        written = spark.read.parquet(publish_rows(current, state_dir, batch_id, replay=True))
+        publish_rows(snap.snapshot_rate_change(written), changes_dir, batch_id, replay=True)
 
     return (
         daily.writeStream.outputMode("update")
@@ -197,6 +176,4 @@ def live_rate_change(
 
 def read_live_rate_change(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest published rate changes."""
-    published = _one_attempt(spark.read.parquet(posixpath.join(out_dir, "changes")))
-    latest = published.agg(F.max("batch_id")).scalar()
-    return published.where(F.col("batch_id") == latest).drop("batch_id", "attempt")
+    return _newest(spark, posixpath.join(out_dir, "changes"))

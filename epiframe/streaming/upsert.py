@@ -12,14 +12,11 @@ country, so each merge costs the batch plus a bounded table.
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from epiframe.operators.snapshots import newest_per
+from epiframe.streaming.commits import committed, publish
 
 CURRENT_COLUMNS = [
     "country",
@@ -36,18 +33,9 @@ CURRENT_COLUMNS = [
 ]
 
 
-def _commits_dir(table_dir: str) -> str:
-    return posixpath.join(table_dir, "_commits")
-
-
 def _committed(spark: SparkSession, table_dir: str):
     """The newest (version, folder) of the commit log, or None before the first merge."""
-    try:
-        log = spark.read.schema("version int, folder string").json(_commits_dir(table_dir))
-    except AnalysisException:
-        return None
-    row = log.orderBy(F.col("version").desc()).limit(1).collect()
-    return (row[0]["version"], row[0]["folder"]) if row else None
+    return (committed(spark, table_dir) or [None])[-1]
 
 
 def committed_version(spark: SparkSession, table_dir: str) -> int | None:
@@ -61,7 +49,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     head = _committed(spark, table_dir)
     if head is None:
         return None
-    return spark.read.parquet(posixpath.join(table_dir, head[1])).select(*CURRENT_COLUMNS)
+    return spark.read.parquet(head[1]).select(*CURRENT_COLUMNS)
 
 
 def upsert_latest_snapshots(spark: SparkSession, table_dir: str, batch: DataFrame) -> int:
@@ -70,16 +58,13 @@ def upsert_latest_snapshots(spark: SparkSession, table_dir: str, batch: DataFram
     The merged table is written to a new folder of its own and only then
     recorded in the commit log, so a merge that dies half-way leaves the
     previous version current; its unfinished folder is never read and never
-    removed. Returns the version written.
+    removed. If another merge took the version meanwhile, this one fails and can be
+    repeated. Returns the version written.
     """
     head = _committed(spark, table_dir)
     rows = batch.select(*CURRENT_COLUMNS)
     if head is not None:
-        rows = rows.unionByName(spark.read.parquet(posixpath.join(table_dir, head[1])).select(*CURRENT_COLUMNS))
+        rows = rows.unionByName(spark.read.parquet(head[1]).select(*CURRENT_COLUMNS))
     version = 1 if head is None else head[0] + 1
-    folder = f"v{version:08d}-{uuid.uuid4().hex}"
-    merged = newest_per(rows, ["country"]).select(*CURRENT_COLUMNS)
-    merged.write.parquet(posixpath.join(table_dir, folder))
-    commit = spark.createDataFrame([(version, folder)], "version int, folder string")
-    commit.coalesce(1).write.mode("append").json(_commits_dir(table_dir))
+    publish(newest_per(rows, ["country"]).select(*CURRENT_COLUMNS), table_dir, version)
     return version

@@ -99,14 +99,15 @@ def test_lower_hashtags_handles_missing_entities(spark):
     assert tw.select(F.col("id")).count() == 2
 
 
-def test_long_term_lists_take_the_subquery_path(spark):
+def test_long_term_lists_match_like_short_ones(spark):
     tw = tweets_with_tags(spark, [["COVID19", "Art"], ["covid"], ["shopper", "art", "art"], ["art", "food"]])
-    t = terms(spark, ["covid", "PPE"])
-    for limit in (5000, 0):
-        kept = hashtags.filter_topic_tweets(tw, t, max_literal_terms=limit)
-        assert sorted(r["id"] for r in kept.collect()) == [0, 2]
-        excluded = hashtags.exclude_topic_tags(kept, t, max_literal_terms=limit)
-        assert sorted(r["hashtag"] for r in excluded.collect()) == ["art", "art", "art"]
+    tw = tw.unionAll(tw)  # repeated tweets stay repeated
+    for more in ([], [f"unused term {i}" for i in range(10_000)]):
+        t = terms(spark, ["covid", "PPE", *more])
+        kept = hashtags.filter_topic_tweets(tw, t)
+        assert sorted(r["id"] for r in kept.collect()) == [0, 0, 2, 2]
+        excluded = hashtags.exclude_topic_tags(kept, t)
+        assert sorted(r["hashtag"] for r in excluded.collect()) == ["art"] * 6
 
 
 def test_symmetric_edges_add_missing_reverses(spark):

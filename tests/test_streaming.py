@@ -2,10 +2,13 @@ import glob
 import os
 import shutil
 
+import pytest
+
 from epiframe.operators import hashtags, snapshots
+from epiframe.plans import jobs
 from epiframe.sources.schemas import BROKER_RECORDS, SNAPSHOTS, TWEETS
 from epiframe.sources.tables import read_table_stream
-from epiframe.streaming import broker, live, upsert
+from epiframe.streaming import broker, commits, live, upsert
 
 
 def drop_file(spark, rows, schema, folder, name):
@@ -173,11 +176,26 @@ def test_a_replayed_batch_is_read_once(spark, scratch):
     drop_file(spark, [snap("F", "A", 1, 10), snap("F", "B", 1, 5)], SNAPSHOTS, source, "snapshots_1.parquet")
     live.live_region_totals(read_table_stream(spark, source, "snapshots"), out, ckpt, {"availableNow": True}).awaitTermination()
     before = sorted(map(tuple, live.read_live_totals(spark, out).collect()))
-    (batch,) = [d for d in os.listdir(out) if d.startswith("batch_id=")]
-    (attempt,) = os.listdir(os.path.join(out, batch))
-    shutil.copytree(os.path.join(out, batch, attempt), os.path.join(out, batch, "attempt=a0replay"))
+    # A made-up leftover of an attempt that died half-way: a folder with one of the rows, never committed.
+    half = spark.createDataFrame(live.read_live_totals(spark, out).limit(1).collect(), live.read_live_totals(spark, out).schema)
+    half.write.parquet(os.path.join(out, "v00000001-zzzz"))
+    assert sorted(map(tuple, live.read_live_totals(spark, out).collect())) == before
+    # The same batch once more, as after a failure past the commit.
+    commits.publish(half, out, 0, replay=True)
     assert sorted(map(tuple, live.read_live_totals(spark, out).collect())) == before
-    assert len(os.listdir(os.path.join(out, batch))) == 2
+    with pytest.raises(RuntimeError):
+        commits.publish(half, out, 0)
+
+
+@pytest.mark.parametrize("name", ["live_region_totals", "live_rate_change", "live_hashtag_counts", "relay_stream", "tail_stream"])
+def test_streaming_jobs_read_tables_stored_as_folders(spark, data_root, scratch, name):
+    single = os.path.join(data_root, "sf0.001")
+    for table in ("snapshots", "tweets", "broker_records"):
+        spark.read.parquet(f"{single}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    shutil.copy(f"{single}/region_dict.parquet", scratch)
+    job = getattr(jobs, name)
+    expected = sorted(map(repr, job(spark, single).collect()))
+    assert expected and sorted(map(repr, job(spark, scratch).collect())) == expected
 
 
 def rate_snap(country, updated, today_cases, per_million=2000.0):

@@ -105,11 +105,16 @@ def trend_by_hand(counts_newest_first):
         if b is None or b == 0 or current is None:
             out[name] = (current, b, None, None)
             continue
-        pct = int(Decimal(repr(abs(b - current) / b * 100)).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+        pct = int((Decimal(abs(b - current) * 100) / Decimal(b)).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
         out[name] = (current, b, pct, f"{'down' if b > current else 'up'} {pct}%")
     return out
 
 
+def test_exact_halves_round_up(spark):
+    peak = {r["baseline"]: r["percent"] for r in volume.discussion_trend(per_day(spark, [200, 143, 1])).collect()}["peak"]
+    assert peak == 29
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=500), min_size=1, max_size=40))
 def test_trend_equals_rules_by_hand(spark, counts):

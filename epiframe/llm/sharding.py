@@ -35,7 +35,7 @@ def _start(shards: int) -> Column:
     return F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
 
 
-def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6, slack: float = 0.2) -> DataFrame:
+def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6, slack: float = 0.5) -> DataFrame:
     """``node``, ``shard`` and ``linked`` for every row of ``nodes`` after ``rounds`` of propagation.
 
     ``slack`` is how far a shard may outgrow the mean while rows move; ``even_out`` then

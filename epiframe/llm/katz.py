@@ -12,7 +12,6 @@ both words; such contexts are few by definition, and their totals are added up a
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,12 +73,19 @@ def _tokens(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), b""]
 
 
-def _number_words(part: int, words: list[bytes], counts: np.ndarray, parts: int) -> tuple[list[bytes], list[int]]:
-    """Each word's number, unique over all partitions, and its training count."""
-    numbers = np.arange(len(words)) * parts + part
-    table = np.column_stack([numbers, counts]).astype("<u4")
+def _number_words(part: int, counts: np.ndarray, parts: int) -> tuple[np.ndarray, list[int]]:
+    """Each word's number, its number among the words with the same training count, and that count.
+
+    Both are unique over all partitions. Frequent words have the smallest numbers, so that
+    these take little space where the words are stored again and again.
+    """
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(counts), np.int64)
+    rank[order] = np.arange(len(counts))
+    among = rank - np.searchsorted(-counts[order], -counts)
+    table = np.column_stack([rank * parts + part, among * parts + part, counts])
     seen = np.bincount(np.minimum(counts, _TOP + 2), minlength=_TOP + 3)
-    return [row.tobytes() for row in table], [int(counts.sum()), int((counts > 0).sum()), *seen[1 : _TOP + 2].tolist()]
+    return table, [int(counts.sum()), int((counts > 0).sum()), *seen[1 : _TOP + 2].tolist()]
 
 
 def _sums(rows: DataFrame, column: str, size: int) -> list[int]:
@@ -88,7 +94,8 @@ def _sums(rows: DataFrame, column: str, size: int) -> list[int]:
     return [by.get(i, 0) for i in range(size)]
 
 
-_GRAMS = ("context", "word", "count", "text", "taught")
+_GRAMS = ("context", "count", "among", "text", "taught")
+_PACKING = 6
 
 
 def _pair_up(blocks: DataFrame, answers: DataFrame, model: Words, parts: int) -> DataFrame:
@@ -103,10 +110,10 @@ def _pair_up(blocks: DataFrame, answers: DataFrame, model: Words, parts: int) ->
         out = []
         for row in sequences.to_pylist():
             sequence, lengths = wordblocks.unpack(row["sequence"]), wordblocks.unpack(row["lengths"])
-            table = np.zeros((sequence.max() + 1, 2), np.int64)
+            table = np.zeros((sequence.max() + 1, 3), np.int64)
             for own, packed in zip(answers.column("numbers").to_pylist(), answers.column("answers").to_pylist()):
-                table[wordblocks.unpack(own)] = np.frombuffer(zlib.decompress(packed), "<u4").reshape(-1, 2)
-            word, count = table[sequence, 0], table[sequence, 1]
+                table[wordblocks.unpack(own)] = wordblocks.unpack(packed).reshape(3, -1).T
+            word, among, count = table[sequence].T
             ends = np.cumsum(lengths)
             starts = ends - lengths
             end_word, end_count = word[ends[0] - 1], count[ends[0] - 1]
@@ -129,14 +136,14 @@ def _pair_up(blocks: DataFrame, answers: DataFrame, model: Words, parts: int) ->
             hot = context_count >= least_hot
             part = np.where(hot, (context + word * 7919) % parts, context % parts)
             context = 2 * context + hot
-            order = np.lexsort((word, context, part))
+            order = np.lexsort((among, count, context, part))
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            columns = (context, word, count, owner, taught[owner])
+            columns = (context, count, among, owner, taught[owner])
             for p in range(parts):
                 own = order[bounds[p] : bounds[p + 1]]
                 if len(own):
                     gaps = np.diff(columns[0][own], prepend=0)
-                    packed = [wordblocks.pack(gaps), *(wordblocks.pack(c[own]) for c in columns[1:])]
+                    packed = [wordblocks.pack(c, _PACKING) for c in (gaps, *(c[own] for c in columns[1:]))]
                     out.append({"block": row["block"], "part": p, "pairs": dict(zip(_GRAMS, packed))})
         return pa.Table.from_pylist(
             out,
@@ -172,13 +179,14 @@ class _Partition:
         columns = [[wordblocks.unpack(pairs[c]) for _, pairs in rows] for c in _GRAMS]
         columns[0] = [np.cumsum(gaps) for gaps in columns[0]]
         self.blocks = np.repeat([b for b, _ in rows], [len(c) for c in columns[0]])
-        context, word, count, self.text, taught = (np.concatenate(c) for c in columns)
-        order = np.lexsort((word, context))
+        context, count, among, self.text, taught = (np.concatenate(c) for c in columns)
+        order = np.lexsort((among, count, context))
         self.blocks, self.text = self.blocks[order], self.text[order]
-        context, word = context[order], word[order]
-        first = np.flatnonzero(np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
+        context, count, among = context[order], count[order], among[order]
+        other = [x[1:] != x[:-1] for x in (context, count, among)]
+        first = np.flatnonzero(np.r_[True, np.logical_or.reduce(other)])
         self.pair = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(context)]))
-        self.context, self.word_count = context[first], count[order][first]
+        self.context, self.word_count = context[first], count[first]
         self.count = np.add.reduceat(taught[order], first)
 
     def totals(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -227,7 +235,7 @@ def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str
     learnt = F.coalesce(taught, F.lit(False))
     rows = docs.select(F.struct(F.col(key).alias("doc"), learnt.alias("taught")).alias("key"), text, learnt.alias("taught"))
     blocks = cut(wordblocks.split_blocks(rows, "key", text, _tokens, parts, count_if="taught"))
-    answers = cut(wordblocks.ask(blocks, lambda part, words, counts: _number_words(part, words, counts, parts)))
+    answers = cut(wordblocks.ask(blocks, lambda part, words, counts: _number_words(part, counts, parts)))
     total, distinct, *seen = _sums(answers, "summary", _TOP + 3)
     words = Words.of(total, distinct, seen)
 

@@ -26,15 +26,18 @@ PART_DOCS = 4096
 _DEALT = ("words", "numbers", "counts")
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers below 2**32, byte by byte plane."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zlib.compress(planes.tobytes(), 1)
+def pack(numbers: np.ndarray, level: int = 1) -> bytes:
+    """Compress whole numbers from 0 on, one byte plane after another, in as many planes as the largest needs."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width])
+    return bytes([width]) + zlib.compress(planes.tobytes(), level)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view("<u4").astype(np.int64)
+    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : packed[0]] = planes.T
+    return out.reshape(-1).view("<i8")
 
 
 def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -108,12 +111,15 @@ def split_blocks(
     )
 
 
-def ask(blocks: DataFrame, answer: Callable[[int, list[bytes], np.ndarray], tuple[list[bytes], list[int]]]) -> DataFrame:
+def ask(
+    blocks: DataFrame, answer: Callable[[int, list[bytes], np.ndarray], tuple[list[bytes] | np.ndarray, list[int]]]
+) -> DataFrame:
     """Look up every block's words: ``block``, ``numbers``, ``answers`` and ``summary``.
 
     ``answer`` is called once per partition with its number, its distinct words and their
     counts over all blocks. It returns one value for each word and a list of whole numbers
-    that sums something up; only one row of the partition carries these.
+    that sums something up; only one row of the partition carries these. Values are bytes,
+    or whole numbers as a table with one row per word, which is packed column by column.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -125,7 +131,10 @@ def ask(blocks: DataFrame, answer: Callable[[int, list[bytes], np.ndarray], tupl
             if packed is not None:
                 counts[own] += unpack(packed)
         values, summary = answer(table.column("part")[0].as_py(), list(numbers), counts)
-        packed = [zlib.compress(b"".join([values[i] for i in own.tolist()]), 1) for own in at]
+        if isinstance(values, np.ndarray):
+            packed = [pack(values[own].T.reshape(-1)) for own in at]
+        else:
+            packed = [zlib.compress(b"".join([values[i] for i in own.tolist()]), 1) for own in at]
         summaries = pa.array([summary, *[None] * (len(at) - 1)], pa.list_(pa.int64()))
         return pa.table(
             {

@@ -14,21 +14,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import cut
+from epiframe.llm.common import cut, unused
 
 BUCKET_ROWS = 5_000
+BRANCHES = 64
 
 
 def links_between_equals(nodes: DataFrame, *keys: str) -> DataFrame:
     """Links ``a``-``b`` that tie all ``node`` rows with equal ``keys`` together.
 
-    Each row is linked to the smallest node of its group, so a group of n rows has
-    n - 1 links. Rows with a null key have no links.
+    A group is dealt to ``BRANCHES`` by hash. Each row is linked to the smallest node of
+    its branch, and those are linked to the smallest of the group: n rows have n - 1
+    links, and no node of a large group has more than a small share of them. Rows with a
+    null key have no links.
     """
-    hubs = (
-        nodes.groupBy(*keys).agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    )
-    return nodes.join(hubs, list(keys)).where("node <> b").select(F.col("node").alias("a"), "b")
+    branch = unused("branch", nodes)
+    dealt = nodes.select("node", *keys, F.pmod(F.xxhash64("node"), F.lit(BRANCHES)).alias(branch))
+    heads = dealt.groupBy(*keys, branch).agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n"))
+    tops = heads.groupBy(*keys).agg(F.min("b").alias("top"), F.count(F.lit(1)).alias("heads")).where("heads > 1")
+    within = dealt.join(heads.where("n > 1"), [*keys, branch]).where("node <> b").select(F.col("node").alias("a"), "b")
+    between = heads.join(tops, list(keys)).where("b <> top").select(F.col("b").alias("a"), F.col("top").alias("b"))
+    return within.unionByName(between)
 
 
 def _start(shards: int) -> Column:
@@ -39,8 +45,8 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6,
     """``node``, ``shard`` and ``linked`` for every row of ``nodes`` after ``rounds`` of propagation.
 
     ``slack`` is how far a shard may outgrow the mean while rows move; ``even_out`` then
-    moves unlinked rows first. Rounds listen in turn to smaller and to larger
-    neighbours only, so two linked rows never swap places for ever.
+    moves unlinked rows first. Two rounds of three listen to smaller neighbours only and
+    the third to larger ones, so two linked rows never swap places for ever.
     """
     both = cut(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     ends = both.select(F.col("a").alias("node")).distinct()
@@ -51,7 +57,7 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = 6,
 
     for turn in range(rounds):
         votes = (
-            both.where("b < a" if turn % 2 == 0 else "b > a")
+            both.where("b > a" if turn % 3 == 2 else "b < a")
             .join(labels.select(F.col("node").alias("b"), F.col("shard").alias("to")), "b")
             .groupBy(F.col("a").alias("node"), "to").agg(F.count(F.lit(1)).alias("n"))
         )

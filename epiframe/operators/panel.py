@@ -69,6 +69,15 @@ def join_cases_econ(cases_regions: DataFrame, econ_regions: DataFrame) -> DataFr
     return cases_regions.join(econ, "country").select(*PANEL_COLUMNS)
 
 
+def covered_cases(cases_regions: DataFrame, econ_regions: DataFrame) -> DataFrame:
+    """The regional daily rows of countries with economic rows, each once.
+
+    Maxima and distinct values are the same here as over the panel, which repeats every
+    daily row for each economic year.
+    """
+    return cases_regions.join(econ_regions.select("country"), "country", "left_semi")
+
+
 def region_population(panel: DataFrame) -> DataFrame:
     """Each region's population in millions, inferred from cases and cases per million.
 

@@ -57,6 +57,11 @@ def country_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel.join_cases_econ(cases_regions(spark, folder), econ_regions(spark, folder))
 
 
+def covered_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional daily rows of the countries in the panel, not repeated per economic row."""
+    return panel.covered_cases(cases_regions(spark, folder), econ_regions(spark, folder))
+
+
 def rates(spark: SparkSession, folder: str) -> DataFrame:
     """Infection rate per country."""
     return geo.infection_rate(daily_stats(spark, folder), country_stats(spark, folder))
@@ -158,7 +163,7 @@ def join_cases_econ(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_population(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's population in millions, inferred from case ratios."""
-    return panel.region_population(country_panel(spark, folder))
+    return panel.region_population(covered_cases(spark, folder))
 
 
 def rank_by_metric(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,22 +178,22 @@ def rank_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_sum_of_avg(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by the sum of country means of rounded daily new cases."""
-    return panel.rank_sum_of_avg(country_panel(spark, folder))
+    return panel.rank_sum_of_avg(covered_cases(spark, folder))
 
 
 def rank_sum_of_max(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by the sum of country maxima of total cases."""
-    return panel.rank_sum_of_max(country_panel(spark, folder))
+    return panel.rank_sum_of_max(covered_cases(spark, folder))
 
 
 def rank_avg_per_million(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by summed country means of new cases per inferred million inhabitants."""
-    return panel.rank_avg_per_million(country_panel(spark, folder))
+    return panel.rank_avg_per_million(covered_cases(spark, folder))
 
 
 def rank_max_per_million(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by summed country maxima of total cases per inferred million inhabitants."""
-    return panel.rank_max_per_million(country_panel(spark, folder))
+    return panel.rank_max_per_million(covered_cases(spark, folder))
 
 
 def gdp_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +256,7 @@ def region_gdp_peak_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_days_to_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Per region, the mean days from 1 January 2020 to the first major peak."""
-    return peaks.region_days_to_peak(country_panel(spark, folder))
+    return peaks.region_days_to_peak(covered_cases(spark, folder))
 
 
 def grouped_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,6 +503,16 @@ def read_typed(spark: SparkSession, folder: str) -> DataFrame:
     return typed.country_records(country_stats(spark, folder), daily_stats(spark, folder))
 
 
+def typed_case_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Case records with their dates and categories converted to the declared types."""
+    return typed.case_records(read_table(spark, folder, "case_records"))
+
+
+def typed_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tweets as typed records: creation time as ISO-8601 text, id and text."""
+    return typed.tweet_records(read_table(spark, folder, "tweets"))
+
+
 # ---------------------------------------------------------------- sinks
 
 

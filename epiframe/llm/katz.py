@@ -1,13 +1,14 @@
-"""A Katz backoff language model over words, counted and evaluated in Spark partitions.
+"""A Katz backoff language model over runs of words, counted and evaluated in Spark partitions.
 
-Seen word pairs keep a Good-Turing discounted share of their context's count; what is
-left goes to the unseen ones by their single-word probability, scaled so that every
-context sums to one exactly. Single words are discounted the same way, and what they
-leave is the probability of any unknown word.
+A run that was seen keeps a Good-Turing discounted share of its context's count; what is
+left goes to the words unseen after that context, by their probability after the context
+without its first word, scaled so that every context sums to one exactly. Single words
+are discounted the same way, and what they leave is the probability of any unknown word.
 
-Word pairs are stored in partitions by context, beside the texts' own pairs to score.
-The pairs of contexts so frequent that they would fill a partition are dealt out by
-both words; such contexts are few by definition, and their totals are added up apart.
+Each length of runs is looked up after the one below it. A block of texts adds up its
+equal runs first, so a run is one entry per block however frequent it is. Entries go to
+partitions by context. Contexts so frequent that they would fill a partition are dealt out
+by all words; such contexts are few by definition, and their totals are added up apart.
 """
 
 from __future__ import annotations
@@ -74,18 +75,19 @@ def _tokens(text: str) -> list[bytes]:
 
 
 def _number_words(part: int, counts: np.ndarray, parts: int) -> tuple[np.ndarray, list[int]]:
-    """Each word's number, its number among the words with the same training count, and that count.
+    """Each word's number, which is unique over all partitions, and its training count.
 
-    Both are unique over all partitions. Frequent words have the smallest numbers, so that
-    these take little space where the words are stored again and again.
+    Frequent words have the smallest numbers, so that these take little space where the
+    words are stored again and again.
     """
-    order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(counts), np.int64)
-    rank[order] = np.arange(len(counts))
-    among = rank - np.searchsorted(-counts[order], -counts)
-    table = np.column_stack([rank * parts + part, among * parts + part, counts])
-    seen = np.bincount(np.minimum(counts, _TOP + 2), minlength=_TOP + 3)
-    return table, [int(counts.sum()), int((counts > 0).sum()), *seen[1 : _TOP + 2].tolist()]
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return np.column_stack([rank * parts + part, counts]), [int(counts.sum()), int((counts > 0).sum()), *_rare(counts)]
+
+
+def _rare(counts: np.ndarray) -> list[int]:
+    """How many of the counts are 1, 2, ... ``_TOP`` + 1."""
+    return np.bincount(np.minimum(counts, _TOP + 2), minlength=_TOP + 3)[1 : _TOP + 2].tolist()
 
 
 def _sums(rows: DataFrame, column: str, size: int) -> list[int]:
@@ -94,205 +96,233 @@ def _sums(rows: DataFrame, column: str, size: int) -> list[int]:
     return [by.get(i, 0) for i in range(size)]
 
 
-_GRAMS = ("context", "count", "among", "text", "taught")
 _PACKING = 6
+_ANSWERS = "block bigint, size int, part int, numbers binary, answers binary, all binary, rare binary, used binary"
+_TOTALS = "seen array<bigint>, frequent array<struct<context: array<bigint>, sums: array<double>>>"
+_ANSWER_SCHEMA = pa.schema(
+    [
+        ("block", pa.int64()), ("size", pa.int32()), ("part", pa.int32()),
+        *((c, pa.binary()) for c in ("numbers", "answers", "all", "rare", "used")), ("seen", pa.list_(pa.int64())),
+        ("frequent", pa.list_(pa.struct([("context", pa.list_(pa.int64())), ("sums", pa.list_(pa.float64()))]))),
+    ]
+)
+
+
+def _codes(columns: list[np.ndarray]) -> np.ndarray:
+    """One number for each row of ``columns``: equal for equal rows, and in the order of the rows."""
+    out = columns[0]
+    for c in columns[1:]:
+        size = int(c.max(initial=0)) + 1
+        if (int(out.max(initial=0)) + 1) * size >= 1 << 63:
+            out = np.unique(out, return_inverse=True)[1]
+        out = out * size + c
+    return out
 
 
-def _pair_up(blocks: DataFrame, answers: DataFrame, model: Words, parts: int) -> DataFrame:
-    """Per text its totals and single-word scores; per partition the word pairs to count and score.
-
-    Rows have either ``texts`` (an array with one entry for each text of the block) or ``pairs``.
-    A context's number is doubled there, plus one if the context is frequent.
-    """
-    least_hot = max(1, model.total // HOT_SHARE)
-
-    def run(sequences: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
-        for row in sequences.to_pylist():
-            sequence, lengths = wordblocks.unpack(row["sequence"]), wordblocks.unpack(row["lengths"])
-            table = np.zeros((sequence.max() + 1, 3), np.int64)
-            for own, packed in zip(answers.column("numbers").to_pylist(), answers.column("answers").to_pylist()):
-                table[wordblocks.unpack(own)] = wordblocks.unpack(packed).reshape(3, -1).T
-            word, among, count = table[sequence].T
-            ends = np.cumsum(lengths)
-            starts = ends - lengths
-            end_word, end_count = word[ends[0] - 1], count[ends[0] - 1]
-            context, context_count = np.r_[end_word, word[:-1]], np.r_[end_count, count[:-1]]
-            context[starts], context_count[starts] = end_word, end_count
-            base = np.log10((count + 1) / (model.total + model.distinct + 1))
-            texts = np.arange(len(lengths))
-            taught = np.array([k["taught"] for k in row["keys"]])
-            stats = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base)]
-            out.append(
-                {
-                    "block": row["block"],
-                    "texts": [
-                        {"text": int(t), "doc": k["doc"], "taught": k["taught"], "tokens": n, "known": int(a), "base": float(b)}
-                        for t, k, n, a, b in zip(texts, row["keys"], lengths.tolist(), *stats)
-                    ],
-                }
-            )
-            owner = np.repeat(texts, lengths)
-            hot = context_count >= least_hot
-            part = np.where(hot, (context + word * 7919) % parts, context % parts)
-            context = 2 * context + hot
-            order = np.lexsort((among, count, context, part))
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            columns = (context, count, among, owner, taught[owner])
-            for p in range(parts):
-                own = order[bounds[p] : bounds[p + 1]]
-                if len(own):
-                    gaps = np.diff(columns[0][own], prepend=0)
-                    packed = [wordblocks.pack(c, _PACKING) for c in (gaps, *(c[own] for c in columns[1:]))]
-                    out.append({"block": row["block"], "part": p, "pairs": dict(zip(_GRAMS, packed))})
-        return pa.Table.from_pylist(
-            out,
-            pa.schema(
-                [
-                    ("block", pa.int64()), ("part", pa.int32()), ("pairs", pa.struct([(c, pa.binary()) for c in _GRAMS])),
-                    ("texts", pa.list_(pa.struct([
-                        ("text", pa.int64()), ("doc", doc_type), ("taught", pa.bool_()), ("tokens", pa.int64()),
-                        ("known", pa.int64()), ("base", pa.float64()),
-                    ]))),
-                ]
-            ),
-        )
+@dataclass
+class Runs:
+    """Discounts of the runs of one length, and the totals of their frequent contexts."""
 
-    doc_type = wordblocks.key_type(blocks).field("doc").type
-    doc_kind = blocks.schema["keys"].dataType.elementType["doc"].dataType.simpleString()
-    pairs = ", ".join(f"{c}: binary" for c in _GRAMS)
-    return (
-        blocks.select("block", "keys", "lengths", "sequence").groupBy("block")
-        .cogroup(answers.select("block", "numbers", "answers").groupBy("block"))
-        .applyInArrow(
-            run,
-            f"block bigint, part int, pairs struct<{pairs}>, texts array<struct<text: bigint, doc: {doc_kind}, "
-            "taught: boolean, tokens: bigint, known: bigint, base: double>>",
-        )
-    )
+    factors: np.ndarray
+    frequent: dict[tuple[int, ...], list[float]]
 
+    def probability(
+        self, count: np.ndarray, occurrences: np.ndarray, lost: np.ndarray, used: np.ndarray, lower: np.ndarray
+    ) -> np.ndarray:
+        """Probability of each run's last word after the others.
 
-class _Partition:
-    """The word pairs of one partition: every pair to score, and the distinct trained ones with their counts."""
-
-    def __init__(self, rows: list[tuple[int, dict]]):
-        columns = [[wordblocks.unpack(pairs[c]) for _, pairs in rows] for c in _GRAMS]
-        columns[0] = [np.cumsum(gaps) for gaps in columns[0]]
-        self.blocks = np.repeat([b for b, _ in rows], [len(c) for c in columns[0]])
-        context, count, among, self.text, taught = (np.concatenate(c) for c in columns)
-        order = np.lexsort((among, count, context))
-        self.blocks, self.text = self.blocks[order], self.text[order]
-        context, count, among = context[order], count[order], among[order]
-        other = [x[1:] != x[:-1] for x in (context, count, among)]
-        first = np.flatnonzero(np.r_[True, np.logical_or.reduce(other)])
-        self.pair = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(context)]))
-        self.context, self.word_count = context[first], count[first]
-        self.count = np.add.reduceat(taught[order], first)
-
-    def totals(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Contexts, and for each: pairs seen 1 to ``_TOP`` times, all occurrences, single-word probability of seen words."""
-        starts = np.flatnonzero(np.r_[True, self.context[1:] != self.context[:-1]])
-        rare = [np.add.reduceat(self.count == r, starts, dtype=np.int64) for r in range(1, _TOP + 1)]
-        used = np.where(self.count > 0, words.probability(self.word_count), 0.0)
-        return self.context[starts], np.column_stack([*rare, np.add.reduceat(self.count, starts), np.add.reduceat(used, starts)])
-
-    def probabilities(self, words: Words, factors: np.ndarray, hot_totals: dict[int, list[float]]) -> np.ndarray:
-        """Probability of each distinct pair's word after its context."""
-        context, sums = self.totals(words)
-        for i in np.flatnonzero(context % 2 == 1).tolist():
-            sums[i] = hot_totals[int(context[i])]
-        rare, occurrences, used = sums[:, :_TOP], sums[:, _TOP], sums[:, _TOP + 1]
-        times = np.arange(1, _TOP + 1)
-        kept = occurrences - (rare * times * (1 - factors[1 : _TOP + 1])).sum(axis=1)
+        ``occurrences`` and ``lost`` are the context's count and what discounts take off it,
+        ``used`` the ``lower`` probabilities of all words seen after it.
+        """
         # A context without rare words leaves nothing for others, so one more occurrence is assumed there.
-        scale = np.where(kept < occurrences, occurrences, occurrences + 1)
-        backoff = (1 - kept / scale) / (1 - used)
-        at = np.searchsorted(context, self.context)
-        single = words.probability(self.word_count)
-        return np.where(self.count > 0, _discounted(self.count, factors) / scale[at], backoff[at] * single)
+        scale = np.where(lost > 0, occurrences, occurrences + 1)
+        left = 1 - (occurrences - lost) / scale
+        # An unseen word is part of what is not used, which rounding must not make smaller than the word.
+        return np.where(count > 0, _discounted(count, self.factors) / scale, left * lower / np.maximum(1 - used, lower))
+
+    def lost(self, rare: np.ndarray) -> np.ndarray:
+        """What discounts take off contexts with so many runs seen 1 to ``_TOP`` times (one row for each count)."""
+        return (np.arange(1, _TOP + 1) * (1 - self.factors[1 : _TOP + 1])) @ rare
+
+
+class _Block:
+    """The texts of a block, with every word's probability by the runs that are answered so far."""
+
+    def __init__(self, row: dict, answers: pa.Table, words: Words, runs: list[Runs], parts: int):
+        self.parts, self.least = parts, max(1, words.total // HOT_SHARE)
+        answers = answers.to_pylist()
+        sequence, self.lengths = wordblocks.unpack(row["sequence"]), wordblocks.unpack(row["lengths"])
+        table = np.zeros((sequence.max() + 1, 2), np.int64)
+        for r in answers:
+            if r["size"] == 1:
+                table[wordblocks.unpack(r["numbers"])] = wordblocks.unpack(r["answers"]).reshape(2, -1).T
+        self.word, count = table.T
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.taught = np.repeat([k["taught"] for k in row["keys"]], self.lengths)
+        # Every text's context begins with end words, as many as the longest run needs.
+        end, before = sequence[-1], len(runs) + 1
+        self.at = np.arange(len(sequence)) + before * np.repeat(np.arange(1, len(self.lengths) + 1), self.lengths)
+        self.padded = np.full(len(sequence) + before * len(self.lengths), end)
+        self.padded[self.at] = sequence
+        self.count = count[sequence]
+        self.probability = words.probability(self.count)
+        self.hot_start, self.hot = count[end] >= self.least, self.count >= self.least
+        for size, learnt in enumerate(runs, 2):
+            self._answer(size, learnt, [r for r in answers if r["size"] == size])
+
+    def _distinct(self, size: int):
+        """The distinct runs: where each occurs first, each word's run, the runs' words, frequent contexts, and how they are dealt."""
+        _, first, run = np.unique(
+            _codes([self.padded[self.at - i] for i in range(size - 1, -1, -1)]), return_index=True, return_inverse=True
+        )
+        columns = [self.word[self.padded[self.at[first] - i]] for i in range(size - 1, -1, -1)]
+        hot = np.r_[False, self.hot[:-1]]
+        hot[self.starts] = self.hot_start
+        hot = hot[first]
+        mixed = np.zeros(len(first), np.uint64)
+        for c in (*columns[:-1], np.where(hot, columns[-1] + 1, 0)):
+            mixed = (mixed + c.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        part = (mixed % np.uint64(self.parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        return first, run, columns, hot, order, np.searchsorted(part[order], np.arange(self.parts + 1))
+
+    def questions(self, size: int):
+        """For each partition that has some, the distinct runs of ``size`` words with their training counts."""
+        first, run, columns, hot, order, bounds = self._distinct(size)
+        taught = np.bincount(run[self.taught], minlength=len(first))
+        lower = self.probability[first].astype("<f4").view("<u4")
+        for p in np.flatnonzero(np.diff(bounds)).tolist():
+            own = order[bounds[p] : bounds[p + 1]]
+            yield p, [wordblocks.pack(c[own], _PACKING) for c in (*columns, taught, lower, hot)]
+
+    def _answer(self, size: int, learnt: Runs, answers: list[dict]) -> None:
+        first, run, columns, hot, order, bounds = self._distinct(size)
+        count = np.zeros(len(first), np.int64)
+        occurrences, lost, used = np.zeros((3, len(first)))
+        for r in answers:
+            own = order[bounds[r["part"]] : bounds[r["part"] + 1]]
+            count[own], occurrences[own] = wordblocks.unpack(r["answers"]), wordblocks.unpack(r["all"])
+            lost[own] = learnt.lost(wordblocks.unpack(r["rare"]).reshape(_TOP, -1))
+            used[own[count[own] == 0]] = np.frombuffer(r["used"])
+        # Runs with the same context follow each other.
+        new = np.logical_or.reduce([c[1:] != c[:-1] for c in columns[:-1]])
+        begin = np.flatnonzero(np.r_[True, new])
+        for b, e in zip(begin[hot[begin]].tolist(), np.r_[begin[1:], len(first)][hot[begin]].tolist()):
+            *rare, occurrences[b:e], used[b:e] = learnt.frequent[tuple(int(c[b]) for c in columns[:-1])]
+            lost[b:e] = learnt.lost(np.array(rare))
+        self.probability = learnt.probability(count, occurrences, lost, used, self.probability[first])[run]
+        self.hot = (count >= self.least)[run]
+
+
+def _add_up(table: pa.Table, size: int) -> pa.Table:
+    """Counts of one partition's runs over all blocks, and those of their contexts, in the order of the questions."""
+    packed = table.column("runs").to_pylist()
+    sizes = [len(wordblocks.unpack(r[-1])) for r in packed]
+    *columns, taught, lower, hot = (np.concatenate([wordblocks.unpack(r[i]) for r in packed]) for i in range(size + 3))
+    codes = _codes(columns)
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+    run = np.empty(len(order), np.int64)
+    run[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
+    count = np.add.reduceat(taught[order], first)
+    at = order[first]
+    lower = np.where(count > 0, lower[at].astype("<u4").view("<f4").astype(float), 0.0)
+    begin = np.flatnonzero(np.r_[True, np.logical_or.reduce([c[at[1:]] != c[at[:-1]] for c in columns[:-1]])])
+    rare = np.array([np.add.reduceat(count == r, begin, dtype=np.int64) for r in range(1, _TOP + 1)])
+    occurrences, used = np.add.reduceat(count, begin), np.add.reduceat(lower, begin)
+    context = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(first)]))
+    frequent = [
+        {"context": [int(c[at[begin[i]]]) for c in columns[:-1]], "sums": [*rare[:, i].tolist(), occurrences[i], used[i]]}
+        for i in np.flatnonzero(hot[at[begin]]).tolist()
+    ]
+    out = []
+    for block, own in zip(table.column("block").to_pylist(), np.split(run, np.cumsum(sizes)[:-1])):
+        whose = context[own]
+        out.append(
+            {
+                "block": block, "size": size, "part": table.column("part")[0].as_py(), "answers": wordblocks.pack(count[own]),
+                "all": wordblocks.pack(occurrences[whose]), "rare": wordblocks.pack(rare[:, whose].reshape(-1)),
+                "used": used[whose[count[own] == 0]].tobytes(),
+            }
+        )
+    out[0] |= {"seen": _rare(count), "frequent": frequent}
+    return pa.Table.from_pylist(out, _ANSWER_SCHEMA)
+
+
+def _learn(blocks: DataFrame, answers: DataFrame, words: Words, runs: list[Runs], parts: int) -> tuple[DataFrame, Runs]:
+    """Look up the runs that are one word longer than those in ``answers``."""
+    size = len(runs) + 2
+
+    def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        row = rows.to_pylist()[0]
+        found = list(_Block(row, answers, words, runs, parts).questions(size))
+        return pa.table(
+            {
+                "block": pa.array([row["block"]] * len(found), pa.int64()), "part": pa.array([p for p, _ in found], pa.int32()),
+                "runs": pa.array([r for _, r in found], pa.list_(pa.binary())),
+            }
+        )
+
+    asked = _with_answers(blocks, answers).applyInArrow(ask, "block bigint, part int, runs array<binary>")
+    found = cut(asked.groupBy("part").applyInArrow(lambda table: _add_up(table, size), f"{_ANSWERS}, {_TOTALS}"))
+    each = [F.sum(F.col("f.sums")[i]) for i in range(_TOP + 2)]
+    # At most HOT_SHARE contexts can hold a share of 1 / HOT_SHARE of all training tokens each.
+    frequent = found.select(F.explode("frequent").alias("f")).groupBy("f.context").agg(F.array(*each)).collect()
+    learnt = Runs(discounts(_sums(found, "seen", _TOP + 1)), {tuple(r[0]): r[1] for r in frequent})
+    return found.drop("seen", "frequent"), learnt
 
 
-def _partitions(rows):
-    """The partitions whose pairs a task holds, one at a time."""
-    found: dict[int, list] = {}
-    for b in rows:
-        for r in b.to_pylist():
-            found.setdefault(r["part"], []).append((r["block"], r["pairs"]))
-    while found:
-        yield _Partition(found.popitem()[1])
+def _with_answers(blocks: DataFrame, answers: DataFrame):
+    return blocks.select("block", "keys", "lengths", "sequence").groupBy("block").cogroup(answers.groupBy("block"))
 
 
-def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str = "text", order: int = 2) -> DataFrame:
     """Learn the model from the rows where ``taught`` holds and score every text by it.
 
     Returns ``key``, ``taught``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     (add-one single-word model) and ``score``, both log10 probabilities of the whole text.
-    Words lie between ASCII white space, with A-Z lower-cased; every text has one more
-    token, its end, which is also the context of the first word. Null texts count as empty,
-    repeated rows each count. Without training rows every token is an unknown word.
+    ``order`` is the length of the longest runs: a word's probability depends on the
+    ``order`` - 1 words before it. Words lie between ASCII white space, with A-Z
+    lower-cased; every text has one more token, its end, which also stands for the words
+    before the first. Null texts count as empty, repeated rows each count. Without
+    training rows every token is an unknown word.
     """
     parts = max(1, docs.count() // wordblocks.PART_DOCS)
     learnt = F.coalesce(taught, F.lit(False))
     rows = docs.select(F.struct(F.col(key).alias("doc"), learnt.alias("taught")).alias("key"), text, learnt.alias("taught"))
     blocks = cut(wordblocks.split_blocks(rows, "key", text, _tokens, parts, count_if="taught"))
-    answers = cut(wordblocks.ask(blocks, lambda part, words, counts: _number_words(part, counts, parts)))
-    total, distinct, *seen = _sums(answers, "summary", _TOP + 3)
-    words = Words.of(total, distinct, seen)
-
-    # One shuffle puts all pairs of a partition into one task; both passes below read it as stored.
-    paired = cut(
-        _pair_up(blocks, answers, words, parts).withColumn("to", F.coalesce("part", F.pmod("block", F.lit(parts))))
-        .repartition(parts, "to").drop("to")
-    )
-    pairs = paired.where("part is not null").select("block", "part", "pairs")
-
-    def count(batches):
-        """How many pairs occur 1, 2, ... times (as context -1), and this partition's totals of frequent contexts."""
-        for p in _partitions(batches):
-            context, sums = p.totals(words)
-            hot = context % 2 == 1
-            seen = np.bincount(np.minimum(p.count, _TOP + 2), minlength=_TOP + 3)[1 : _TOP + 2]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([-1, *context[hot].tolist()], pa.int64()),
-                    pa.array([[*seen.astype(float), 0.0], *sums[hot].tolist()], pa.list_(pa.float64())),
-                ],
-                names=["context", "sums"],
-            )
-
-    each = [F.sum(F.col("sums")[i]) for i in range(_TOP + 2)]
-    # At most HOT_SHARE contexts can hold a share of 1 / HOT_SHARE of all training tokens each.
-    found = pairs.mapInArrow(count, "context bigint, sums array<double>").groupBy("context").agg(F.array(*each)).collect()
-    hot_totals = {r[0]: r[1] for r in found}
-    factors = discounts([int(n) for n in hot_totals.pop(-1, [0] * (_TOP + 1))[: _TOP + 1]])
-
-    def score(batches):
-        for p in _partitions(batches):
-            logs = np.log10(p.probabilities(words, factors, hot_totals))[p.pair]
-            for block in np.unique(p.blocks).tolist():
-                own = p.blocks == block
-                sums = np.bincount(p.text[own], weights=logs[own])
-                at = np.unique(p.text[own])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([block], pa.int64()), pa.array([wordblocks.pack(at)], pa.binary()),
-                        pa.array([sums[at].tobytes()], pa.binary()),
-                    ],
-                    names=["block", "at", "sums"],
-                )
-
-    def add_up(table: pa.Table) -> pa.Table:
-        at = np.concatenate([wordblocks.unpack(x) for x in table.column("at").to_pylist()])
-        sums = np.concatenate([np.frombuffer(x) for x in table.column("sums").to_pylist()])
-        return pa.table({"block": table.column("block").slice(0, 1), "scores": pa.array([np.bincount(at, weights=sums)])})
-
-    scores = (
-        pairs.mapInArrow(score, "block bigint, at binary, sums binary").groupBy("block")
-        .applyInArrow(add_up, "block bigint, scores array<double>")
+    found = cut(wordblocks.ask(blocks, lambda part, words, counts: _number_words(part, counts, parts)))
+    total, distinct, *seen = _sums(found, "summary", _TOP + 3)
+    words, runs = Words.of(total, distinct, seen), []
+    answers = found.select("block", F.lit(1).alias("size"), F.lit(0).alias("part"), "numbers", "answers")
+    for _ in range(order - 1):
+        more, learnt_runs = _learn(blocks, answers, words, runs, parts)
+        answers = answers.unionByName(more, allowMissingColumns=True)
+        runs = [*runs, learnt_runs]
+
+    doc_type = wordblocks.key_type(blocks).field("doc").type
+    doc_kind = blocks.schema["keys"].dataType.elementType["doc"].dataType.simpleString()
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        row = rows.to_pylist()[0]
+        block = _Block(row, answers, words, runs, parts)
+        base = np.log10((block.count + 1) / (total + distinct + 1))
+        known, base, score = (
+            np.add.reduceat(x, block.starts) for x in ((block.count > 0).astype(np.int64), base, np.log10(block.probability))
+        )
+        return pa.table(
+            {
+                "doc": pa.array([k["doc"] for k in row["keys"]], doc_type), "taught": [k["taught"] for k in row["keys"]],
+                "n_tokens": block.lengths, "n_known": known, "base_score": base, "score": score,
+            }
+        )
+
+    scored = _with_answers(blocks, answers).applyInArrow(
+        score, f"doc {doc_kind}, taught boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    texts = paired.where("part is null").select("block", "texts").join(scores, "block")
-    return texts.select("scores", F.explode("texts").alias("t")).select(
-        F.col("t.doc").alias(key), F.col("t.taught").alias("taught"), F.col("t.tokens").alias("n_tokens"),
-        F.col("t.known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        F.col("t.base").alias("base_score"), F.expr("scores[cast(t.text as int)]").alias("score"),
+    return scored.select(
+        F.col("doc").alias(key), "taught", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+        "base_score", "score",
     )

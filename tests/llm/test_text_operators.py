@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.llm import decontamination, katz, language, lines, quality, sharding, similar, wordbpe
+from epiframe.llm import decontamination, katz, language, lines, quality, sharding, similar, wordblocks, wordbpe
 
 from .conftest import prose
 
@@ -127,6 +127,18 @@ def test_language_model_is_normalised_and_scores_every_row(spark, odd_docs):
     assert firsts.count() == 3 and all(by[10 + i] < 0 for i in range(5))
 
 
+def test_language_model_asks_for_each_run_once_per_block(spark):
+    docs = spark.createDataFrame([(i, "a b " * 5000, True) for i in range(4)], "key int, text string, taught boolean")
+    rows = docs.select(F.struct(F.col("key").alias("doc"), "taught").alias("key"), "text", "taught").coalesce(1)
+    blocks = wordblocks.split_blocks(rows, "key", "text", katz._tokens, 1, count_if="taught").localCheckpoint()
+    answers = wordblocks.ask(blocks, lambda part, words, counts: katz._number_words(part, counts, 1))
+    found = answers.select("block", F.lit(1).alias("size"), F.lit(0).alias("part"), "numbers", "answers").toArrow()
+    words = katz.Words.of(40_004, 3, [0] * 6)
+    (_, packed), = katz._Block(blocks.toArrow().to_pylist()[0], found, words, [], 1).questions(2)
+    # The runs are: end a, a b, b a, b end.
+    assert sorted(wordblocks.unpack(packed[2]).tolist()) == [4, 4, 19_996, 20_000]
+
+
 def test_katz_contexts_sum_to_one():
     words = katz.Words.of(100, 30, [12, 6, 3, 2, 1, 1])
     assert 0 < words.unknown < 1

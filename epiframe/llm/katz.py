@@ -278,7 +278,7 @@ def _with_answers(blocks: DataFrame, answers: DataFrame):
     return blocks.select("block", "keys", "lengths", "sequence").groupBy("block").cogroup(answers.groupBy("block"))
 
 
-def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str = "text", order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Learn the model from the rows where ``taught`` holds and score every text by it.
 
     Returns ``key``, ``taught``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``

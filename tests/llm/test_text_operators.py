@@ -139,6 +139,33 @@ def test_language_model_asks_for_each_run_once_per_block(spark):
     assert sorted(wordblocks.unpack(packed[2]).tolist()) == [4, 4, 19_996, 20_000]
 
 
+def test_language_model_backs_off_from_triples_to_pairs_to_words(spark):
+    texts = [f"{prose(i % 7, 12)} {prose(i, 6)} {prose(i % 3, 9)}" for i in range(40)] + [""]
+    split = [[b"", b"", *t.encode().split(), b""] for t in texts]
+    counts = {
+        n: collections.Counter(tuple(t[i - n + 1 : i + 1]) for t in split[::2] for i in range(2, len(t))) for n in (1, 2, 3)
+    }
+    seen = {n: [sum(c == r for c in counts[n].values()) for r in range(1, 7)] for n in counts}
+    words = katz.Words.of(sum(counts[1].values()), len(counts[1]), seen[1])
+    factors = {n: katz.discounts(seen[n]) for n in counts}
+
+    def probability(run):
+        n, count = len(run), counts[len(run)][run]
+        if n == 1:
+            return float(words.probability(np.array([count]))[0])
+        after = {r: c for r, c in counts[n].items() if r[:-1] == run[:-1]}
+        total, kept = sum(after.values()), sum(c * factors[n][min(c, 6)] for c in after.values())
+        scale = total if kept < total - 1e-9 else total + 1
+        if count:
+            return count * factors[n][min(count, 6)] / scale
+        return (1 - kept / scale) * probability(run[1:]) / (1 - sum(probability(r[1:]) for r in after))
+
+    docs = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate(texts)], "doc_id int, text string, old boolean")
+    got = {r["doc_id"]: r["score"] for r in katz.score_texts(docs, F.col("old")).collect()}
+    for i, t in enumerate(split):
+        assert got[i] == pytest.approx(sum(math.log10(probability(tuple(t[j - 2 : j + 1]))) for j in range(2, len(t))), rel=1e-6)
+
+
 def test_katz_contexts_sum_to_one():
     words = katz.Words.of(100, 30, [12, 6, 3, 2, 1, 1])
     assert 0 < words.unknown < 1

@@ -4,7 +4,9 @@ Each document is the set of its word n-grams. In one run, a set samples about 1/
 its tokens (t: the similarity threshold) by a hash that all sets share, and every
 sampled token is a path to a bucket. Similar sets probably share a path. A bucket
 with many sets is split again on tokens sampled by a hash of its own path; small
-ones are compared by brute force. Runs repeat until the expected recall is reached.
+ones are compared by brute force. Near copies stay together in every split, so buckets
+that are still large are dealt to pairs of blocks. Runs repeat until the expected
+recall is reached.
 
 Buckets compare short sketches and only pass on a spanning forest of plausible
 links. Families of such links are then compared on their exact sets, tile by tile,
@@ -26,7 +28,9 @@ from epiframe.llm.components import components
 
 BINS = 128
 SMALL_BUCKET = 64
+BUCKET_ROWS = 2048
 TILE_ROWS = 512
+TILE_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
 _DOUBT = 0.2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +73,7 @@ def _sampled(flat: np.ndarray, limits: np.ndarray, seed) -> np.ndarray:
 
 
 def describe(docs: DataFrame, key: str, text: str, words: int, threshold: float, runs: int) -> DataFrame:
-    """``doc``, ``same`` (digest of its set), ``sketch`` and ``paths`` of every document that has words.
+    """``doc``, ``same`` (digest of its set), ``size``, ``sketch`` and ``paths`` of every document that has words.
 
     ``sketch`` holds the smallest hash in each of ``BINS`` bins. ``paths`` holds the first
     path of each sample and, below it, the paths of a second split.
@@ -113,15 +117,15 @@ def describe(docs: DataFrame, key: str, text: str, words: int, threshold: float,
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(keys, pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([s.tobytes() for s in sketch], pa.binary()),
+                    pa.array(sizes, pa.int64()), pa.array([s.tobytes() for s in sketch], pa.binary()),
                     pa.array(paths, pa.list_(pa.struct([("path", pa.int64()), ("below", pa.list_(pa.int64()))]))),
                 ],
-                names=["doc", "same", "sketch", "paths"],
+                names=["doc", "same", "size", "sketch", "paths"],
             )
 
     chosen = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     return chosen.mapInArrow(
-        run, "doc bigint, same binary, sketch binary, paths array<struct<path: bigint, below: array<bigint>>>"
+        run, "doc bigint, same binary, size bigint, sketch binary, paths array<struct<path: bigint, below: array<bigint>>>"
     )
 
 
@@ -131,12 +135,28 @@ def _shared_buckets(rows: DataFrame) -> DataFrame:
     return rows.join(counts, "path")
 
 
+def _in_pairs(rows: DataFrame) -> DataFrame:
+    """Deal rows to ``blocks`` blocks and copy each to all pairs ``i``-``j`` with its ``block``, so that any two rows meet."""
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return rows.withColumn("block", block).withColumn("other", other).select(
+        *rows.columns, "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    )
+
+
+def _bounded(buckets: DataFrame) -> DataFrame:
+    """``path``, ``doc`` and the pair of blocks ``i``-``j``, of about ``BUCKET_ROWS`` sets each, that a task compares."""
+    sized = buckets.select("path", "doc", F.ceil(F.col("members") / BUCKET_ROWS).cast("int").alias("blocks"))
+    # Pairs of two blocks compare the sets within each block too.
+    return _in_pairs(sized).where("blocks = 1 or i < j").select("path", "doc", "i", "j")
+
+
 def plausible_links(sets: DataFrame, threshold: float) -> DataFrame:
     """Links ``a``-``b`` that connect, within each bucket, all sets whose sketches look similar enough."""
     first = cut(_shared_buckets(sets.select("doc", F.explode("paths").alias("p")).select("doc", "p.path", "p.below")))
-    small = first.where(F.col("members") <= SMALL_BUCKET).select("path", "doc")
+    small = first.where(F.col("members") <= SMALL_BUCKET).select("path", "doc", "members")
     large = first.where(F.col("members") > SMALL_BUCKET).select("doc", F.explode("below").alias("path"))
-    buckets = small.unionByName(_shared_buckets(large).select("path", "doc"))
+    buckets = small.unionByName(_shared_buckets(large).select("path", "doc", "members"))
     least = threshold - _DOUBT
 
     def connect(table: pa.Table) -> pa.Table:
@@ -159,8 +179,15 @@ def plausible_links(sets: DataFrame, threshold: float) -> DataFrame:
         none = [np.zeros(0, np.int64)]
         return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
 
-    with_sketch = buckets.join(sets.select("doc", "sketch"), "doc")
-    return with_sketch.groupBy("path").applyInArrow(connect, "a bigint, b bigint").distinct()
+    with_sketch = _bounded(buckets).join(sets.select("doc", "sketch"), "doc")
+    return with_sketch.groupBy("path", "i", "j").applyInArrow(connect, "a bigint, b bigint").distinct()
+
+
+def _blocks_of(families: DataFrame) -> DataFrame:
+    """``family`` and into how many ``blocks`` it goes, so that one has about ``TILE_ROWS`` sets and ``TILE_BYTES`` at most."""
+    rows = F.count(F.lit(1))
+    by_bytes = F.least(rows, F.ceil(F.sum("size") * 8 / TILE_BYTES))
+    return families.groupBy("family").agg(F.greatest(F.ceil(rows / TILE_ROWS), by_bytes).cast("int").alias("blocks"))
 
 
 def exact_links(
@@ -168,36 +195,32 @@ def exact_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Compare all sets within each family on their exact n-grams.
 
-    ``families`` has ``doc``, ``same``, ``family`` and ``copies``. A family larger than
-    ``TILE_ROWS`` is dealt to pairs of blocks, so a task holds two blocks at most. Returns
+    ``families`` has ``doc``, ``same``, ``size``, ``family`` and ``copies``. A family of many
+    or long sets is dealt to pairs of blocks, so a task holds two blocks at most. Returns
     the links per document (``doc``, ``n``: linked documents, copies counted) and links
     ``a``-``b`` that connect what is linked.
     """
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("blocks"))
-    wanted = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    wanted = families.join(_blocks_of(families), "family").drop("size")
 
     def sets(batches):
-        for b in batches:
-            rows = {"doc": [], "family": [], "copies": [], "block": [], "blocks": [], "tokens": []}
+        for b in in_chunks(batches, "text", CHUNK_BYTES):
+            rows = {"doc": [], "family": [], "copies": [], "blocks": [], "tokens": []}
             for r in b.to_pylist():
                 s = shingle_set(r["text"] or "", words)
                 if xxhash.xxh3_128_digest(s.tobytes()) == r["same"]:
-                    for c in ("doc", "family", "copies", "block", "blocks"):
+                    for c in ("doc", "family", "copies", "blocks"):
                         rows[c].append(r[c])
                     rows["tokens"].append(s.tobytes())
-            kinds = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.binary()]
+            kinds = [pa.int64()] * 3 + [pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_pydict(rows, pa.schema(list(zip(rows, kinds))))
 
     chosen = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     members = (
         chosen.join(wanted, "doc")
-        .mapInArrow(sets, "doc bigint, family bigint, copies bigint, block int, blocks int, tokens binary")
+        .mapInArrow(sets, "doc bigint, family bigint, copies bigint, blocks int, tokens binary")
         .dropDuplicates(["doc"])
     )
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "family", "doc", "copies", "tokens", "block",
-        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-    )
+    tiles = _in_pairs(members).drop("blocks")
 
     def compare(table: pa.Table) -> pa.Table:
         block = table.column("block").to_numpy()
@@ -250,7 +273,7 @@ def similar_documents(
     firsts = sets.join(same.select(F.col("first").alias("doc"), "copies"), "doc")
     family = components(plausible_links(firsts.select("doc", "sketch", "paths"), threshold))
     families = firsts.join(family, F.col("doc") == F.col("node")).select(
-        "doc", "same", F.col("component").alias("family"), "copies"
+        "doc", "same", "size", F.col("component").alias("family"), "copies"
     )
     counts, links = exact_links(docs, key, text, families, words, threshold)
     classes = components(links)

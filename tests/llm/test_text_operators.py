@@ -39,7 +39,21 @@ def test_shared_lines_go_from_all_but_the_last_document(odd_docs):
     assert any(r[3] for r in rows)
 
 
-def test_similar_documents_equal_brute_force(spark):
+def test_large_buckets_and_long_families_are_dealt_to_pairs_of_blocks(spark):
+    n = 3 * similar.BUCKET_ROWS
+    bucket = spark.range(n).select(F.lit(1).alias("path"), F.col("id").alias("doc"), F.lit(n).alias("members"))
+    tiles = similar._bounded(bucket).groupBy("i", "j").agg(F.collect_set("doc").alias("docs")).collect()
+    assert {(r["i"], r["j"]) for r in tiles} == {(0, 1), (0, 2), (1, 2)}
+    assert all(len(r["docs"]) < 2.2 * similar.BUCKET_ROWS for r in tiles)
+    assert len(set().union(*(r["docs"] for r in tiles))) == n
+    long = spark.range(6).select(F.lit(1).alias("family"), F.lit(similar.TILE_BYTES // 16).alias("size"))
+    assert similar._blocks_of(long).first()["blocks"] == 3
+
+
+@pytest.mark.parametrize("most", [None, 8])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, most):
+    if most:
+        monkeypatch.setattr(similar, "BUCKET_ROWS", most)
     texts = [prose(i, 120).split() for i in range(30)]
     rows = [" ".join(t) for t in texts]
     for i in range(25):  # near copies of one text, and a chain that drifts away from another

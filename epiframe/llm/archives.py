@@ -236,6 +236,20 @@ _READ = pa.schema(
 )
 
 
+def measure_payloads(records: DataFrame) -> DataFrame:
+    """Set ``payload_bytes`` and ``payload_digest`` from the payloads that ``records`` hold.
+
+    Revisits hold none, so theirs are what the headers say.
+    """
+    told = http_header(F.col("http_head"), "Content-Length").cast("bigint")
+    return records.withColumns(
+        {
+            "payload_bytes": F.coalesce(F.length("payload").cast("bigint"), told),
+            "payload_digest": F.coalesce(F.sha1("payload"), "payload_digest"),
+        }
+    )
+
+
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the WARC files below ``path``; ``payload_digest`` is lower-case hex, payloads of revisits are null."""
 

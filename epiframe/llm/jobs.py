@@ -43,10 +43,8 @@ def archive_pages(spark: SparkSession, folder: str, arc_version: int = 1) -> Dat
     page_id = archives.http_header(F.col("http_head"), "X-Page-Id").cast("bigint")
     archives.write_warc(archives.mark_revisits(archives.convert_arc(spark, legacy), rank=page_id), modern)
     found = cut(
-        archives.read_warc(spark, modern).select(
-            page_id.alias("page_id"),
-            archives.http_header(F.col("http_head"), "Content-Length").cast("bigint").alias("payload_bytes"),
-            "payload_digest", F.col("warc_type").alias("record_type"), "record_id", "refers_to",
+        archives.measure_payloads(archives.read_warc(spark, modern)).select(
+            page_id.alias("page_id"), "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"), "record_id", "refers_to",
         )
     )
     kept = found.where("record_type = 'response'").select(

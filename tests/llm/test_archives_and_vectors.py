@@ -26,6 +26,14 @@ def test_converted_archives_give_back_every_payload(spark, scratch, version):
     assert bytes(got[7]["payload"]) == bodies[7] and got[0]["warc_date"] == "1999-02-03T04:05:06Z"
 
 
+def test_payloads_are_measured_and_revisits_told_by_their_headers(spark):
+    # The first payload is damaged on purpose: its headers speak of ten bytes and another digest.
+    head = b"HTTP/1.1 200 OK\r\nContent-Length: 10\r\n\r\n"
+    frame = spark.createDataFrame([(head, b"cut", "ab"), (head, None, "ab")], "http_head binary, payload binary, payload_digest string")
+    got = [(r["payload_bytes"], r["payload_digest"]) for r in archives.measure_payloads(frame).collect()]
+    assert got == [(3, hashlib.sha1(b"cut").hexdigest()), (10, "ab")]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64))
     levels = perfect_hash.build(keys)

@@ -3,11 +3,14 @@
 By the q-gram lemma, a passage of m characters and its copy with at most k edits
 share at least m + 1 - q(k + 1) character q-grams, and these lie on diagonals at
 most k apart. Shared q-grams are therefore counted in overlapping diagonal bands;
-bands that reach the bound are verified by a banded alignment.
+bands that reach the bound are verified by a banded alignment. Passages shorter than
+one q-gram are searched for as they are, between word boundaries.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,8 +87,8 @@ class Passages:
 
     @classmethod
     def of(cls, items: list[tuple], q: int, edit_rate: float) -> Passages | None:
-        """Index ``(id, text)`` items; those shorter than ``q`` characters cannot be searched for."""
-        items = [(i, t) for i, t in ((i, normalised(t or "")) for i, t in items) if len(t) >= q]
+        """Index ``(id, text)`` items of at least ``q`` characters."""
+        items = [(i, t) for i, t in items if len(t) >= q]
         if not items:
             return None
         sizes = np.array([len(t) for _, t in items])
@@ -132,6 +135,39 @@ class Passages:
         ]
 
 
+@dataclass
+class ShortPassages:
+    """Passages shorter than a q-gram: the items of each text, and the hashes of the texts of each length."""
+
+    ids: dict[str, list]
+    hashes: dict[int, np.ndarray]
+
+    @classmethod
+    def of(cls, items: list[tuple], q: int) -> ShortPassages:
+        ids: dict[str, list] = {}
+        hashes: dict[int, list] = {}
+        for i, t in items:
+            if 0 < len(t) < q:
+                ids.setdefault(t, []).append(i)
+                hashes.setdefault(len(t), []).append(_grams(_points(t), len(t)))
+        return cls(ids, {n: np.unique(np.concatenate(h)) for n, h in hashes.items()})
+
+    def places(self, joined: str, points: np.ndarray) -> Iterator[tuple[int, str]]:
+        """Position and text of each passage that neither starts nor ends within a word."""
+        if not self.ids:
+            return
+        chars, which = np.unique(points, return_inverse=True)
+        in_word = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in chars.tolist()], bool)[which]
+        edge = np.r_[True, ~(in_word[1:] & in_word[:-1]), True]
+        for n, hashes in self.hashes.items():
+            if n <= len(points):
+                grams = _grams(points, n)
+                at = np.flatnonzero(edge[: len(grams)] & edge[n:])
+                for i in at[np.isin(grams[at], hashes)].tolist():
+                    if joined[i : i + n] in self.ids:
+                        yield i, joined[i : i + n]
+
+
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
     item_text: str = "text", q: int = 12, edit_rate: float = 0.07,
@@ -140,8 +176,9 @@ def find_passages(
 
     An item counts as found where some part of the document equals it but for at most
     ``edit_rate`` of its length in character edits; case and white space don't matter.
-    Clean documents give no row. Null and empty texts, and items shorter than ``q``
-    characters, match nothing; repeated rows of a document give repeated rows. A
+    Items shorter than ``q`` characters must stand there unchanged and as whole words.
+    Clean documents give no row. Null and empty texts match nothing; repeated rows of a
+    document give repeated rows. A
     benchmark of more than ``SLICE_CHARS`` characters is searched for slice by slice,
     so what travels with the tasks stays bounded.
     """
@@ -154,22 +191,23 @@ def find_passages(
     found = None
     for n in range(slices):
         part = wanted.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == n).distinct()
-        passages = Passages.of([(r["item"], r["text"]) for r in part.collect()], q, edit_rate)
+        items = [(r["item"], normalised(r["text"].replace(_GAP, " "))) for r in part.collect()]
         rows = chosen.mapInArrow(
-            _searcher(passages, to_arrow_type(item_type)), f"key {key_type}, item {item_type.simpleString()}, edits int"
+            _searcher(Passages.of(items, q, edit_rate), ShortPassages.of(items, q), to_arrow_type(item_type)),
+            f"key {key_type}, item {item_type.simpleString()}, edits int",
         )
         found = rows if found is None else found.unionByName(rows)
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "edits")
 
 
-def _searcher(passages: Passages | None, item_type: pa.DataType):
-    def search(values: list[str]) -> list[tuple[int, int, int]]:
-        """Row number, passage number and edits of each passage found in the texts."""
+def _searcher(passages: Passages | None, short: ShortPassages, item_type: pa.DataType):
+    def search(values: list[str]) -> list[tuple]:
+        """Row number, item and edits of each passage found in the texts."""
         joined = _GAP.join(values)
         points = _points(joined)
         starts = np.cumsum([0, *(len(v) + 1 for v in values)])
         best: dict[tuple[int, int], int] = {}
-        for owner, first in passages.regions(points):
+        for owner, first in passages.regions(points) if passages else ():
             passage, budget = passages.texts[owner], int(passages.budgets[owner])
             begin, end = max(0, first - budget), first + 3 * (budget + 1) + len(passage)
             rows = np.searchsorted(starts, [begin, min(end, len(points) - 1)], "right") - 1
@@ -183,15 +221,18 @@ def _searcher(passages: Passages | None, item_type: pa.DataType):
                     n = edits(_points(passage), points[low:high], budget)
                 if n <= budget:
                     best[row, owner] = min(n, best.get((row, owner), n))
-        return [(row, owner, n) for (row, owner), n in best.items()]
+        whole = {(int(np.searchsorted(starts, i, "right")) - 1, t) for i, t in short.places(joined, points)}
+        return [(row, passages.ids[owner], n) for (row, owner), n in best.items()] + [
+            (row, item, 0) for row, t in whole for item in short.ids[t]
+        ]
 
     def run(batches):
-        for b in in_chunks(batches, "text", CHUNK_BYTES) if passages else ():
+        for b in in_chunks(batches, "text", CHUNK_BYTES) if passages or short.ids else ():
             found = search([normalised((t or "").replace(_GAP, " ")) for t in b.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [
                     b.column("key").take(pa.array([r for r, _, _ in found], pa.int64())),
-                    pa.array([passages.ids[o] for _, o, _ in found], item_type),
+                    pa.array([i for _, i, _ in found], item_type),
                     pa.array([n for _, _, n in found], pa.int32()),
                 ],
                 names=["key", "item", "edits"],

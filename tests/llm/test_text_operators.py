@@ -96,6 +96,15 @@ def test_passages_are_found_with_few_edits_only(spark):
     assert sorted((r[0], r[1]) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    docs = [(1, "So it is: Pi  IS\n3.14, they say"), (2, "api is 3.14"), (3, "pi is 3.145"), (4, "pi is"), (5, "3.14"), (6, "pi is 3.14")]
+    items = [(7, "pi is 3.14"), (8, ""), (9, "say"), (10, "pi is 3.14 ")]
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 0), (1, 9, 0), (1, 10, 0), (6, 7, 0), (6, 10, 0)]
+
+
 def test_alignment_counts_edits():
     points = decontamination._points
     for part, whole, n in [("abcd", "xxabcdxx", 0), ("abcd", "xxabdxx", 1), ("abcd", "xxazcydxx", 2), ("abcd", "zzz", 3)]:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import archives, decontamination, katz, language, lines, neighbours, quality, sharding, similar, wordbpe
+from epiframe.llm import (
+    archives, crosstok, decontamination, katz, language, lines, neighbours, quality, sharding, similar, urlrules,
+    wordbpe,
+)
 from epiframe.llm.common import cut, id_bucket, read_table
 from epiframe.session import new_output_dir
 
@@ -136,3 +139,24 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
     found = language.identify(rows, docs, markup="is_html")
     return found.select("doc_id", "page_id", "lang", "probability")
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's address under a short list of allow and block rules."""
+    rules = spark.sql(
+        """
+        VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+               ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, verdict)
+        """
+    )
+    return urlrules.judge(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, with a digest of the groups of tokens."""
+
+    def digest(groups):
+        return F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+
+    aligned = crosstok.align_documents(read_table(spark, folder, "documents"), groups_as=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

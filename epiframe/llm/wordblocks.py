@@ -46,7 +46,7 @@ def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers words in the order of their first use."""
 
     def __missing__(self, word):
@@ -68,7 +68,7 @@ def split_blocks(
 
     def run(batches):
         for n, b in enumerate(in_chunks(batches, "text", block_bytes)):
-            numbers, lengths, found = _Numbers(), [], []
+            numbers, lengths, found = Numbers(), [], []
             for value in b.column("text").to_pylist():
                 words = split(value or "")
                 lengths.append(len(words))
@@ -124,7 +124,7 @@ def ask(
 
     def run(table: pa.Table) -> pa.Table:
         lists = [zlib.decompress(w).split(b"\n") for w in table.column("words").to_pylist()]
-        numbers = _Numbers()
+        numbers = Numbers()
         at = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in lists]
         counts = np.zeros(len(numbers), np.int64)
         for own, packed in zip(at, table.column("counts").to_pylist()):

@@ -28,9 +28,9 @@ from epiframe.llm.common import in_chunks
 from epiframe.llm.wordblocks import Numbers, spans
 from epiframe.session import new_output_dir
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: So many words are remembered between batches.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 #: Copies of a text are joined to its measures in so many shares.
 SHARES = 64
 _MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -116,8 +116,8 @@ class Aligner:
         """Tokenise and align the words that are new."""
         new = list(self.words)[len(self.groups) :]
         numbers, links = [self.numbers], [self.links]
-        for i in range(0, len(new), 10_000):
-            counts, groups, linked = self._align(new[i : i + 10_000])
+        for i in range(0, len(new), 5_000):
+            counts, groups, linked = self._align(new[i : i + 5_000])
             numbers.append(counts)
             self.groups += groups
             links.append(linked)

@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators import geo, hashtags, panel, peaks, regions, snapshots, volume
+from epiframe.operators import (
+    geo, hashtags, history, panel, peaks, records, regions, relations, series, snapshots, trends, volume,
+)
 from epiframe.plans import reports
 from epiframe.session import new_output_dir
 from epiframe.sources import feed, typed, writers
@@ -30,14 +32,14 @@ def country_stats(spark: SparkSession, folder: str) -> DataFrame:
     return feed.flatten_country_stats(read_table(spark, folder, "country_feed"))
 
 
-def daily_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every daily element of the feed as a flat row."""
-    return feed.flatten_daily_stats(read_table(spark, folder, "country_feed"))
+def daily_stats(spark: SparkSession, folder: str, metrics: list[str] | None = None) -> DataFrame:
+    """Every daily element of the feed as a flat row, with all its fields or the named ones."""
+    return feed.flatten_daily_stats(read_table(spark, folder, "country_feed"), metrics)
 
 
 def cases(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned daily case rows."""
-    return panel.clean_cases(daily_stats(spark, folder))
+    return panel.clean_cases(daily_stats(spark, folder, panel.CASE_METRICS))
 
 
 def cases_regions(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,7 @@ def covered_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def rates(spark: SparkSession, folder: str) -> DataFrame:
     """Infection rate per country."""
-    return geo.infection_rate(daily_stats(spark, folder), country_stats(spark, folder))
+    return geo.infection_rate(daily_stats(spark, folder, ["total_cases"]), country_stats(spark, folder))
 
 
 def edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,7 +493,7 @@ def region_profile(spark: SparkSession, folder: str) -> DataFrame:
     current = snapshots.union_region_feeds(read_table(spark, folder, "snapshots"))
     return panel.region_profile(
         country_stats(spark, folder),
-        daily_stats(spark, folder),
+        daily_stats(spark, folder, ["total_cases", "total_deaths"]),
         read_table(spark, folder, "economics"),
         current,
         read_table(spark, folder, "region_dict"),
@@ -500,7 +502,7 @@ def region_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Country records converted field by field to their declared types."""
-    return typed.country_records(country_stats(spark, folder), daily_stats(spark, folder))
+    return typed.country_records(country_stats(spark, folder), daily_stats(spark, folder, ["total_cases", "total_deaths"]))
 
 
 def typed_case_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,6 +515,79 @@ def typed_tweets(spark: SparkSession, folder: str) -> DataFrame:
     return typed.tweet_records(read_table(spark, folder, "tweets"))
 
 
+# ---------------------------------------------------------------- questions across tables
+
+
+def region_totals_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily closing totals and growth per region from the live snapshots."""
+    return history.region_totals_history(read_table(spark, folder, "snapshots"))
+
+
+def reconcile_live_with_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases and deaths of the live snapshots beside those of the daily feed, per country."""
+    return history.reconcile_live_with_feed(
+        read_table(spark, folder, "snapshots"), read_table(spark, folder, "country_codes"),
+        daily_stats(spark, folder, ["total_cases", "total_deaths"]), country_stats(spark, folder),
+        read_table(spark, folder, "region_dict"),
+    )
+
+
+def discussion_after_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of daily young cases with the tweets of the following two weeks."""
+    return relations.discussion_after_cases(read_table(spark, folder, "case_records"), read_table(spark, folder, "tweet_log"))
+
+
+def gdp_infection_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of GDP and infections per head across countries and regions, with its significance."""
+    return relations.gdp_infection_relationship(
+        country_stats(spark, folder), daily_stats(spark, folder, ["total_cases"]),
+        read_table(spark, folder, "economics"), read_table(spark, folder, "region_dict"),
+    )
+
+
+def best_handled_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Infections per million and GDP change of each region, and how many regions did better in both."""
+    return relations.best_handled_regions(
+        country_stats(spark, folder), daily_stats(spark, folder, ["total_cases"]),
+        read_table(spark, folder, "economics"), read_table(spark, folder, "region_dict"),
+    )
+
+
+def case_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of severe cases by age group, sex and ethnicity, with all subtotals."""
+    return records.case_severity(read_table(spark, folder, "case_records"))
+
+
+def nowcast_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases that began on each day, corrected for those not reported yet."""
+    return records.nowcast_cases(read_table(spark, folder, "case_records"))
+
+
+def forecast_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected new cases of each location for the two weeks after its last report."""
+    return series.forecast_new_cases(daily_stats(spark, folder, ["new_cases"]))
+
+
+def repair_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    """An unbroken daily series of cases and deaths per location."""
+    return series.repair_daily_series(daily_stats(spark, folder, ["total_cases", "total_deaths"]))
+
+
+def emerging_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The hashtags whose share of use rose most clearly, per region and week."""
+    return trends.emerging_hashtags(read_table(spark, folder, "tweets"), read_table(spark, folder, "region_dict"))
+
+
+def hashtag_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often every two hashtags meet than by chance."""
+    return trends.hashtag_pairs(read_table(spark, folder, "tweets"))
+
+
+def locate_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """Country and region of every tweet, from its place or its author's other tweets."""
+    return trends.locate_tweets(read_table(spark, folder, "tweets"), read_table(spark, folder, "region_dict"))
+
+
 # ---------------------------------------------------------------- sinks
 
 

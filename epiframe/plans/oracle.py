@@ -7,7 +7,9 @@ no entry; they are checked against exact counts and a plain Python decoding.
 
 from __future__ import annotations
 
-from epiframe.operators import geo_sql, hashtags_sql, panel_sql, peaks_sql, snapshots_sql, volume_sql
+from epiframe.operators import (
+    geo_sql, hashtags_sql, history, panel_sql, peaks_sql, records, relations, series, snapshots_sql, trends, volume_sql,
+)
 from epiframe.plans import reports_sql
 
 ORACLE_SQL = {
@@ -100,4 +102,14 @@ ORACLE_SQL = {
     "live_hashtag_counts": hashtags_sql.LIVE_HASHTAG_COUNTS_SQL,
     "top_hashtags_per_region": hashtags_sql.TOP_HASHTAGS_PER_REGION_SQL,
     "hashtag_report": hashtags_sql.HASHTAG_REPORT_SQL,
+    "region_totals_history": history.REGION_TOTALS_HISTORY_SQL,
+    "reconcile_live_with_feed": history.RECONCILE_LIVE_WITH_FEED_SQL,
+    "discussion_after_cases": relations.DISCUSSION_AFTER_CASES_SQL,
+    "best_handled_regions": relations.BEST_HANDLED_REGIONS_SQL,
+    "case_severity": records.CASE_SEVERITY_SQL,
+    "nowcast_cases": records.NOWCAST_CASES_SQL,
+    "repair_daily_series": series.REPAIR_DAILY_SERIES_SQL,
+    "emerging_hashtags": trends.EMERGING_HASHTAGS_SQL,
+    "hashtag_pairs": trends.HASHTAG_PAIRS_SQL,
+    "locate_tweets": trends.LOCATE_TWEETS_SQL,
 }

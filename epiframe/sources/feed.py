@@ -28,13 +28,18 @@ def flatten_country_stats(feed: DataFrame) -> DataFrame:
     )
 
 
-def flatten_daily_stats(feed: DataFrame) -> DataFrame:
+def flatten_daily_stats(feed: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """One row per element of each location's daily list, exactly as reported.
 
     Elements are not de-duplicated and an element without a date is kept, so
     the row count equals the number of elements. Every metric keeps its own
-    column, including both per-million death columns.
+    column, including both per-million death columns. With ``metrics`` only these
+    are returned beside country and date, and the scan reads no other daily fields.
     """
+    if metrics is not None:
+        fields = ["date", *metrics]
+        arrays = F.arrays_zip(*[F.col(f"data.{f}") for f in fields])
+        return feed.select(F.col("location").alias("country"), F.inline(arrays).alias(*fields))
     element = F.col("d")
     return feed.select(F.col("location").alias("country"), F.explode("data").alias("d")).select(
         "country",

@@ -45,18 +45,39 @@ def topic_tags(tags: DataFrame, terms: DataFrame) -> DataFrame:
     return pieces.join(lowered, "piece", "left_semi").select("hashtag").distinct()
 
 
-def filter_topic_tweets(tweets: DataFrame, terms: DataFrame) -> DataFrame:
-    """Tweets with two or more hashtags of which at least one contains a topic term."""
-    tagged = tweets.select("id", lower_hashtags("entities").alias("tags")).where(F.size("tags") >= 2)
-    lists = tagged.select("tags").distinct().select("tags", F.explode("tags").alias("hashtag"))
-    on_topic = lists.join(topic_tags(lists, terms), "hashtag", "left_semi").select("tags").distinct()
-    return tagged.join(on_topic, "tags", "left_semi").select("id", "tags")
+def used_tags(tweets: DataFrame) -> DataFrame:
+    """Every hashtag of tweets that have two or more, one row per occurrence."""
+    return tweets.select(lower_hashtags("entities").alias("tags")).where(F.size("tags") >= 2).select(
+        F.explode("tags").alias("hashtag")
+    )
+
+
+def filter_topic_tweets(tweets: DataFrame, terms: DataFrame, topic: DataFrame | None = None) -> DataFrame:
+    """Tweets with two or more hashtags of which at least one contains a topic term.
+
+    ``topic`` can give the tweets' topic tags where they are already known; else they are
+    found by ``topic_tags``, which reads the tweets once more.
+    """
+    topic = topic_tags(used_tags(tweets), terms) if topic is None else topic
+    tagged = tweets.select(F.monotonically_increasing_id().alias("row"), "id", lower_hashtags("entities").alias("tags"))
+    hits = tagged.where(F.size("tags") >= 2).select("*", F.explode("tags").alias("hashtag")).join(topic, "hashtag", "left_semi")
+    return hits.dropDuplicates(["row"]).select("id", "tags")
 
 
-def exclude_topic_tags(kept: DataFrame, terms: DataFrame) -> DataFrame:
+def exclude_topic_tags(kept: DataFrame, terms: DataFrame, topic: DataFrame | None = None) -> DataFrame:
     """The individual tags of kept topic tweets that contain no topic term."""
     tags = kept.select("id", F.explode("tags").alias("hashtag")).where(F.col("hashtag").isNotNull())
-    return tags.join(topic_tags(tags, terms), "hashtag", "left_anti").select("id", "hashtag")
+    topic = topic_tags(tags, terms) if topic is None else topic
+    return tags.join(topic, "hashtag", "left_anti").select("id", "hashtag")
+
+
+def counts_beside_topic(kept: DataFrame, topic: DataFrame) -> DataFrame:
+    """Occurrences of each non-topic hashtag in kept topic tweets, unordered.
+
+    Tags are counted before topic tags are taken out, so a very common one is a single row by then.
+    """
+    tags = kept.select(F.explode("tags").alias("hashtag")).where(F.col("hashtag").isNotNull())
+    return cooccurring_counts(tags).join(topic, "hashtag", "left_anti")
 
 
 def cooccurring_counts(excluded: DataFrame) -> DataFrame:
@@ -66,7 +87,11 @@ def cooccurring_counts(excluded: DataFrame) -> DataFrame:
 
 def cooccurring_hashtags(excluded: DataFrame) -> DataFrame:
     """Occurrences of each non-topic hashtag in topic tweets, largest first."""
-    return cooccurring_counts(excluded).orderBy(F.col("n").desc(), F.col("hashtag").asc())
+    return largest_first(cooccurring_counts(excluded))
+
+
+def largest_first(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(F.col("n").desc(), F.col("hashtag").asc())
 
 
 def regional_tags(tweets: DataFrame, region_dict: DataFrame, default: str = NOT_FOUND) -> DataFrame:

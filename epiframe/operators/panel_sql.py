@@ -193,7 +193,7 @@ SELECT *, CASE WHEN population <> 0 THEN gdp * 1e9 / population END AS real_gdp_
 
 _TYPED_DOUBLES = [a for a in STATIC_ATTRIBUTES if a != "population"]
 
-READ_TYPED_SQL = f"""WITH totals AS (
+COUNTRY_RECORDS_SQL = f"""WITH totals AS (
   SELECT location AS country, max(d.total_cases) AS total_cases, max(d.total_deaths) AS deaths
   FROM country_feed, UNNEST(data) AS u(d) GROUP BY location)
 SELECT f.location AS name, f.continent, TRY_CAST(trunc(f.population) AS BIGINT) AS population,

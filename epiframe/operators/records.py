@@ -75,8 +75,8 @@ def nowcast_cases(case_records: DataFrame, min_complete: float = 0.1) -> DataFra
     """
     delay = F.datediff("cdc_report_dt", "onset_dt")
     counts = case_records.where("onset_dt <= cdc_report_dt").groupBy("onset_dt", delay.alias("delay")).agg(F.count("*").alias("n"))
-    last = counts.agg(F.max(F.date_add("onset_dt", F.col("delay"))).alias("latest"), F.max("delay").alias("longest"))
-    aged = counts.join(last, F.lit(True)).withColumn("age", F.datediff("latest", "onset_dt"))
+    last = counts.agg(F.struct(F.max(F.date_add("onset_dt", F.col("delay"))).alias("latest"), F.max("delay").alias("longest"))).scalar()
+    aged = counts.withColumn("age", F.datediff(last["latest"], F.col("onset_dt")))
 
     def steps(begin: Column, side: str) -> DataFrame:
         # A count takes part in the factors from ``begin`` up to its day's age.
@@ -86,7 +86,8 @@ def nowcast_cases(case_records: DataFrame, min_complete: float = 0.1) -> DataFra
 
     reached = steps(F.greatest(F.col("delay"), F.lit(1)), "reached")
     before = steps(F.col("delay") + 1, "before")
-    delays = last.where("longest > 0").select(F.explode(F.sequence(F.lit(1), F.col("longest"))).alias("j"))
+    delays = case_records.sparkSession.range(1).select(last["longest"].alias("longest")).where("longest > 0")
+    delays = delays.select(F.explode(F.sequence(F.lit(1), F.col("longest"))).alias("j"))
     upward, downward = Window.orderBy("j"), Window.orderBy(F.col("j").desc())
     sums = delays.join(reached, "j", "left").join(before, "j", "left").select(
         "j", *[F.sum(F.coalesce(c, F.lit(0))).over(upward).alias(c) for c in ("reached", "before")]

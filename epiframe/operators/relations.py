@@ -74,11 +74,12 @@ def discussion_after_cases(case_records: DataFrame, tweet_log: DataFrame, max_la
         F.count_if(F.col("age_group").isin(YOUNG)).alias("cases")
     )
     tweets = tweet_log.where("date is not null").groupBy(F.col("date").alias("day")).agg(F.count("*").alias("tweets"))
-    spans = cases.agg(F.min("day").alias("a"), F.max("day").alias("b")).join(
-        tweets.agg(F.min("day").alias("c"), F.max("day").alias("d")), F.lit(True)
-    )
-    spans = spans.select(F.greatest("a", "c").alias("first"), F.least("b", "d").alias("last")).where("first <= last")
-    calendar = spans.select(F.explode(F.sequence("first", "last")).alias("day"))
+    ends = [c.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar() for c in (cases, tweets)]
+    # Plain comparisons, unlike greatest() and least(), stay null where a table has no dates.
+    first = F.when(ends[0]["first"] > ends[1]["first"], ends[0]["first"]).when(ends[0]["first"] <= ends[1]["first"], ends[1]["first"])
+    last = F.when(ends[0]["last"] < ends[1]["last"], ends[0]["last"]).when(ends[0]["last"] >= ends[1]["last"], ends[1]["last"])
+    span = case_records.sparkSession.range(1).select(first.alias("first"), last.alias("last"))
+    calendar = span.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("day"))
     counted = calendar.join(cases, "day", "left").join(tweets, "day", "left").fillna(0, ["cases", "tweets"])
     by_day = Window.orderBy("day")
     daily = counted.select(
@@ -142,7 +143,7 @@ def best_handled_regions(
     )
     judged = region_dict.select(F.col("name").alias("region")).distinct().join(infected, "region", "left").join(growth, "region", "left")
     # One entry per region.
-    others = judged.agg(F.collect_list(F.struct("infections_per_million", "gdp_change")).alias("others"))
+    judged = judged.withColumn("others", F.collect_list(F.struct("infections_per_million", "gdp_change")).over(Window.partitionBy()))
     better = F.size(
         F.filter(
             "others",
@@ -150,6 +151,6 @@ def best_handled_regions(
         )
     ).cast("bigint")
     known = F.col("infections_per_million").isNotNull() & F.col("gdp_change").isNotNull()
-    return judged.join(others, F.lit(True)).select(
+    return judged.select(
         "region", "infections_per_million", "gdp_change", F.when(known, better).alias("better_regions")
     )

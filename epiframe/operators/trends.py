@@ -106,8 +106,9 @@ def hashtag_pairs(tweets: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(per_tag.select(F.col("tag").alias(f"hashtag_{side}"), F.col("n").alias(f"tweets_{side}")), f"hashtag_{side}")
     chance = F.col("tweets_a").cast("double") * F.col("tweets_b")
-    return pairs.join(tagged.agg(F.count("*").alias("n")), F.lit(True)).select(
-        "hashtag_a", "hashtag_b", "together", "tweets_a", "tweets_b", (F.col("together") * F.col("n") / chance).alias("lift")
+    tweets_with_tags = tagged.agg(F.count("*")).scalar()
+    return pairs.select(
+        "hashtag_a", "hashtag_b", "together", "tweets_a", "tweets_b", (F.col("together") * tweets_with_tags / chance).alias("lift")
     )
 
 

@@ -441,26 +441,34 @@ def tweet_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.tweet_hashtags(read_table(spark, folder, "tweets"))
 
 
-def filter_topic_tweets(spark: SparkSession, folder: str) -> DataFrame:
+def topic_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The tweets' hashtags on the topic, found once and stored, as the jobs below need them twice."""
+    found = hashtags.topic_tags(hashtags.used_tags(read_table(spark, folder, "tweets")), read_table(spark, folder, "topic_terms"))
+    stored = new_output_dir(spark, "topic_tags")
+    found.write.parquet(stored)
+    return spark.read.schema("hashtag string").parquet(stored)
+
+
+def filter_topic_tweets(spark: SparkSession, folder: str, topic: DataFrame | None = None) -> DataFrame:
     """Tweets with two or more hashtags, one of them on the topic."""
-    return hashtags.filter_topic_tweets(read_table(spark, folder, "tweets"), read_table(spark, folder, "topic_terms"))
+    return hashtags.filter_topic_tweets(read_table(spark, folder, "tweets"), read_table(spark, folder, "topic_terms"), topic)
 
 
 def exclude_topic_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The non-topic hashtags of topic tweets, one row per occurrence."""
-    terms = read_table(spark, folder, "topic_terms")
-    kept = hashtags.filter_topic_tweets(read_table(spark, folder, "tweets"), terms)
-    return hashtags.exclude_topic_tags(kept, terms)
+    topic = topic_tags(spark, folder)
+    return hashtags.exclude_topic_tags(filter_topic_tweets(spark, folder, topic), read_table(spark, folder, "topic_terms"), topic)
 
 
 def cooccurring_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Non-topic hashtags of topic tweets counted, largest first."""
-    return hashtags.cooccurring_hashtags(exclude_topic_tags(spark, folder))
+    return hashtags.largest_first(cooccurring_counts(spark, folder))
 
 
 def cooccurring_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Non-topic hashtags of topic tweets counted, unordered."""
-    return hashtags.cooccurring_counts(exclude_topic_tags(spark, folder))
+    topic = topic_tags(spark, folder)
+    return hashtags.counts_beside_topic(filter_topic_tweets(spark, folder, topic), topic)
 
 
 def region_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,21 +508,11 @@ def region_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_typed(spark: SparkSession, folder: str) -> DataFrame:
+def country_records(spark: SparkSession, folder: str) -> DataFrame:
     """Country records converted field by field to their declared types."""
     return typed.country_records(country_stats(spark, folder), daily_stats(spark, folder, ["total_cases", "total_deaths"]))
 
 
-def typed_case_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Case records with their dates and categories converted to the declared types."""
-    return typed.case_records(read_table(spark, folder, "case_records"))
-
-
-def typed_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """Tweets as typed records: creation time as ISO-8601 text, id and text."""
-    return typed.tweet_records(read_table(spark, folder, "tweets"))
-
-
 # ---------------------------------------------------------------- questions across tables
 
 
@@ -764,6 +762,20 @@ def publish_lines(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.parquet(target).select("topic", "key", "value")
 
 
+def live_publish_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of raw tweet text published by a streaming query over all record files present, read back."""
+    output, checkpoint = _stream_dirs(spark, "live_lines", out_dir)
+    q = broker.live_publish_lines(
+        broker.broker_stream(spark, "parquet", folder=folder),
+        checkpoint,
+        sink_format="parquet",
+        sink_options={"path": output},
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    return spark.read.schema("topic string, key string, value string").parquet(output)
+
+
 def upsert_latest_snapshots(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """The snapshots merged into a current-state table, newest per country."""
     target = table_dir or new_output_dir(spark, "current_snapshots")

@@ -39,7 +39,7 @@ ORACLE_SQL = {
     "filter_region": panel_sql.FILTER_REGION_SQL,
     "write_by_country": panel_sql.WRITE_BY_COUNTRY_SQL,
     "region_profile": panel_sql.REGION_PROFILE_SQL,
-    "read_typed": panel_sql.READ_TYPED_SQL,
+    "country_records": panel_sql.COUNTRY_RECORDS_SQL,
     "region_ranking_report": reports_sql.REGION_RANKING_REPORT_SQL,
     "border_edges": geo_sql.BORDER_EDGES_SQL,
     "infection_rate": geo_sql.INFECTION_RATE_SQL,

@@ -129,3 +129,21 @@ def publish_lines(
     else:
         writer.save(path)
     return lines
+
+
+def live_publish_lines(
+    records: DataFrame,
+    checkpoint: str,
+    source_topic: str = "tweets-raw",
+    target_topic: str = "lines",
+    sink_format: str = "kafka",
+    sink_options: dict | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep publishing the non-empty lines of raw tweet text while records arrive.
+
+    The checkpoint remembers which records are done. With a file sink, whose log names the
+    files of every finished batch, no line is lost or doubled after a restart; a Kafka sink
+    can repeat those of the batch that was under way.
+    """
+    return _start(lines_of(records, source_topic, target_topic), sink_format, checkpoint, trigger, sink_options)

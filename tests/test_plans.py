@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -14,7 +15,7 @@ SIDE_EFFECTS = {
     "top_hashtags_per_region", "hashtag_report", "first_peak_report", "live_region_totals",
     "live_hashtag_counts", "live_rate_change", "upsert_latest_snapshots",
 }
-PLAIN = sorted((set(ORACLE_SQL) - SIDE_EFFECTS) | {"approx_top_hashtags", "region_profile", "read_typed"})
+PLAIN = sorted((set(ORACLE_SQL) - SIDE_EFFECTS) | {"approx_top_hashtags", "region_profile", "country_records"})
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]
 
 
@@ -37,6 +38,19 @@ def test_feed_scan_prunes_columns(spark, data_root):
     assert "ReadSchema" in plan and "stringency_index" not in plan
 
 
+@pytest.mark.parametrize("name", ["clean_cases", "forecast_new_cases"])
+def test_feed_scan_reads_only_the_needed_daily_fields(spark, data_root, name):
+    plan = formatted_plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    daily = re.search(r"data:array<struct<([^>]*)>>", plan).group(1)
+    assert len(daily.split(",")) == {"clean_cases": 5, "forecast_new_cases": 2}[name]
+
+
+def test_topic_matching_reads_the_tweets_once_more_at_most(spark, data_root):
+    """The topic tags are stored by then, so the plan itself has a single scan of the tweets."""
+    plan = formatted_plan(jobs.cooccurring_hashtags(spark, os.path.join(data_root, "sf0.001")), mode="simple")
+    assert plan.count("tweets.parquet") == 1
+
+
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_root):
     plan = formatted_plan(jobs.top_hashtags_ranked(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan

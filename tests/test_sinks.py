@@ -17,15 +17,19 @@ def multiset(df):
 def test_by_country_round_trip_keeps_nulls_and_types(spark, scratch):
     daily = spark.createDataFrame(
         [("Saint Kitts Isle", dt.date(2020, 1, 1), "tests", 1.5, None), ("Saint Kitts Isle", None, None, None, 2.0),
-         ("Saint Kitts Isle", None, None, None, 2.0), ("Züdan", dt.date(2020, 1, 2), "NULL-ish", 0.1, 3.0)],
+         ("Saint Kitts Isle", None, None, None, 2.0), ("Züdan", dt.date(2020, 1, 2), "NULL-ish", 0.1, 3.0),
+         ("N'Dara (50%) [*]", dt.date(2020, 1, 2), "x", 0.5, 1.0)],
         "country string, date date, tests_units string, total_cases double, new_cases double",
     )
     summary = {(r["country"], r["format"]): (r["folder"], r["rows"]) for r in writers.write_by_country(daily, scratch).collect()}
     assert summary[("Saint Kitts Isle", "tsv")] == ("Saint_Kitts_Isle", 3)
     assert summary[("Züdan", "json")] == ("Züdan", 1)
-    assert os.path.isdir(os.path.join(scratch, "tsv", "folder=Saint_Kitts_Isle"))
+    assert summary[("N'Dara (50%) [*]", "tsv")] == ("N'Dara_(50%)_[*]", 1)
     for fmt in ("tsv", "json"):
-        back = writers.read_by_country(spark, scratch, daily.schema, fmt).drop("folder")
+        folders = {f for f in os.listdir(os.path.join(scratch, fmt)) if os.path.isdir(os.path.join(scratch, fmt, f))}
+        assert folders == {"Saint_Kitts_Isle", "Züdan", "N'Dara_(50%)_[*]"}
+    for fmt in ("tsv", "json"):
+        back = writers.read_by_country(spark, scratch, daily.schema, fmt)
         assert multiset(back) == multiset(daily)
 
 

@@ -109,6 +109,20 @@ def test_relay_survives_restart_without_duplicates(spark, scratch):
     ]
 
 
+def test_published_lines_survive_restart_without_duplicates(spark, scratch):
+    source, sink, ckpt = (os.path.join(scratch, d) for d in ("in", "lines", "ckpt"))
+    # Made-up raw tweet text; the second delivery arrives after a stop, the last start finds nothing new.
+    deliveries = [[record("tweets-raw", 0, 1, b"k", b"a\n\n  \na"), record("alerts", 0, 2, None, b"x")],
+                  [record("tweets-raw", 0, 3, None, b"b\xff\n"), record("tweets-raw", 0, 4, None, None)], []]
+    for i, rows in enumerate(deliveries):
+        if rows:
+            drop_file(spark, rows, BROKER_RECORDS, source, f"broker_records_{i}.parquet")
+        broker.live_publish_lines(read_table_stream(spark, source, "broker_records"), ckpt, sink_format="parquet",
+                                  sink_options={"path": sink}, trigger={"availableNow": True}).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select("topic", "key", "value").collect())
+    assert got == [("lines", None, v) for v in ("  ", "a", "a", "b\ufffd")]
+
+
 def test_lines_of_raw_text(spark):
     # Made-up raw tweet text split across lines.
     df = spark.createDataFrame(

@@ -99,8 +99,8 @@ def round_trip_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and report the number of tokens and the digests of both."""
     vocabulary = wordbpe.read_vocabulary()
     encoded = wordbpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return wordbpe.decode(encoded, vocabulary).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(wordbpe.id_bytes("ids"), 256).alias("ids_sha256"),
+    return wordbpe.decode(encoded, vocabulary, packed="id_bytes").select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 

@@ -12,14 +12,17 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from epiframe.llm import wordblocks
 from epiframe.llm.common import cut, unused
 
+BLOCK_BYTES = 8 << 20
+DECODED_ROWS = 500
+
 # Python's split() also breaks at these separators, which are no white space to a tokenizer.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -43,7 +46,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     Null and empty texts have no ids. Repeated rows each get theirs.
     """
     parts = max(1, docs.count() // wordblocks.PART_DOCS)
-    blocks = cut(wordblocks.split_blocks(docs, key, text, _words, parts))
+    blocks = cut(wordblocks.split_blocks(docs, key, text, _words, parts, block_bytes=BLOCK_BYTES))
 
     def ids_of(part: int, words: list[bytes], counts: np.ndarray) -> tuple[list[bytes], list[int]]:
         from tokenizers import Tokenizer
@@ -103,34 +106,38 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     )
 
 
-def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", into: str = "decoded", packed: str | None = None) -> DataFrame:
     """Add the text of ``ids`` as column ``into``, special tokens included.
 
-    Each id is joined to its piece of the vocabulary, a table that is small by design and
-    so is sent to every task. The pieces stand with spaces between them, as in a
-    vocabulary without a decoder. Null ids give an empty text.
+    The ids are joined to the vocabulary's pieces, a table that is small by design and so
+    is sent to every task, where an id is its row. The pieces stand with spaces between
+    them, as in a vocabulary without a decoder. Null ids give an empty text. ``packed``
+    names one more column for the ids as little-endian unsigned 32-bit integers.
     """
     from tokenizers import Tokenizer
 
-    pieces = {i: piece for piece, i in Tokenizer.from_str(vocabulary).get_vocab(with_added_tokens=True).items()}
-    table = [pieces.get(i, "") for i in range(max(pieces) + 1)]
+    known = {i: piece for piece, i in Tokenizer.from_str(vocabulary).get_vocab(with_added_tokens=True).items()}
+    pieces = pa.array([known.get(i, "") for i in range(max(known) + 1)], pa.string())
     into = unused(into, encoded)
-    out = StructType([*encoded.schema.fields, StructField(into, StringType())])
+    fields = [StructField(into, StringType())]
+    if packed:
+        packed = unused(packed, encoded)
+        fields.append(StructField(packed, BinaryType()))
+    out = StructType([*encoded.schema.fields, *fields])
     names = out.names
 
     def run(batches):
-        for b in batches:
-            texts = [" ".join(map(table.__getitem__, row or ())) for row in b.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, DECODED_ROWS):
+                b = whole.slice(start, DECODED_ROWS)
+                lists = b.column(ids)
+                flat = lists.flatten()
+                offsets = np.r_[0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())].astype(np.int32)
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), pieces.take(flat)), " ")
+                columns = [*b.columns, texts]
+                if packed:
+                    values = pa.py_buffer(flat.to_numpy().astype("<u4"))
+                    columns.append(pa.BinaryArray.from_buffers(pa.binary(), b.num_rows, [None, pa.py_buffer(4 * offsets), values]))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return encoded.mapInArrow(run, out)
-
-
-def id_bytes(ids: str = "ids"):
-    """Column of the ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("binary")
-    def pack(column: pa.Array) -> pa.Array:
-        return pa.array([np.array(row or [], "<u4").tobytes() for row in column.to_pylist()], pa.binary())
-
-    return pack(F.col(ids))

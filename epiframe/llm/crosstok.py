@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -106,12 +106,15 @@ class Aligner:
         )
         # A piece with a space after another character could join two words.
         self.split = re.compile("(?!)" if any(b" " in t.lstrip(b" ") for t in b) else r"(?<=[^ ]) (?=\S)")
-        self._forget()
-
-    def _forget(self) -> None:
         self.words, self.groups = Numbers(), []
         self.numbers, self.links = np.zeros((0, 4), np.int64), np.zeros(0, np.int64)
 
+    def _forget(self, kept: int = 0) -> None:
+        """Forget all but the first words, which frequent ones are among."""
+        self.words, self.groups = Numbers(islice(self.words.items(), kept)), self.groups[:kept]
+        self.numbers = self.numbers[:kept]
+        self.links = self.links[: self.numbers[:, 3].sum()]
+
     def _learn(self) -> None:
         """Tokenise and align the words that are new."""
         new = list(self.words)[len(self.groups) :]
@@ -167,7 +170,7 @@ class Aligner:
         doesn't give back byte for byte have zeros.
         """
         if len(self.words) > KNOWN_WORDS:
-            self._forget()
+            self._forget(KNOWN_WORDS // 2)
         found = [list(map(self.words.__getitem__, self.split.split(text))) for text in texts]
         self._learn()
         lengths = np.array([len(words) for words in found])
@@ -181,6 +184,10 @@ class Aligner:
         return np.where(given_back[:, None], sums[:, 1:], 0), groups, links
 
 
+def _in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
 def _places(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All links of an Arrow column, and how many each row has."""
     return np.frombuffer(b"".join(links.to_pylist()), "<i4"), pc.binary_length(links).to_numpy() // 4
@@ -255,7 +262,7 @@ def align_documents(
 
     def count(batches):
         total = np.zeros(len(pairs), np.int64)
-        for batch in batches:
+        for batch in _in_slices(batches):
             at, sizes = _places(batch.column("links"))
             np.add.at(total, at, np.repeat(batch.column("copies").to_numpy(), sizes))
         seen = np.flatnonzero(total)
@@ -270,7 +277,7 @@ def align_documents(
     best = counts == highest[pairs & 0xFFFFFFFF]
 
     def measure(batches):
-        for batch in batches:
+        for batch in _in_slices(batches):
             at, sizes = _places(batch.column("links"))
             ends = np.cumsum(sizes)
             sums = [np.r_[0, np.cumsum(values[at])] for values in (best.astype(np.int64), counts)]

@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from epiframe.llm import wordblocks
 from epiframe.llm.common import cut, unused
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 DECODED_ROWS = 500
 
 # Python's split() also breaks at these separators, which are no white space to a tokenizer.

@@ -1,7 +1,6 @@
 """Operators over texts against plain versions, odd rows and empty tables included."""
 
 import collections
-import hashlib
 import math
 import os
 
@@ -248,7 +247,9 @@ def test_empty_tables(no_docs, spark):
     assert sharding.even_out(placed, 3).count() == 0
 
 
-def test_digest_helper(spark):
-    ids = spark.createDataFrame([([1, 258],), (None,)], "ids array<int>")
-    got = [bytes(r[0]) for r in ids.select(wordbpe.id_bytes()).collect()]
-    assert got == [np.array([1, 258], "<u4").tobytes(), b""] and hashlib.sha256(got[1])
+def test_decoded_ids_are_packed_alongside(spark):
+    vocabulary = wordbpe.read_vocabulary()
+    rows = spark.createDataFrame([([320, 2368],), (None,), ([],)], "ids array<int>")
+    got = [(r.decoded, bytes(r.packed)) for r in wordbpe.decode(rows, vocabulary, packed="packed").collect()]
+    assert got[1:] == [("", b"")] * 2
+    assert got[0][1] == np.array([320, 2368], "<u4").tobytes() and len(got[0][0].split(" ")) == 2

@@ -22,12 +22,32 @@ from epiframe.llm.common import cut, in_chunks, unused
 
 GRAMS = 1 << 14
 CHUNK_BYTES = 2 << 20
-_HIDDEN = re.compile(r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+_OPENING = re.compile(r"(?i)<(?:(script|style)\b|!--)")
+_CLOSING = {"script": re.compile(r"(?i)</script\s*>"), "style": re.compile(r"(?i)</style\s*>"), "": re.compile("-->")}
 
 
 def visible_text(markup: str) -> str:
-    """Text between the tags of an HTML page, without scripts, styles and comments."""
-    return html.unescape(_HIDDEN.sub(" ", markup))
+    """Text between the tags of an HTML page, without scripts, styles and comments.
+
+    What is opened but never closed counts as a plain tag. Broken markup takes no longer
+    than other text: a closing that was once not found is not looked for again.
+    """
+    pieces, at, missing = [], 0, set()
+    while (start := markup.find("<", at)) >= 0:
+        end = 0
+        if opening := _OPENING.match(markup, start):
+            kind = (opening[1] or "").lower()
+            if kind not in missing:
+                closing = _CLOSING[kind].search(markup, opening.end())
+                end = closing.end() if closing else 0
+                if not closing:
+                    missing.add(kind)
+        end = end or markup.find(">", start) + 1
+        if not end:
+            break
+        pieces.append(markup[at:start])
+        at = end
+    return html.unescape(" ".join([*pieces, markup[at:]]))
 
 
 def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

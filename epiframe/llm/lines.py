@@ -62,19 +62,18 @@ def pack_lines(docs: DataFrame, key: str, text: str, shards: int, least_chars: i
             shard = (hashes[:, 1] % np.uint64(shards)).astype(np.int64)
             lists = list(holders.values())
             order = np.argsort(shard, kind="stable")
-            ends = np.searchsorted(shard[order], np.arange(shards + 1))
+            # Only the shards that occur here, as their number grows with the collection.
+            present, first = np.unique(shard[order], return_index=True)
             rows = []
-            for s in range(shards):
-                own = order[ends[s] : ends[s + 1]]
-                if len(own):
-                    chosen = [sorted(lists[i]) for i in own]
-                    rows.append(
-                        {
-                            "shard": s, "hashes": hashes[own].tobytes(),
-                            "counts": np.array([len(c) for c in chosen], "<i4").tobytes(),
-                            "ids": np.concatenate([np.array(c, "<i8") for c in chosen]).tobytes(),
-                        }
-                    )
+            for s, own in zip(present.tolist(), np.split(order, first[1:])):
+                chosen = [sorted(lists[i]) for i in own]
+                rows.append(
+                    {
+                        "shard": s, "hashes": hashes[own].tobytes(),
+                        "counts": np.array([len(c) for c in chosen], "<i4").tobytes(),
+                        "ids": np.concatenate([np.array(c, "<i8") for c in chosen]).tobytes(),
+                    }
+                )
             yield pa.RecordBatch.from_pylist(
                 rows,
                 pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary()), ("ids", pa.binary())]),

@@ -3,8 +3,9 @@
 By the q-gram lemma, a passage of m characters and its copy with at most k edits
 share at least m + 1 - q(k + 1) character q-grams, and these lie on diagonals at
 most k apart. Shared q-grams are therefore counted in overlapping diagonal bands;
-bands that reach the bound are verified by a banded alignment. Passages shorter than
-one q-gram are searched for as they are, between word boundaries.
+bands that reach the bound are verified by a banded alignment. Short passages, for which
+that bound would be under one, are found through shorter q-grams. Passages shorter than
+one full q-gram are searched for as they are, between word boundaries.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SLICE_CHARS = 4_000_000
 CHUNK_BYTES = 512 << 10
 _FILTER_BITS = 22
 _GAP = "\x00"
+_NO_CHARACTER = np.uint64(1 << 32)
 
 
 def normalised(text: str) -> str:
@@ -56,24 +58,28 @@ def _grams(points: np.ndarray, q: int) -> np.ndarray:
 def edits(passage: np.ndarray, region: np.ndarray, limit: int) -> int:
     """Fewest edits between ``passage`` and any part of ``region``, or ``limit`` + 1 where there are more.
 
-    Row by row alignment within the region, which the caller cuts to the band; the part
-    may start and end anywhere.
+    The part may start and end anywhere. An alignment with at most ``limit`` edits leaves
+    its diagonal by no more than that, so each row holds these diagonals only.
     """
-    steps = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for i, c in enumerate(passage, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[:-1] + (region != c), row[1:] + 1)
+    edge = np.full(limit, _NO_CHARACTER)
+    region = np.concatenate([edge, region, edge])
+    width = len(region) - len(passage) + 1
+    if width < 1:
+        return limit + 1
+    steps = np.arange(width)
+    row = np.zeros(width, np.int64)
+    for i, c in enumerate(passage):
+        new = row + (region[i : i + width] != c)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > limit:
             return limit + 1
-    return int(min(row.min(), limit + 1))
+    return int(row.min())
 
 
 @dataclass
 class Passages:
-    """Benchmark passages and the sorted index of their q-grams."""
+    """Benchmark passages that are searched for by the same q, and the sorted index of their q-grams."""
 
     q: int
     ids: list
@@ -86,13 +92,20 @@ class Passages:
     present: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple], q: int, edit_rate: float) -> Passages | None:
-        """Index ``(id, text)`` items of at least ``q`` characters."""
-        items = [(i, t) for i, t in items if len(t) >= q]
-        if not items:
-            return None
+    def by_length(cls, items: list[tuple], q: int, edit_rate: float) -> list[Passages]:
+        """Index ``(id, text)`` items of at least ``q`` characters, by shorter q-grams where their edits could break all others."""
+        groups: dict[int, list] = {}
+        for i, t in items:
+            if len(t) >= q:
+                # Of k + 1 pieces of a passage, k edits leave one whole.
+                groups.setdefault(max(1, min(q, len(t) // (int(len(t) * edit_rate) + 1))), []).append((i, t))
+        return [cls.of(group, own, edit_rate) for own, group in sorted(groups.items())]
+
+    @classmethod
+    def of(cls, items: list[tuple], q: int, edit_rate: float) -> Passages:
+        """Index ``(id, text)`` items by their ``q``-grams."""
         sizes = np.array([len(t) for _, t in items])
-        budgets = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - q) // q)
+        budgets = (sizes * edit_rate).astype(np.int64)
         per_item = [_grams(_points(t), q) for _, t in items]
         grams = np.concatenate(per_item)
         owners = np.repeat(np.arange(len(items)), [len(g) for g in per_item])
@@ -124,14 +137,15 @@ class Passages:
         if not len(at):
             return []
         width = self.budgets[owner] + 1
-        band = (diagonal + len(points)) // width
-        span = 2 * len(points) + 2
+        shift = len(points) + int(self.budgets.max()) + 1
+        band = (diagonal + shift) // width
+        span = 2 * shift + 1
         keys = np.concatenate([owner * span + band, owner * span + band - 1])
         keys, counts = np.unique(keys, return_counts=True)
         owner, band = keys // span, keys % span
         enough = counts >= self.bounds[owner]
         return [
-            (int(o), int(b * (self.budgets[o] + 1) - len(points))) for o, b in zip(owner[enough], band[enough])
+            (int(o), int(b * (self.budgets[o] + 1) - shift)) for o, b in zip(owner[enough], band[enough])
         ]
 
 
@@ -193,41 +207,41 @@ def find_passages(
         part = wanted.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == n).distinct()
         items = [(r["item"], normalised(r["text"].replace(_GAP, " "))) for r in part.collect()]
         rows = chosen.mapInArrow(
-            _searcher(Passages.of(items, q, edit_rate), ShortPassages.of(items, q), to_arrow_type(item_type)),
+            _searcher(Passages.by_length(items, q, edit_rate), ShortPassages.of(items, q), to_arrow_type(item_type)),
             f"key {key_type}, item {item_type.simpleString()}, edits int",
         )
         found = rows if found is None else found.unionByName(rows)
     return found.select(F.col("key").alias(key), F.col("item").alias(item), "edits")
 
 
-def _searcher(passages: Passages | None, short: ShortPassages, item_type: pa.DataType):
+def _searcher(indexes: list[Passages], short: ShortPassages, item_type: pa.DataType):
     def search(values: list[str]) -> list[tuple]:
         """Row number, item and edits of each passage found in the texts."""
         joined = _GAP.join(values)
         points = _points(joined)
         starts = np.cumsum([0, *(len(v) + 1 for v in values)])
-        best: dict[tuple[int, int], int] = {}
-        for owner, first in passages.regions(points) if passages else ():
+        best: dict[tuple[int, int, int], int] = {}
+        for n, passages, owner, first in ((n, p, *r) for n, p in enumerate(indexes) for r in p.regions(points)):
             passage, budget = passages.texts[owner], int(passages.budgets[owner])
             begin, end = max(0, first - budget), first + 3 * (budget + 1) + len(passage)
             rows = np.searchsorted(starts, [begin, min(end, len(points) - 1)], "right") - 1
             for row in range(rows[0], rows[1] + 1):
                 low, high = max(begin, starts[row]), min(end, starts[row + 1] - 1)
-                if high - low < len(passage) - budget or best.get((row, owner)) == 0:
+                if high - low < len(passage) - budget or best.get((row, n, owner)) == 0:
                     continue
                 if passage in joined[low:high]:
-                    n = 0
+                    changed = 0
                 else:
-                    n = edits(_points(passage), points[low:high], budget)
-                if n <= budget:
-                    best[row, owner] = min(n, best.get((row, owner), n))
+                    changed = edits(_points(passage), points[low:high], budget)
+                if changed <= budget:
+                    best[row, n, owner] = min(changed, best.get((row, n, owner), changed))
         whole = {(int(np.searchsorted(starts, i, "right")) - 1, t) for i, t in short.places(joined, points)}
-        return [(row, passages.ids[owner], n) for (row, owner), n in best.items()] + [
+        return [(row, indexes[n].ids[owner], changed) for (row, n, owner), changed in best.items()] + [
             (row, item, 0) for row, t in whole for item in short.ids[t]
         ]
 
     def run(batches):
-        for b in in_chunks(batches, "text", CHUNK_BYTES) if passages or short.ids else ():
+        for b in in_chunks(batches, "text", CHUNK_BYTES) if indexes or short.ids else ():
             found = search([normalised((t or "").replace(_GAP, " ")) for t in b.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [

@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import random
 
 import numpy as np
 import pytest
@@ -104,6 +105,46 @@ def test_short_passages_are_found_as_whole_words(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 7, 0), (1, 9, 0), (1, 10, 0), (6, 7, 0), (6, 10, 0)]
 
 
+def fewest_edits(part, whole):
+    """Edits between ``part`` and the most similar part of ``whole``, cell by cell."""
+    row = [0] * (len(whole) + 1)
+    for i, c in enumerate(part, 1):
+        new = [i]
+        for j, d in enumerate(whole, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_passages_of_every_length_get_their_whole_edit_budget(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+
+    def made_up(n):
+        return "".join(rng.choices(letters, k=n))
+
+    items, docs, expected = [], [], set()
+    for size in range(12, 101):
+        passage, budget = made_up(size), int(size * 0.07)
+        items.append((size, passage))
+        for extra in (0, 1):
+            changed = list(passage)
+            # Evenly spread edits leave the fewest q-grams whole.
+            for k in range(budget + extra, 0, -1):
+                at = k * size // (budget + extra + 1)
+                changed[at : at + 1] = rng.choice([[], ["#"], [changed[at], "#"]])
+            text = made_up(rng.randrange(30)) + "".join(changed) + made_up(rng.randrange(30))
+            docs.append((2 * size + extra, text))
+            n = fewest_edits(passage, text)
+            if n <= budget:
+                expected.add((2 * size + extra, size, n))
+    assert len(expected) >= len(items)
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert set(map(tuple, found.collect())) == expected
+
+
 def test_alignment_counts_edits():
     points = decontamination._points
     for part, whole, n in [("abcd", "xxabcdxx", 0), ("abcd", "xxabdxx", 1), ("abcd", "xxazcydxx", 2), ("abcd", "zzz", 3)]:

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators import (
-    geo, hashtags, history, panel, peaks, records, regions, relations, series, snapshots, trends, volume,
+    accounts, geo, hashtags, history, panel, peaks, records, regions, relations, risk, series, snapshots, trends, volume,
 )
 from epiframe.plans import reports
 from epiframe.session import new_output_dir
 from epiframe.sources import feed, typed, writers
 from epiframe.sources.tables import read_table, read_table_stream
-from epiframe.streaming import broker, live, upsert
+from epiframe.streaming import broker, landing, live, upsert
 
 
 # ---------------------------------------------------------------- inputs
@@ -561,6 +561,16 @@ def nowcast_cases(spark: SparkSession, folder: str) -> DataFrame:
     return records.nowcast_cases(read_table(spark, folder, "case_records"))
 
 
+def death_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratios of dying by age, sex, ethnicity and prior condition, each adjusted for the others."""
+    return risk.death_risk_factors(read_table(spark, folder, "case_records"))
+
+
+def influential_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts scored by how much they are mentioned by accounts that are much mentioned themselves."""
+    return accounts.influential_accounts(read_table(spark, folder, "tweets"))
+
+
 def forecast_new_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Expected new cases of each location for the two weeks after its last report."""
     return series.forecast_new_cases(daily_stats(spark, folder, ["new_cases"]))
@@ -776,6 +786,19 @@ def live_publish_lines(spark: SparkSession, folder: str, out_dir: str | None = N
     return spark.read.schema("topic string, key string, value string").parquet(output)
 
 
+def land_live_snapshots(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every live snapshot message landed by a streaming query over all record files present, with its status."""
+    output, checkpoint = _stream_dirs(spark, "landed", out_dir)
+    q = landing.land_live_snapshots(
+        broker.broker_stream(spark, "parquet", folder=folder), output, checkpoint, trigger={"availableNow": True}
+    )
+    q.awaitTermination()
+    accepted = landing.read_accepted(spark, output).withColumn("status", F.lit("accepted"))
+    rejected = landing.read_quarantine(spark, output).select("partition", "offset", F.lit("rejected").alias("status"))
+    rows = accepted.unionByName(rejected, allowMissingColumns=True)
+    return rows.select("partition", "offset", "status", "country", "updated", "cases")
+
+
 def upsert_latest_snapshots(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """The snapshots merged into a current-state table, newest per country."""
     target = table_dir or new_output_dir(spark, "current_snapshots")

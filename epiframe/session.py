@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +33,13 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(shared_dir(spark).rstrip("/"), f"{label}-{uuid.uuid4().hex}")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back: computed once, and safe when executors are lost."""
+    folder = new_output_dir(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the library expects (UTC, AQE on)."""
     return (

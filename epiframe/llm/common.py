@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -68,6 +69,21 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
+def load_tokenizer(content: str):
+    """A tokenizer from its JSON text, without truncation and padding, for use within a task.
+
+    It works in the task's own thread: Spark already gives every core a task, and each
+    further thread would hold memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def unused(name: str, *frames: DataFrame) -> str:
     """``name``, with underscores put before it until no column of ``frames`` has it."""
     taken = {c.lower() for f in frames for c in f.columns}

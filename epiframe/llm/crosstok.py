@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import in_chunks
+from epiframe.llm.common import in_chunks, load_tokenizer
 from epiframe.llm.wordblocks import Numbers, spans
 from epiframe.session import new_output_dir
 
@@ -91,12 +91,10 @@ class Aligner:
 
     def __init__(self, byte_path: str, piece_path: str, a: list[bytes], b: list[bytes]):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(byte_path)
+        with open(byte_path, encoding="utf-8") as f:
+            self.tokenizer = load_tokenizer(f.read())
         self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         self.model = SentencePieceProcessor(model_file=piece_path)
         self.tokens = a, b
         self.sizes = [np.array([len(t) for t in side], np.int64) for side in (a, b)]

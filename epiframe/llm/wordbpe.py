@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from epiframe.llm import wordblocks
-from epiframe.llm.common import cut, unused
+from epiframe.llm.common import cut, load_tokenizer, unused
 
 BLOCK_BYTES = 12 << 20
 DECODED_ROWS = 500
@@ -49,11 +49,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     blocks = cut(wordblocks.split_blocks(docs, key, text, _words, parts, block_bytes=BLOCK_BYTES))
 
     def ids_of(part: int, words: list[bytes], counts: np.ndarray) -> tuple[list[bytes], list[int]]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(vocabulary)
         out = []
         for i in range(0, len(words), 10_000):
             batch = [w.decode() for w in words[i : i + 10_000]]

@@ -16,8 +16,8 @@ from epiframe.session import shared_dir
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's shared checkpoint folder and cut its lineage.
 
-    The files survive lost executors, and Spark removes them once nothing refers
-    to the result any more.
+    The files survive lost executors. With ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    set to true, Spark removes them once nothing refers to the result any more.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():

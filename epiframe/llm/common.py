@@ -25,6 +25,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cut_and_free(df: DataFrame) -> DataFrame:
+    """Like ``cut``, and remove at once the shuffle files that led to the result.
+
+    For data that nothing else is going to compute from: ``df`` itself can't be used again.
+    """
+    result = cut(df)
+    df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return result
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder``, stored as one file or as a folder of part files."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

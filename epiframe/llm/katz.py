@@ -7,7 +7,8 @@ are discounted the same way, and what they leave is the probability of any unkno
 
 Each length of runs is looked up after the one below it. A block of texts adds up its
 equal runs first, so a run is one entry per block however frequent it is. Entries go to
-partitions by context. Contexts so frequent that they would fill a partition are dealt out
+partitions by context. A run that only one block has is the context of that block's own
+runs only, so the block counts these itself. Contexts so frequent that they would fill a partition are dealt out
 by all words; such contexts are few by definition, and their totals are added up apart.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm import wordblocks
-from epiframe.llm.common import cut
+from epiframe.llm.common import cut_and_free
 
 HOT_SHARE = 1000
 _TOP = 5
@@ -96,13 +97,12 @@ def _sums(rows: DataFrame, column: str, size: int) -> list[int]:
     return [by.get(i, 0) for i in range(size)]
 
 
-_PACKING = 6
-_ANSWERS = "block bigint, size int, part int, numbers binary, answers binary, all binary, rare binary, used binary"
+_ANSWERS = "block bigint, size int, part int, numbers binary, answers binary, all binary, rare binary, used binary, alone binary"
 _TOTALS = "seen array<bigint>, frequent array<struct<context: array<bigint>, sums: array<double>>>"
 _ANSWER_SCHEMA = pa.schema(
     [
         ("block", pa.int64()), ("size", pa.int32()), ("part", pa.int32()),
-        *((c, pa.binary()) for c in ("numbers", "answers", "all", "rare", "used")), ("seen", pa.list_(pa.int64())),
+        *((c, pa.binary()) for c in ("numbers", "answers", "all", "rare", "used", "alone")), ("seen", pa.list_(pa.int64())),
         ("frequent", pa.list_(pa.struct([("context", pa.list_(pa.int64())), ("sums", pa.list_(pa.float64()))]))),
     ]
 )
@@ -145,6 +145,18 @@ class Runs:
         return (np.arange(1, _TOP + 1) * (1 - self.factors[1 : _TOP + 1])) @ rare
 
 
+def _contexts(columns: list[np.ndarray], count: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For sorted distinct runs: where each context begins, each run's context, and the contexts' sums.
+
+    The sums are how many of its runs occur 1 to ``_TOP`` times (one row for each count),
+    its occurrences, and the ``lower`` probabilities of the words seen after it.
+    """
+    begin = np.flatnonzero(np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns[:-1]])])
+    rare = np.array([np.add.reduceat(count == r, begin, dtype=np.int64) for r in range(1, _TOP + 1)])
+    context = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(count)]))
+    return begin, context, rare, np.add.reduceat(count, begin), np.add.reduceat(np.where(count > 0, lower, 0.0), begin)
+
+
 class _Block:
     """The texts of a block, with every word's probability by the runs that are answered so far."""
 
@@ -167,23 +179,30 @@ class _Block:
         self.count = count[sequence]
         self.probability = words.probability(self.count)
         self.hot_start, self.hot = count[end] >= self.least, self.count >= self.least
+        self.alone, self.seen_alone = np.zeros(len(sequence), bool), [0] * (_TOP + 1)
         for size, learnt in enumerate(runs, 2):
             self._answer(size, learnt, [r for r in answers if r["size"] == size])
 
     def _distinct(self, size: int):
-        """The distinct runs: where each occurs first, each word's run, the runs' words, frequent contexts, and how they are dealt."""
+        """The distinct runs: where each occurs first, each word's run, the runs' words, frequent contexts, and how they are dealt.
+
+        Runs whose context only this block has are dealt to no partition, and come last.
+        """
         _, first, run = np.unique(
             _codes([self.padded[self.at - i] for i in range(size - 1, -1, -1)]), return_index=True, return_inverse=True
         )
         columns = [self.word[self.padded[self.at[first] - i]] for i in range(size - 1, -1, -1)]
         hot = np.r_[False, self.hot[:-1]]
         hot[self.starts] = self.hot_start
-        hot = hot[first]
+        alone = np.r_[False, self.alone[:-1]]
+        alone[self.starts] = False
+        alone = alone[first]
+        hot = hot[first] & ~alone
         mixed = np.zeros(len(first), np.uint64)
         for c in (*columns[:-1], np.where(hot, columns[-1] + 1, 0)):
             mixed = (mixed + c.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(32)
-        part = (mixed % np.uint64(self.parts)).astype(np.int64)
+        part = np.where(alone, self.parts, (mixed % np.uint64(self.parts)).astype(np.int64))
         order = np.argsort(part, kind="stable")
         return first, run, columns, hot, order, np.searchsorted(part[order], np.arange(self.parts + 1))
 
@@ -191,20 +210,28 @@ class _Block:
         """For each partition that has some, the distinct runs of ``size`` words with their training counts."""
         first, run, columns, hot, order, bounds = self._distinct(size)
         taught = np.bincount(run[self.taught], minlength=len(first))
-        lower = self.probability[first].astype("<f4").view("<u4")
+        self.seen_alone = _rare(taught[order[bounds[-1] :]])
+        lower = np.where(taught > 0, self.probability[first], 0).astype("<f4").view("<u4")
         for p in np.flatnonzero(np.diff(bounds)).tolist():
             own = order[bounds[p] : bounds[p + 1]]
-            yield p, [wordblocks.pack(c[own], _PACKING) for c in (*columns, taught, lower, hot)]
+            yield p, [wordblocks.pack(c[own]) for c in (*columns, taught, lower, hot)]
 
     def _answer(self, size: int, learnt: Runs, answers: list[dict]) -> None:
         first, run, columns, hot, order, bounds = self._distinct(size)
-        count = np.zeros(len(first), np.int64)
+        count, alone = np.zeros(len(first), np.int64), np.ones(len(first), bool)
         occurrences, lost, used = np.zeros((3, len(first)))
         for r in answers:
             own = order[bounds[r["part"]] : bounds[r["part"] + 1]]
             count[own], occurrences[own] = wordblocks.unpack(r["answers"]), wordblocks.unpack(r["all"])
             lost[own] = learnt.lost(wordblocks.unpack(r["rare"]).reshape(_TOP, -1))
             used[own[count[own] == 0]] = np.frombuffer(r["used"])
+            alone[own] = np.unpackbits(np.frombuffer(r["alone"], np.uint8), count=len(own))
+        own = order[bounds[-1] :]
+        if len(own):
+            count[own] = np.bincount(run[self.taught], minlength=len(first))[own]
+            lower = self.probability[first[own]].astype("<f4").astype(float)
+            _, context, rare, total, after = _contexts([c[own] for c in columns], count[own], lower)
+            occurrences[own], lost[own], used[own] = total[context], learnt.lost(rare)[context], after[context]
         # Runs with the same context follow each other.
         new = np.logical_or.reduce([c[1:] != c[:-1] for c in columns[:-1]])
         begin = np.flatnonzero(np.r_[True, new])
@@ -212,7 +239,7 @@ class _Block:
             *rare, occurrences[b:e], used[b:e] = learnt.frequent[tuple(int(c[b]) for c in columns[:-1])]
             lost[b:e] = learnt.lost(np.array(rare))
         self.probability = learnt.probability(count, occurrences, lost, used, self.probability[first])[run]
-        self.hot = (count >= self.least)[run]
+        self.hot, self.alone = (count >= self.least)[run], alone[run]
 
 
 def _add_up(table: pa.Table, size: int) -> pa.Table:
@@ -228,11 +255,11 @@ def _add_up(table: pa.Table, size: int) -> pa.Table:
     run[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
     count = np.add.reduceat(taught[order], first)
     at = order[first]
-    lower = np.where(count > 0, lower[at].astype("<u4").view("<f4").astype(float), 0.0)
-    begin = np.flatnonzero(np.r_[True, np.logical_or.reduce([c[at[1:]] != c[at[:-1]] for c in columns[:-1]])])
-    rare = np.array([np.add.reduceat(count == r, begin, dtype=np.int64) for r in range(1, _TOP + 1)])
-    occurrences, used = np.add.reduceat(count, begin), np.add.reduceat(lower, begin)
-    context = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(first)]))
+    # Only blocks that teach a run give its lower probability.
+    lower = np.maximum.reduceat(lower[order], first).astype("<u4").view("<f4").astype(float)
+    begin, context, rare, occurrences, used = _contexts([c[at] for c in columns], count, lower)
+    # A block asks for each of its runs once.
+    alone = np.diff(np.r_[first, len(order)]) == 1
     frequent = [
         {"context": [int(c[at[begin[i]]]) for c in columns[:-1]], "sums": [*rare[:, i].tolist(), occurrences[i], used[i]]}
         for i in np.flatnonzero(hot[at[begin]]).tolist()
@@ -244,10 +271,11 @@ def _add_up(table: pa.Table, size: int) -> pa.Table:
             {
                 "block": block, "size": size, "part": table.column("part")[0].as_py(), "answers": wordblocks.pack(count[own]),
                 "all": wordblocks.pack(occurrences[whose]), "rare": wordblocks.pack(rare[:, whose].reshape(-1)),
-                "used": used[whose[count[own] == 0]].tobytes(),
+                "used": used[whose[count[own] == 0]].tobytes(), "alone": np.packbits(alone[own]).tobytes(),
             }
         )
-    out[0] |= {"seen": _rare(count), "frequent": frequent}
+    seen = np.array([_rare(count), *(s for s in table.column("seen").to_pylist() if s)]).sum(axis=0).tolist()
+    out[0] |= {"seen": seen, "frequent": frequent}
     return pa.Table.from_pylist(out, _ANSWER_SCHEMA)
 
 
@@ -257,16 +285,19 @@ def _learn(blocks: DataFrame, answers: DataFrame, words: Words, runs: list[Runs]
 
     def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
         row = rows.to_pylist()[0]
-        found = list(_Block(row, answers, words, runs, parts).questions(size))
+        block = _Block(row, answers, words, runs, parts)
+        # The first word of a text is always asked for, so every block has a question to send its own counts with.
+        found = list(block.questions(size))
         return pa.table(
             {
                 "block": pa.array([row["block"]] * len(found), pa.int64()), "part": pa.array([p for p, _ in found], pa.int32()),
                 "runs": pa.array([r for _, r in found], pa.list_(pa.binary())),
+                "seen": pa.array([block.seen_alone, *[None] * (len(found) - 1)], pa.list_(pa.int64())),
             }
         )
 
-    asked = _with_answers(blocks, answers).applyInArrow(ask, "block bigint, part int, runs array<binary>")
-    found = cut(asked.groupBy("part").applyInArrow(lambda table: _add_up(table, size), f"{_ANSWERS}, {_TOTALS}"))
+    asked = _with_answers(blocks, answers).applyInArrow(ask, "block bigint, part int, runs array<binary>, seen array<bigint>")
+    found = cut_and_free(asked.groupBy("part").applyInArrow(lambda table: _add_up(table, size), f"{_ANSWERS}, {_TOTALS}"))
     each = [F.sum(F.col("f.sums")[i]) for i in range(_TOP + 2)]
     # At most HOT_SHARE contexts can hold a share of 1 / HOT_SHARE of all training tokens each.
     frequent = found.select(F.explode("frequent").alias("f")).groupBy("f.context").agg(F.array(*each)).collect()
@@ -292,8 +323,8 @@ def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str
     parts = max(1, docs.count() // wordblocks.PART_DOCS)
     learnt = F.coalesce(taught, F.lit(False))
     rows = docs.select(F.struct(F.col(key).alias("doc"), learnt.alias("taught")).alias("key"), text, learnt.alias("taught"))
-    blocks = cut(wordblocks.split_blocks(rows, "key", text, _tokens, parts, count_if="taught"))
-    found = cut(wordblocks.ask(blocks, lambda part, words, counts: _number_words(part, counts, parts)))
+    blocks = wordblocks.store(wordblocks.split_blocks(rows, "key", text, _tokens, parts, count_if="taught"), parts)
+    found = cut_and_free(wordblocks.ask(blocks, lambda part, words, counts: _number_words(part, counts, parts)))
     total, distinct, *seen = _sums(found, "summary", _TOP + 3)
     words, runs = Words.of(total, distinct, seen), []
     answers = found.select("block", F.lit(1).alias("size"), F.lit(0).alias("part"), "numbers", "answers")

@@ -8,7 +8,7 @@ however frequent the word is. Answers come back in the block's own numbering.
 
 from __future__ import annotations
 
-import zlib
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -20,21 +20,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from epiframe.llm.common import in_chunks
+from epiframe.session import new_output_dir
 
 BLOCK_BYTES = 16 << 20
+_MOST_BUCKETS = 50_000
 PART_DOCS = 4096
 _DEALT = ("words", "numbers", "counts")
 
 
-def pack(numbers: np.ndarray, level: int = 1) -> bytes:
+def squeeze(content: bytes) -> bytes:
+    """Compress bytes, with their number before them."""
+    return len(content).to_bytes(8, "little") + pa.compress(content, codec="zstd", asbytes=True)
+
+
+def expand(squeezed: bytes) -> bytes:
+    return pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), codec="zstd", asbytes=True)
+
+
+def pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers from 0 on, one byte plane after another, in as many planes as the largest needs."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width])
-    return bytes([width]) + zlib.compress(planes.tobytes(), level)
+    return bytes([width]) + squeeze(planes.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    planes = np.frombuffer(expand(packed[1:]), np.uint8).reshape(packed[0], -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
     out[:, : packed[0]] = planes.T
     return out.reshape(-1).view("<i8")
@@ -63,7 +74,7 @@ def split_blocks(
     ``split`` gives the words of a text, none of them with a line break. ``words`` lists,
     for each partition that has some, the words, their numbers in this block and their
     occurrences in texts whose boolean column ``count_if`` is true. Store the result before
-    using it twice: block numbers follow the batches that a task saw.
+    using it twice (see ``store``): block numbers follow the batches that a task saw.
     """
 
     def run(batches):
@@ -84,7 +95,7 @@ def split_blocks(
                 own = order[start:end]
                 dealt.append(
                     {
-                        "part": int(part[own[0]]), "words": zlib.compress(b"\n".join([words[i] for i in own.tolist()]), 1),
+                        "part": int(part[own[0]]), "words": squeeze(b"\n".join([words[i] for i in own.tolist()])),
                         "numbers": pack(own), "counts": pack(occurrences[own]) if counted else None,
                     }
                 )
@@ -111,6 +122,21 @@ def split_blocks(
     )
 
 
+def store(blocks: DataFrame, parts: int) -> DataFrame:
+    """Write blocks to the shared folder, divided by ``block``, and read them back.
+
+    Grouping the result by ``block`` takes no shuffle, so the texts are on disk only once.
+    """
+    spark = blocks.sparkSession
+    buckets = min(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), _MOST_BUCKETS)
+    table = f"blocks_{uuid.uuid4().hex}"
+    blocks.write.bucketBy(buckets, "block").option("path", new_output_dir(spark, "blocks")).saveAsTable(table)
+    found = spark.table(table)
+    # The table has a folder of its own, so this takes back the name only.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def ask(
     blocks: DataFrame, answer: Callable[[int, list[bytes], np.ndarray], tuple[list[bytes] | np.ndarray, list[int]]]
 ) -> DataFrame:
@@ -118,12 +144,13 @@ def ask(
 
     ``answer`` is called once per partition with its number, its distinct words and their
     counts over all blocks. It returns one value for each word and a list of whole numbers
-    that sums something up; only one row of the partition carries these. Values are bytes,
-    or whole numbers as a table with one row per word, which is packed column by column.
+    that sums something up; only one row of the partition carries these. Values are whole
+    numbers: a table with one row per word, which is packed column by column, or for each
+    word the bytes of any number of them, little-endian and unsigned with 32 bits each.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        lists = [zlib.decompress(w).split(b"\n") for w in table.column("words").to_pylist()]
+        lists = [expand(w).split(b"\n") for w in table.column("words").to_pylist()]
         numbers = Numbers()
         at = [np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)) for words in lists]
         counts = np.zeros(len(numbers), np.int64)
@@ -134,7 +161,7 @@ def ask(
         if isinstance(values, np.ndarray):
             packed = [pack(values[own].T.reshape(-1)) for own in at]
         else:
-            packed = [zlib.compress(b"".join([values[i] for i in own.tolist()]), 1) for own in at]
+            packed = [pack(np.frombuffer(b"".join([values[i] for i in own.tolist()]), "<u4")) for own in at]
         summaries = pa.array([summary, *[None] * (len(at) - 1)], pa.list_(pa.int64()))
         return pa.table(
             {

@@ -8,7 +8,6 @@ by the words' positions. Decoding looks every id up in the vocabulary's pieces.
 from __future__ import annotations
 
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +63,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     def put_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
         numbers, starts, counts, flat, base = [], [], [], [], 0
         for own, packed in zip(answers.column("numbers").to_pylist(), answers.column("answers").to_pylist()):
-            own, values = wordblocks.unpack(own), np.frombuffer(zlib.decompress(packed), "<u4")
+            own, values = wordblocks.unpack(own), wordblocks.unpack(packed).astype("<u4")
             at, first = 0, np.empty(len(own), np.int64)
             sizes = values.tolist()
             for i in range(len(own)):

@@ -6,10 +6,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from epiframe.llm import decontamination, katz, language, lines, quality, sharding, similar, wordblocks, wordbpe
+from epiframe.llm.common import cut_and_free
 
 from .conftest import prose
 
@@ -202,6 +204,42 @@ def test_language_model_asks_for_each_run_once_per_block(spark):
     assert sorted(wordblocks.unpack(packed[2]).tolist()) == [4, 4, 19_996, 20_000]
 
 
+def test_language_model_asks_only_for_runs_that_other_blocks_may_continue(spark):
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(["a b c", "a b d"])], "doc int, text string, taught boolean")
+    rows = docs.select(F.struct("doc", "taught").alias("key"), "text", "taught").repartitionByRange(2, "doc")
+    blocks = wordblocks.store(wordblocks.split_blocks(rows, "key", "text", katz._tokens, 1, count_if="taught"), 1)
+    assert blocks.count() == 2
+    found = wordblocks.ask(blocks, lambda part, words, counts: katz._number_words(part, counts, 1))
+    answers = found.select("block", F.lit(1).alias("size"), F.lit(0).alias("part"), "numbers", "answers")
+    words = katz.Words.of(8, 5, [2, 3, 0, 0, 0, 0])
+    more, pairs_learnt = katz._learn(blocks, answers, words, [], 1)
+    more = answers.unionByName(more, allowMissingColumns=True).toArrow()
+    for row in blocks.toArrow().to_pylist():
+        own = more.filter(pc.equal(more["block"], row["block"]))
+        block = katz._Block(row, own, words, [pairs_learnt], 1)
+        (_, packed), = block.questions(3)
+        # "end end a", "end a b" and "a b c" are asked for, "b c end" is not.
+        assert wordblocks.unpack(packed[3]).tolist() == [1, 1, 1]
+        assert block.seen_alone == [1, 0, 0, 0, 0, 0]
+
+
+def test_stored_blocks_are_grouped_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(i, f"a b {i}") for i in range(20)], "doc_id int, text string")
+    blocks = wordblocks.store(wordblocks.split_blocks(docs, "doc_id", "text", katz._tokens, 1), 1)
+    grouped = blocks.select("block", "sequence").groupBy("block").applyInArrow(lambda t: t.select(["block"]), "block bigint")
+    assert grouped.count() == blocks.count() > 0
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("blocks_")]
+
+
+def test_shuffle_files_go_once_their_result_is_stored(spark):
+    kept = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = kept.size()
+    result = cut_and_free(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count())
+    assert kept.size() <= before
+    assert sorted(r["count"] for r in result.collect()) == [14] * 5 + [15] * 2
+
+
 def test_language_model_backs_off_from_triples_to_pairs_to_words(spark):
     texts = [f"{prose(i % 7, 12)} {prose(i, 6)} {prose(i % 3, 9)}" for i in range(40)] + [""]
     split = [[b"", b"", *t.encode().split(), b""] for t in texts]

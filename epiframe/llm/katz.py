@@ -167,7 +167,7 @@ class _Block:
         table = np.zeros((sequence.max() + 1, 2), np.int64)
         for r in answers:
             if r["size"] == 1:
-                table[wordblocks.unpack(r["numbers"])] = wordblocks.unpack(r["answers"]).reshape(2, -1).T
+                table[wordblocks.unpack_rising(r["numbers"])] = wordblocks.unpack(r["answers"]).reshape(2, -1).T
         self.word, count = table.T
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.taught = np.repeat([k["taught"] for k in row["keys"]], self.lengths)

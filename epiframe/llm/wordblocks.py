@@ -28,20 +28,20 @@ PART_DOCS = 4096
 _DEALT = ("words", "numbers", "counts")
 
 
-def squeeze(content: bytes) -> bytes:
+def squeeze(content: bytes, level: int = 1) -> bytes:
     """Compress bytes, with their number before them."""
-    return len(content).to_bytes(8, "little") + pa.compress(content, codec="zstd", asbytes=True)
+    return len(content).to_bytes(8, "little") + pa.Codec("zstd", compression_level=level).compress(content, asbytes=True)
 
 
 def expand(squeezed: bytes) -> bytes:
     return pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), codec="zstd", asbytes=True)
 
 
-def pack(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray, level: int = 1) -> bytes:
     """Compress whole numbers from 0 on, one byte plane after another, in as many planes as the largest needs."""
     width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width])
-    return bytes([width]) + squeeze(planes.tobytes())
+    return bytes([width]) + squeeze(planes.tobytes(), level)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -51,6 +51,15 @@ def unpack(packed: bytes) -> np.ndarray:
     return out.reshape(-1).view("<i8")
 
 
+def pack_rising(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers that never fall, as the steps between them."""
+    return pack(np.diff(numbers, prepend=0))
+
+
+def unpack_rising(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed))
+
+
 def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The positions ``start``, ``start`` + 1, ... (``count`` of them) of every span, one span after another."""
     ends = np.cumsum(counts)
@@ -67,13 +76,14 @@ class Numbers(dict):
 
 def split_blocks(
     docs: DataFrame, key: str, text: str, split: Callable[[str], list[bytes]], parts: int, count_if: str | None = None,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES, level: int = 1,
 ) -> DataFrame:
     """One row per block: ``block``, ``keys``, ``lengths`` (words per text), ``sequence`` and ``words``.
 
     ``split`` gives the words of a text, none of them with a line break. ``words`` lists,
     for each partition that has some, the words, their numbers in this block and their
-    occurrences in texts whose boolean column ``count_if`` is true. Store the result before
+    occurrences in texts whose boolean column ``count_if`` is true. A higher ``level`` takes
+    longer to compress texts and words into less space. Store the result before
     using it twice (see ``store``): block numbers follow the batches that a task saw.
     """
 
@@ -95,8 +105,8 @@ def split_blocks(
                 own = order[start:end]
                 dealt.append(
                     {
-                        "part": int(part[own[0]]), "words": squeeze(b"\n".join([words[i] for i in own.tolist()])),
-                        "numbers": pack(own), "counts": pack(occurrences[own]) if counted else None,
+                        "part": int(part[own[0]]), "words": squeeze(b"\n".join([words[i] for i in own.tolist()]), level),
+                        "numbers": pack_rising(own), "counts": pack(occurrences[own]) if counted else None,
                     }
                 )
                 start = end
@@ -105,7 +115,7 @@ def split_blocks(
                     pa.array([(TaskContext.get().partitionId() << 24) + n], pa.int64()),
                     pa.ListArray.from_arrays(pa.array([0, b.num_rows], pa.int32()), b.column("key")),
                     pa.array([pack(np.array(lengths, np.int64))], pa.binary()),
-                    pa.array([pack(np.concatenate(found))], pa.binary()),
+                    pa.array([pack(np.concatenate(found), level)], pa.binary()),
                     pa.array([dealt], pa.list_(pa.struct([("part", pa.int32()), *((c, pa.binary()) for c in _DEALT)]))),
                 ],
                 names=["block", "keys", "lengths", "sequence", "words"],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from epiframe.llm import wordblocks
-from epiframe.llm.common import cut, load_tokenizer, unused
+from epiframe.llm.common import load_tokenizer, unused
 
 BLOCK_BYTES = 12 << 20
 DECODED_ROWS = 500
@@ -45,7 +45,9 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     Null and empty texts have no ids. Repeated rows each get theirs.
     """
     parts = max(1, docs.count() // wordblocks.PART_DOCS)
-    blocks = cut(wordblocks.split_blocks(docs, key, text, _words, parts, block_bytes=BLOCK_BYTES))
+    blocks = wordblocks.store(
+        wordblocks.split_blocks(docs, key, text, _words, parts, block_bytes=BLOCK_BYTES, level=6), parts
+    )
 
     def ids_of(part: int, words: list[bytes], counts: np.ndarray) -> tuple[list[bytes], list[int]]:
         tokenizer = load_tokenizer(vocabulary)
@@ -63,7 +65,7 @@ def encode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "t
     def put_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
         numbers, starts, counts, flat, base = [], [], [], [], 0
         for own, packed in zip(answers.column("numbers").to_pylist(), answers.column("answers").to_pylist()):
-            own, values = wordblocks.unpack(own), wordblocks.unpack(packed).astype("<u4")
+            own, values = wordblocks.unpack_rising(own), wordblocks.unpack(packed).astype("<u4")
             at, first = 0, np.empty(len(own), np.int64)
             sizes = values.tolist()
             for i in range(len(own)):

@@ -232,6 +232,14 @@ def test_stored_blocks_are_grouped_without_a_shuffle(spark):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("blocks_")]
 
 
+def test_word_numbers_take_about_a_byte_each():
+    numbers = np.flatnonzero(np.random.default_rng(1).random(600_000) < 1 / 60)
+    packed = wordblocks.pack_rising(numbers)
+    assert len(packed) < 1.1 * len(numbers) < len(wordblocks.pack(numbers))
+    assert (wordblocks.unpack_rising(packed) == numbers).all()
+    assert len(wordblocks.unpack_rising(wordblocks.pack_rising(numbers[:0]))) == 0
+
+
 def test_shuffle_files_go_once_their_result_is_stored(spark):
     kept = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
     before = kept.size()

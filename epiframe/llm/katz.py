@@ -14,6 +14,7 @@ by all words; such contexts are few by definition, and their totals are added up
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,7 @@ from epiframe.llm.common import cut_and_free
 
 HOT_SHARE = 1000
 _TOP = 5
+_PIECE = 1 << 18
 
 
 def discounts(seen: list[int]) -> np.ndarray:
@@ -108,17 +110,24 @@ _ANSWER_SCHEMA = pa.schema(
 )
 
 
-def _codes(columns: list[np.ndarray]) -> np.ndarray:
+def _codes(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One number for each row of ``columns``: equal for equal rows, and in the order of the rows."""
-    out = columns[0]
-    for c in columns[1:]:
+    columns = iter(columns)
+    out = next(columns).astype(np.int64)
+    for c in columns:
         size = int(c.max(initial=0)) + 1
         if (int(out.max(initial=0)) + 1) * size >= 1 << 63:
             out = np.unique(out, return_inverse=True)[1]
-        out = out * size + c
+        out *= size
+        out += c
     return out
 
 
+def _changes(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """Whether each row of ``columns`` differs from the one before it; the first row does."""
+    return np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]
+
+
 @dataclass
 class Runs:
     """Discounts of the runs of one length, and the totals of their frequent contexts."""
@@ -144,102 +153,136 @@ class Runs:
         """What discounts take off contexts with so many runs seen 1 to ``_TOP`` times (one row for each count)."""
         return (np.arange(1, _TOP + 1) * (1 - self.factors[1 : _TOP + 1])) @ rare
 
+    def sums(self, context: tuple[int, ...]) -> tuple[float, float, float]:
+        """Count of a frequent context, what discounts take off it, and the lower probabilities of the words seen after it."""
+        *rare, occurrences, used = self.frequent[context]
+        return occurrences, self.lost(np.array(rare)), used
+
 
-def _contexts(columns: list[np.ndarray], count: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, ...]:
+def _contexts(new: np.ndarray, count: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, ...]:
     """For sorted distinct runs: where each context begins, each run's context, and the contexts' sums.
 
-    The sums are how many of its runs occur 1 to ``_TOP`` times (one row for each count),
-    its occurrences, and the ``lower`` probabilities of the words seen after it.
+    ``new`` is true for the first run of each context. The sums are how many of its runs
+    occur 1 to ``_TOP`` times (one row for each count), its occurrences, and the ``lower``
+    probabilities of the words seen after it.
     """
-    begin = np.flatnonzero(np.r_[True, np.logical_or.reduce([c[1:] != c[:-1] for c in columns[:-1]])])
+    begin = np.flatnonzero(new)
     rare = np.array([np.add.reduceat(count == r, begin, dtype=np.int64) for r in range(1, _TOP + 1)])
     context = np.repeat(np.arange(len(begin)), np.diff(np.r_[begin, len(count)]))
     return begin, context, rare, np.add.reduceat(count, begin), np.add.reduceat(np.where(count > 0, lower, 0.0), begin)
 
 
 class _Block:
-    """The texts of a block, with every word's probability by the runs that are answered so far."""
+    """The texts of a block, with every word's probability by the runs that are answered so far.
+
+    What is worked out for runs is worked out a partition or ``_PIECE`` at a time, so that a
+    block takes little more memory than a few numbers for each of its words.
+    """
 
     def __init__(self, row: dict, answers: pa.Table, words: Words, runs: list[Runs], parts: int):
         self.parts, self.least = parts, max(1, words.total // HOT_SHARE)
         answers = answers.to_pylist()
-        sequence, self.lengths = wordblocks.unpack(row["sequence"]), wordblocks.unpack(row["lengths"])
-        table = np.zeros((sequence.max() + 1, 2), np.int64)
+        self.sequence, self.lengths = wordblocks.unpack(row["sequence"]).astype(np.int32), wordblocks.unpack(row["lengths"])
+        table = np.zeros((2, self.sequence.max() + 1), np.int64)
         for r in answers:
             if r["size"] == 1:
-                table[wordblocks.unpack_rising(r["numbers"])] = wordblocks.unpack(r["answers"]).reshape(2, -1).T
-        self.word, count = table.T
+                table[:, wordblocks.unpack_rising(r["numbers"])] = wordblocks.unpack(r["answers"]).reshape(2, -1)
+        self.word, self.count = table
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.taught = np.repeat([k["taught"] for k in row["keys"]], self.lengths)
-        # Every text's context begins with end words, as many as the longest run needs.
-        end, before = sequence[-1], len(runs) + 1
-        self.at = np.arange(len(sequence)) + before * np.repeat(np.arange(1, len(self.lengths) + 1), self.lengths)
-        self.padded = np.full(len(sequence) + before * len(self.lengths), end)
-        self.padded[self.at] = sequence
-        self.count = count[sequence]
-        self.probability = words.probability(self.count)
-        self.hot_start, self.hot = count[end] >= self.least, self.count >= self.least
-        self.alone, self.seen_alone = np.zeros(len(sequence), bool), [0] * (_TOP + 1)
+        self.probability = words.probability(self.count)[self.sequence]
+        hot = self.count >= self.least
+        self.hot_start, self.hot = hot[self.sequence[-1]], hot[self.sequence]
+        self.alone, self.seen_alone = np.zeros(len(self.sequence), bool), [0] * (_TOP + 1)
         for size, learnt in enumerate(runs, 2):
             self._answer(size, learnt, [r for r in answers if r["size"] == size])
 
+    def _earlier(self, places: int) -> np.ndarray:
+        """For each word the one so many places before it. Before its first word, a text has end words."""
+        end, size = self.sequence[-1], len(self.sequence)
+        out = np.full(size, end)
+        out[places:] = self.sequence[: max(0, size - places)]
+        for i in range(places):
+            out[self.starts[self.lengths > i] + i] = end
+        return out
+
     def _distinct(self, size: int):
-        """The distinct runs: where each occurs first, each word's run, the runs' words, frequent contexts, and how they are dealt.
+        """The distinct runs in order, and how they are dealt.
 
-        Runs whose context only this block has are dealt to no partition, and come last.
+        Returns a place where each occurs, each word's run, which runs begin a context, which
+        have a frequent one, and the runs by partition with the partitions' bounds. Runs whose
+        context only this block has are dealt to no partition, and come last.
         """
-        _, first, run = np.unique(
-            _codes([self.padded[self.at - i] for i in range(size - 1, -1, -1)]), return_index=True, return_inverse=True
-        )
-        columns = [self.word[self.padded[self.at[first] - i]] for i in range(size - 1, -1, -1)]
+        codes = _codes(self._earlier(i) for i in range(size - 1, -1, -1))
+        order = np.argsort(codes)
+        different = _changes([codes[order]])
+        del codes
+        place, run = order[different], np.empty(len(order), np.int32)
+        run[order] = np.cumsum(different, dtype=np.int32) - 1
+        del order, different
         hot = np.r_[False, self.hot[:-1]]
         hot[self.starts] = self.hot_start
         alone = np.r_[False, self.alone[:-1]]
         alone[self.starts] = False
-        alone = alone[first]
-        hot = hot[first] & ~alone
-        mixed = np.zeros(len(first), np.uint64)
-        for c in (*columns[:-1], np.where(hot, columns[-1] + 1, 0)):
-            mixed = (mixed + c.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        alone = alone[place]
+        hot = hot[place] & ~alone
+        new, mixed = np.zeros(len(place), bool), np.zeros(len(place), np.uint64)
+        for i in range(size - 1, -1, -1):
+            own = self._earlier(i)[place]
+            if i:
+                new |= _changes([own])
+            mixed += (self.word[own] if i else np.where(hot, self.word[own] + 1, 0)).view(np.uint64)
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(32)
-        part = np.where(alone, self.parts, (mixed % np.uint64(self.parts)).astype(np.int64))
+        # Small numbers are sorted faster.
+        kind = np.min_scalar_type(self.parts)
+        part = np.where(alone, kind.type(self.parts), (mixed % np.uint64(self.parts)).astype(kind))
+        del mixed
         order = np.argsort(part, kind="stable")
-        return first, run, columns, hot, order, np.searchsorted(part[order], np.arange(self.parts + 1))
+        return place, run, new, hot, order, np.searchsorted(part[order], np.arange(self.parts + 1, dtype=kind))
 
     def questions(self, size: int):
         """For each partition that has some, the distinct runs of ``size`` words with their training counts."""
-        first, run, columns, hot, order, bounds = self._distinct(size)
-        taught = np.bincount(run[self.taught], minlength=len(first))
+        place, run, _, hot, order, bounds = self._distinct(size)
+        taught = np.bincount(run[self.taught], minlength=len(place))
         self.seen_alone = _rare(taught[order[bounds[-1] :]])
-        lower = np.where(taught > 0, self.probability[first], 0).astype("<f4").view("<u4")
+        lower = np.where(taught > 0, self.probability[place], 0).astype("<f4").view("<u4")
+        columns = [self._earlier(i) for i in range(size - 1, -1, -1)]
         for p in np.flatnonzero(np.diff(bounds)).tolist():
             own = order[bounds[p] : bounds[p + 1]]
-            yield p, [wordblocks.pack(c[own]) for c in (*columns, taught, lower, hot)]
+            run_words = (self.word[c[place[own]]] for c in columns)
+            yield p, [wordblocks.pack(c) for c in (*run_words, taught[own], lower[own], hot[own])]
 
     def _answer(self, size: int, learnt: Runs, answers: list[dict]) -> None:
-        first, run, columns, hot, order, bounds = self._distinct(size)
-        count, alone = np.zeros(len(first), np.int64), np.ones(len(first), bool)
-        occurrences, lost, used = np.zeros((3, len(first)))
+        place, run, new, hot, order, bounds = self._distinct(size)
+        begin = place[new & hot]
+        contexts = zip(*(self.word[self._earlier(i)[begin]].tolist() for i in range(size - 1, 0, -1)))
+        frequent = np.array([learnt.sums(c) for c in contexts]).reshape(-1, 3).T
+        whose = np.cumsum(new & hot, dtype=np.int32) - 1
+        probability, common, alone = self.probability[place], np.zeros(len(place), bool), np.ones(len(place), bool)
+        del place, begin
         for r in answers:
             own = order[bounds[r["part"]] : bounds[r["part"] + 1]]
-            count[own], occurrences[own] = wordblocks.unpack(r["answers"]), wordblocks.unpack(r["all"])
-            lost[own] = learnt.lost(wordblocks.unpack(r["rare"]).reshape(_TOP, -1))
-            used[own[count[own] == 0]] = np.frombuffer(r["used"])
+            count, sums = wordblocks.unpack(r["answers"]), np.zeros((3, len(own)))
+            sums[0], sums[1] = wordblocks.unpack(r["all"]), learnt.lost(wordblocks.unpack(r["rare"]).reshape(_TOP, -1))
+            sums[2, count == 0] = np.frombuffer(r["used"])
+            sums[:, hot[own]] = frequent[:, whose[own[hot[own]]]]
+            probability[own], common[own] = learnt.probability(count, *sums, probability[own]), count >= self.least
             alone[own] = np.unpackbits(np.frombuffer(r["alone"], np.uint8), count=len(own))
-        own = order[bounds[-1] :]
-        if len(own):
-            count[own] = np.bincount(run[self.taught], minlength=len(first))[own]
-            lower = self.probability[first[own]].astype("<f4").astype(float)
-            _, context, rare, total, after = _contexts([c[own] for c in columns], count[own], lower)
-            occurrences[own], lost[own], used[own] = total[context], learnt.lost(rare)[context], after[context]
-        # Runs with the same context follow each other.
-        new = np.logical_or.reduce([c[1:] != c[:-1] for c in columns[:-1]])
-        begin = np.flatnonzero(np.r_[True, new])
-        for b, e in zip(begin[hot[begin]].tolist(), np.r_[begin[1:], len(first)][hot[begin]].tolist()):
-            *rare, occurrences[b:e], used[b:e] = learnt.frequent[tuple(int(c[b]) for c in columns[:-1])]
-            lost[b:e] = learnt.lost(np.array(rare))
-        self.probability = learnt.probability(count, occurrences, lost, used, self.probability[first])[run]
-        self.hot, self.alone = (count >= self.least)[run], alone[run]
+        taught = np.bincount(run[self.taught], minlength=len(new))
+        for own in _pieces(order[bounds[-1] :], new):
+            count, lower = taught[own], probability[own].astype("<f4").astype(float)
+            _, context, rare, total, after = _contexts(new[own], count, lower)
+            sums = total[context], learnt.lost(rare)[context], after[context]
+            probability[own], common[own] = learnt.probability(count, *sums, probability[own]), count >= self.least
+        self.probability, self.hot, self.alone = probability[run], common[run], alone[run]
+
+
+def _pieces(runs: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+    """Cut sorted runs into pieces of about ``_PIECE``, none of them within a context."""
+    begin = np.r_[np.flatnonzero(new[runs]), len(runs)]
+    cuts = np.unique(begin[np.searchsorted(begin, np.arange(_PIECE, len(runs), _PIECE))])
+    return [p for p in np.split(runs, cuts) if len(p)]
 
 
 def _add_up(table: pa.Table, size: int) -> pa.Table:
@@ -257,7 +300,7 @@ def _add_up(table: pa.Table, size: int) -> pa.Table:
     at = order[first]
     # Only blocks that teach a run give its lower probability.
     lower = np.maximum.reduceat(lower[order], first).astype("<u4").view("<f4").astype(float)
-    begin, context, rare, occurrences, used = _contexts([c[at] for c in columns], count, lower)
+    begin, context, rare, occurrences, used = _contexts(_changes(c[at] for c in columns[:-1]), count, lower)
     # A block asks for each of its runs once.
     alone = np.diff(np.r_[first, len(order)]) == 1
     frequent = [
@@ -339,10 +382,9 @@ def score_texts(docs: DataFrame, taught: Column, key: str = "doc_id", text: str
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         row = rows.to_pylist()[0]
         block = _Block(row, answers, words, runs, parts)
-        base = np.log10((block.count + 1) / (total + distinct + 1))
-        known, base, score = (
-            np.add.reduceat(x, block.starts) for x in ((block.count > 0).astype(np.int64), base, np.log10(block.probability))
-        )
+        by_word = (block.count > 0).astype(np.int64), np.log10((block.count + 1) / (total + distinct + 1))
+        known, base = (np.add.reduceat(x[block.sequence], block.starts) for x in by_word)
+        score = np.add.reduceat(np.log10(block.probability), block.starts)
         return pa.table(
             {
                 "doc": pa.array([k["doc"] for k in row["keys"]], doc_type), "taught": [k["taught"] for k in row["keys"]],

@@ -4,6 +4,7 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow.compute as pc
@@ -223,6 +224,37 @@ def test_language_model_asks_only_for_runs_that_other_blocks_may_continue(spark)
         assert block.seen_alone == [1, 0, 0, 0, 0, 0]
 
 
+def test_language_model_holds_few_numbers_for_each_word_of_a_block(spark):
+    # Invented text: words drawn at random, made up for the test.
+    drawn = np.random.default_rng(1).zipf(1.2, 1_000_000) % 50_000
+    docs = spark.createDataFrame([(0, " ".join(map(str, drawn.tolist())), True)], "doc int, text string, taught boolean")
+    rows = docs.select(F.struct("doc", "taught").alias("key"), "text", "taught").coalesce(1)
+    blocks = wordblocks.store(wordblocks.split_blocks(rows, "key", "text", katz._tokens, 8, count_if="taught"), 8)
+    found = wordblocks.ask(blocks, lambda part, words, counts: katz._number_words(part, counts, 8))
+    answers = found.select("block", F.lit(1).alias("size"), F.lit(0).alias("part"), "numbers", "answers")
+    words, runs = katz.Words.of(len(drawn) + 1, len(np.unique(drawn)) + 1, [9, 8, 7, 6, 5, 4]), []
+    for _ in range(2):
+        more, learnt = katz._learn(blocks, answers, words, runs, 8)
+        answers, runs = answers.unionByName(more, allowMissingColumns=True), [*runs, learnt]
+    (row,), own = blocks.toArrow().to_pylist(), answers.toArrow()
+    tracemalloc.start()
+    try:
+        block = katz._Block(row, own, words, runs, 8)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(block.probability) == len(drawn) + 1 and 0 < block.probability.min() <= block.probability.max() <= 1
+    assert peak < 110 * len(drawn), peak
+
+
+def test_runs_are_cut_between_contexts(monkeypatch):
+    monkeypatch.setattr(katz, "_PIECE", 4)
+    new = np.array([1, 0, 0, 1, 0, 0, 0, 0, 0, 0, 1, 1, 0], bool)
+    assert [p.tolist() for p in katz._pieces(np.arange(13), new)] == [[0, 1, 2, 3, 4, 5, 6, 7, 8, 9], [10, 11, 12]]
+    assert [p.tolist() for p in katz._pieces(np.arange(3, 10), new)] == [[3, 4, 5, 6, 7, 8, 9]]
+    assert katz._pieces(np.arange(0), new) == []
+
+
 def test_stored_blocks_are_grouped_without_a_shuffle(spark):
     docs = spark.createDataFrame([(i, f"a b {i}") for i in range(20)], "doc_id int, text string")
     blocks = wordblocks.store(wordblocks.split_blocks(docs, "doc_id", "text", katz._tokens, 1), 1)
